@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.operators.merge import one_row_per_key
+from stardeck.plans.oracle_sql import one_per_key
 from stardeck.plans.tickets import USER_FLAGS
 from stardeck.session import prepare, read_table, run_dir
 from stardeck.sources import documents as D
@@ -40,3 +41,11 @@ def user_likes_array(spark: SparkSession, root: str) -> DataFrame:
     one = one_row_per_key(users.select("userid", *(flag for flag, _ in USER_FLAGS)), ["userid"])
     liked = F.array(*[F.when(F.col(flag), F.lit(genre)) for flag, genre in USER_FLAGS])
     return one.select("userid", F.array_compact(liked).alias("likes"))
+
+
+# DuckDB statement of the same result, used by the tests as an oracle.
+USER_LIKES_ARRAY_SQL = f"""
+SELECT userid, list_filter([{", ".join(f"CASE WHEN {flag} THEN '{genre}' END" for flag, genre in USER_FLAGS)}],
+  lambda x: x IS NOT NULL) AS likes
+FROM {one_per_key("users_stg", "userid", [flag for flag, _ in USER_FLAGS])}
+"""

@@ -83,9 +83,9 @@ def load_new_sales_files(
     return landed.load(fresh, tickets.SALES).loaded
 
 
-def record_loaded_files(loaded_files: DataFrame | None, lines: DataFrame, ds: landed.LandedDataset) -> DataFrame:
-    """The registry of loaded file paths after loading ``lines`` of ``ds``."""
-    paths = landed.select_files(lines, ds).select("file_path").distinct()
+def record_loaded_files(loaded_files: DataFrame | None, loaded: DataFrame) -> DataFrame:
+    """The registry of loaded file paths after loading the files of ``loaded``."""
+    paths = loaded.select("file_path").distinct()
     if loaded_files is None:
         return paths
     return loaded_files.select("file_path").unionByName(paths).distinct()
@@ -128,3 +128,13 @@ def write_staging(spark: SparkSession, lines: DataFrame, folder: str) -> dict[st
         all_rej = all_rej.unionByName(r)
     save(all_rej, f"{folder}/rejects")
     return staging
+
+
+# DuckDB statement of the inventory, used by the tests as an oracle.
+LANDED_FILE_INVENTORY_SQL = """
+SELECT file_path, nullif(regexp_extract(file_path, '^stage/tickets/([^/]+)/', 1), '') AS dataset,
+  count(*) AS lines, CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS bytes,
+  ends_with(file_path, '.csv.gz') AS selected,
+  try_strptime(nullif(regexp_extract(file_path, '/([0-9]{8})/', 1), ''), '%Y%m%d')::DATE AS landed_date
+FROM ticket_lines GROUP BY file_path
+"""

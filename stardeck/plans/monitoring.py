@@ -252,3 +252,82 @@ def approx_task_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
         )
         .select("name", "runs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
     )
+
+
+# DuckDB statements of the same results, used by the tests as an independent
+# oracle over the same tables (timestamps with zone are read in UTC).
+CREDIT_USAGE_24H_SQL = """
+SELECT warehouse_name, CAST(sum(credits_used) AS DECIMAL(28,2)) AS credits
+FROM metering_history
+WHERE date_diff('hour', date_trunc('hour', timezone('UTC', start_time)), TIMESTAMP '2026-06-30 01:00:00') <= 24
+GROUP BY warehouse_name
+ORDER BY credits DESC
+"""
+
+CREDIT_USAGE_ALERT_SQL = """
+SELECT warehouse_name, CAST(sum(credits_used) AS DECIMAL(28,2)) AS credits
+FROM metering_history
+WHERE date_diff('hour', date_trunc('hour', timezone('UTC', start_time)), TIMESTAMP '2026-06-30 01:00:00') <= 24
+GROUP BY warehouse_name
+HAVING sum(credits_used) > 10
+ORDER BY credits DESC
+"""
+
+NEW_SALES_ALERT_SQL = """
+WITH bound AS (
+  SELECT max(timezone('UTC', scheduled_time)) AS since FROM run_history
+  WHERE name = 'alert_new_rows' AND kind = 'ALERT' AND state IN ('TRIGGERED', 'CONDITION_FALSE')
+    AND timezone('UTC', scheduled_time) < TIMESTAMP '2026-06-30 12:00:00')
+SELECT s.* FROM sales_stg s, bound
+WHERE s.saletime <= TIMESTAMP '2026-06-30 12:00:00' AND (bound.since IS NULL OR s.saletime >= bound.since)
+"""
+
+TASK_RUN_HISTORY_SQL = """
+SELECT query_id, name, state, scheduled_time, completed_time, error_message
+FROM run_history
+WHERE name = 'tickets_ingest_task' AND kind = 'TASK'
+  AND scheduled_time BETWEEN TIMESTAMPTZ '2026-06-20 01:28:32.776-05:30' AND TIMESTAMPTZ '2026-06-25 11:35:32.776-05:30'
+ORDER BY scheduled_time DESC, query_id
+LIMIT 100
+"""
+
+ALERT_RUNS_LATEST_SQL = """
+SELECT query_id, name, condition, state, completed_time FROM run_history
+WHERE kind = 'ALERT' AND completed_time IS NOT NULL
+ORDER BY completed_time DESC, query_id
+LIMIT 10
+"""
+
+ALERT_RUNS_PAST_HOUR_SQL = """
+SELECT query_id, name, condition, state, completed_time FROM run_history
+WHERE kind = 'ALERT' AND completed_time > TIMESTAMPTZ '2026-06-30 11:00:00+00:00'
+"""
+
+TASK_FAILURE_SUMMARY_SQL = """
+SELECT name, CAST(timezone('UTC', scheduled_time) AS DATE) AS day,
+  count(*) AS runs,
+  count(*) FILTER (WHERE state = 'SUCCEEDED') AS succeeded,
+  count(*) FILTER (WHERE state = 'FAILED') AS failed,
+  count(*) FILTER (WHERE state = 'SKIPPED') AS skipped,
+  count(*) FILTER (WHERE state = 'CANCELLED') AS cancelled,
+  CASE WHEN count(*) - count(*) FILTER (WHERE state = 'SKIPPED') = 0 THEN NULL
+       ELSE CAST(count(*) FILTER (WHERE state = 'SUCCEEDED') AS DOUBLE)
+            / (count(*) - count(*) FILTER (WHERE state = 'SKIPPED')) END AS success_share
+FROM run_history WHERE kind = 'TASK'
+GROUP BY 1, 2
+"""
+
+LATEST_RUN_PER_TASK_SQL = """
+SELECT name, kind, query_id, state, scheduled_time, completed_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY scheduled_time DESC, query_id DESC) AS rn
+  FROM run_history) WHERE rn = 1
+"""
+
+CREDIT_USAGE_DAILY_SQL = """
+SELECT warehouse_name, CAST(timezone('UTC', start_time) AS DATE) AS day,
+  CAST(sum(credits_used) AS DECIMAL(28,2)) AS credits,
+  CAST(sum(credits_used_compute) AS DECIMAL(28,2)) AS compute,
+  CAST(sum(credits_used_cloud_services) AS DECIMAL(28,2)) AS cloud_services,
+  count(*) AS hours
+FROM metering_history GROUP BY 1, 2
+"""

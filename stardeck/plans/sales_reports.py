@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stardeck.operators.merge import one_row_per_key
+from stardeck.plans.oracle_sql import UNIQUE_SALES, one_per_key
 from stardeck.session import prepare, read_table
 
 TOP_EVENTS = 10
@@ -164,3 +165,59 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
         )
         .select("catgroup", "sales", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
     )
+
+
+# DuckDB statements of the same results, used by the tests as an oracle.
+SALES_BY_CATEGORY_MONTH_SQL = f"""
+SELECT c.catgroup, c.catname, CAST(year(s.saletime) AS INTEGER) AS year, CAST(month(s.saletime) AS INTEGER) AS month,
+  count(*) AS sales, CAST(sum(s.qtysold) AS BIGINT) AS tickets,
+  CAST(sum(s.pricepaid) AS DECIMAL(18,2)) AS revenue, CAST(sum(s.commission) AS DECIMAL(18,2)) AS commission
+FROM {UNIQUE_SALES} s
+LEFT JOIN {one_per_key("events_stg", "eventid", ["catid"])} e USING (eventid)
+LEFT JOIN {one_per_key("category_stg", "catid", ["catgroup", "catname"])} c ON c.catid = e.catid
+GROUP BY 1, 2, 3, 4
+"""
+
+TOP_EVENTS_BY_REVENUE_SQL = f"""
+WITH per_event AS (
+  SELECT eventid, CAST(coalesce(sum(pricepaid), 0) AS DECIMAL(18,2)) AS revenue, CAST(sum(qtysold) AS BIGINT) AS tickets
+  FROM {UNIQUE_SALES} GROUP BY eventid ORDER BY revenue DESC, eventid LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, eventid) AS INTEGER) AS rank, p.eventid, e.eventname, p.revenue, p.tickets
+FROM per_event p LEFT JOIN {one_per_key("events_stg", "eventid", ["eventname"])} e USING (eventid)
+"""
+
+SELLER_COMMISSION_SUMMARY_SQL = f"""
+SELECT sellerid, count(*) AS sales, CAST(sum(qtysold) AS BIGINT) AS tickets,
+  CAST(sum(pricepaid) AS DECIMAL(18,2)) AS revenue, CAST(sum(commission) AS DECIMAL(18,2)) AS commission,
+  count(DISTINCT buyerid) AS buyers
+FROM {UNIQUE_SALES} GROUP BY sellerid
+"""
+
+LISTING_SELL_THROUGH_SQL = f"""
+WITH sold AS (SELECT listid, sum(qtysold) AS sold FROM {UNIQUE_SALES} GROUP BY listid)
+SELECT l.listid, l.eventid, l.numtickets AS listed, CAST(coalesce(s.sold, 0) AS BIGINT) AS sold,
+  CASE WHEN l.numtickets = 0 THEN NULL ELSE CAST(coalesce(s.sold, 0) AS DOUBLE) / l.numtickets END AS share,
+  coalesce(s.sold, 0) > l.numtickets AS oversold
+FROM {one_per_key("listings_stg", "listid", ["eventid", "numtickets"])} l LEFT JOIN sold s USING (listid)
+"""
+
+EVENT_FILL_RATE_SQL = f"""
+WITH sold AS (SELECT eventid, sum(qtysold) AS sold FROM {UNIQUE_SALES} GROUP BY eventid)
+SELECT e.eventid, e.venueid, CAST(coalesce(s.sold, 0) AS BIGINT) AS sold, v.venueseats AS seats,
+  CASE WHEN v.venueseats IS NULL OR v.venueseats = 0 THEN NULL
+       ELSE CAST(coalesce(s.sold, 0) AS DOUBLE) / v.venueseats END AS fill
+FROM {one_per_key("events_stg", "eventid", ["venueid"])} e
+LEFT JOIN sold s USING (eventid)
+LEFT JOIN {one_per_key("venue_stg", "venueid", ["venueseats"])} v ON v.venueid = e.venueid
+"""
+
+EVENT_DAILY_SALES_SQL = f"""
+SELECT eventid, CAST(saletime AS DATE) AS day, count(*) AS sales, CAST(sum(qtysold) AS BIGINT) AS tickets,
+  CAST(sum(pricepaid) AS DECIMAL(18,2)) AS revenue, max(saletime) AS last_sale
+FROM {UNIQUE_SALES} WHERE saletime IS NOT NULL GROUP BY 1, 2
+"""
+
+VENUE_EVENTS_LATERAL_SQL = """
+SELECT v.venueid, v.venuename, e.eventid, e.eventname
+FROM venue_stg v, LATERAL (SELECT eventid, eventname FROM events_stg x WHERE x.venueid = v.venueid) e
+"""

@@ -18,6 +18,7 @@ from stardeck.operators import audit
 from stardeck.operators.star import StarTable, key_table, load_star_table
 from stardeck.plans import tickets
 from stardeck.plans.loading import ticket_lines, write_staging
+from stardeck.plans.oracle_sql import one_per_key
 from stardeck.session import prepare, read_table, run_dir, save
 
 STAR_RUN_DATE = dt.date(2026, 7, 1)
@@ -168,3 +169,71 @@ def staging_schema_enforce(spark: SparkSession, root: str) -> DataFrame:
         found = audit.rule_violations(ds.table, staging[ds.table], ds.columns[0], not_null, lengths)
         out = found if out is None else out.unionByName(found)
     return out
+
+
+def _staging_profile_sql(table: str, id_col: str) -> str:
+    return f"""(SELECT {id_col} AS id, sum(n) AS rows, count(*) AS versions
+  FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY {id_col})"""
+
+
+# DuckDB statements of the same results, used by the tests as an oracle.
+STAGING_TARGET_RECONCILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{ds.table}' AS table_name, CAST(sum(rows) AS BIGINT) AS staging_rows,
+  CAST(sum(versions) AS BIGINT) AS distinct_rows, count(id) AS distinct_ids, count(id) AS target_rows,
+  count(id) FILTER (WHERE versions > 1) AS differing_ids FROM {_staging_profile_sql(ds.table, ds.columns[0])}"""
+    for ds in tickets.DATASETS
+)
+
+STAGING_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{ds.table}' AS table_name, id, CAST(rows AS BIGINT) AS rows, versions, versions > 1 AS conflicting
+  FROM {_staging_profile_sql(ds.table, ds.columns[0])} WHERE rows > 1"""
+    for ds in tickets.DATASETS
+)
+
+STAGING_ORPHAN_IDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child_table, '{col}' AS column_name, {col} AS id, count(*) AS rows FROM {child}
+  WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pid} FROM {parent} WHERE {pid} IS NOT NULL) GROUP BY {col}"""
+    for child, col, parent, pid in ORPHAN_CHECKS
+)
+
+
+def _violations_sql() -> str:
+    parts = []
+    for ds in tickets.DATASETS:
+        if ds is tickets.SALES:
+            continue
+        not_null, lengths = constraint_rules(ds)
+        rid = ds.columns[0]
+        for c in not_null:
+            parts.append(
+                f"SELECT '{ds.table}' AS table_name, {rid} AS row_id, '{c}' AS column_name, "
+                f"CAST(NULL AS VARCHAR) AS value, 'NULL' AS problem FROM {ds.table} WHERE {c} IS NULL"
+            )
+        for c, n in lengths.items():
+            parts.append(
+                f"SELECT '{ds.table}', {rid}, '{c}', CAST({c} AS VARCHAR), 'TOO_LONG' FROM {ds.table} "
+                f"WHERE length({c}) > {n}"
+            )
+    return "SELECT DISTINCT * FROM (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+STAGING_SCHEMA_ENFORCE_SQL = _violations_sql()
+
+
+def _orphan_keys_sql() -> str:
+    parts = []
+    for spec in tickets.FACTS:
+        for lk in spec.lookups:
+            parent = tickets.STAR_BY_NAME[
+                next(t.name for t in tickets.STAR_TABLES if t.staging == lk.parent)
+            ]
+            parts.append(
+                f"SELECT '{spec.name}' AS fact_table, '{lk.key}' AS key_column, "
+                f"count(*) FILTER (WHERE {lk.fk} IS NULL OR {lk.fk} NOT IN "
+                f"(SELECT {parent.natural_id} FROM {lk.parent} WHERE {parent.natural_id} IS NOT NULL)) AS null_keys, "
+                f"count(*) AS fact_rows FROM {one_per_key(spec.staging, spec.natural_id, [c for c in spec.staging_columns if c != spec.natural_id])}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+FACT_ORPHAN_KEYS_SQL = _orphan_keys_sql()

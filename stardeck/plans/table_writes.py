@@ -60,3 +60,21 @@ def sequence_ids(spark: SparkSession, root: str) -> DataFrame:
     ]
     folder = run_dir(spark, "sequence-ids")
     return assign_ids(sales, order, f"{folder}/ranged", start_after=SEQUENCE_START_AFTER)
+
+
+# DuckDB statements of the same results, used by the tests as an oracle.
+UPDATE_STATE_CODES_SQL = """
+SELECT userid,
+  CASE WHEN regexp_full_match(state, '[A-Za-z]{2}') AND regexp_matches(state, '[a-z]') THEN upper(state) ELSE state END AS state,
+  coalesce(regexp_full_match(state, '[A-Za-z]{2}') AND regexp_matches(state, '[a-z]'), false) AS changed
+FROM users_stg
+"""
+
+DELETE_CHEAP_SALES_SQL = "SELECT * FROM sales_stg WHERE NOT coalesce(pricepaid < 1, false)"
+
+SEQUENCE_IDS_SQL = """
+SELECT CAST(1000 + row_number() OVER (ORDER BY saletime ASC NULLS LAST, salesid ASC NULLS LAST,
+  listid ASC NULLS LAST, sellerid ASC NULLS LAST, buyerid ASC NULLS LAST, eventid ASC NULLS LAST,
+  dateid ASC NULLS LAST, qtysold ASC NULLS LAST, pricepaid ASC NULLS LAST, commission ASC NULLS LAST) AS BIGINT) AS seq_id, *
+FROM (SELECT DISTINCT * FROM sales_stg)
+"""

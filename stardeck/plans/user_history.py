@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from stardeck.operators import cdc, scd
 from stardeck.operators.merge import one_row_per_key
+from stardeck.plans.oracle_sql import one_per_key
 from stardeck.session import prepare, read_table, run_dir, save
 
 USER_COLUMNS = ("userid", "username", "city", "state", "email")
@@ -240,3 +241,65 @@ def cdc_gated_load(spark: SparkSession, root: str) -> DataFrame:
 def apply_captured(spark: SparkSession, target: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply one captured batch to a maintained user table and write the result."""
     return save(cdc.apply_changes(target, changes, [KEY]), run_dir(spark, "cdc-apply"))
+
+
+def _extract_sql(k: int) -> str:
+    ranked = (
+        "(SELECT userid, username, city, state, email FROM "
+        "(SELECT *, dense_rank() OVER (ORDER BY extract_ts) AS __k FROM user_extracts) "
+        f"WHERE __k = {k})"
+    )
+    return one_per_key(ranked, KEY, USER_COLUMNS[1:])
+
+
+def _stamp_sql(k: int) -> str:
+    return f"(SELECT DISTINCT extract_ts FROM (SELECT extract_ts, dense_rank() OVER (ORDER BY extract_ts) AS __k FROM user_extracts) WHERE __k = {k})"
+
+
+# DuckDB statements of the same results, used by the tests as an oracle.
+SCD1_OVERWRITE_SQL = f"""
+SELECT * FROM {_extract_sql(2)}
+UNION ALL
+SELECT * FROM {_extract_sql(1)} WHERE userid NOT IN (SELECT userid FROM {_extract_sql(2)})
+"""
+
+SCD3_GUARDED_SQL = f"""
+SELECT coalesce(t.userid, s.userid) AS userid,
+  CASE WHEN t.userid IS NULL THEN s.username ELSE t.username END AS username,
+  CASE WHEN t.userid IS NULL THEN s.city
+       WHEN s.userid IS NOT NULL AND lower(t.city) <> lower(s.city) THEN s.city ELSE t.city END AS curr_city,
+  CASE WHEN t.userid IS NOT NULL AND s.userid IS NOT NULL AND lower(t.city) <> lower(s.city) THEN t.city END AS prev_city
+FROM {_extract_sql(1)} t FULL JOIN {_extract_sql(2)} s ON t.userid = s.userid
+"""
+
+SCD3_REFRESH_SQL = f"""
+SELECT coalesce(t.userid, s.userid) AS userid,
+  CASE WHEN s.userid IS NULL THEN t.username ELSE s.username END AS username,
+  CASE WHEN s.userid IS NULL THEN t.city ELSE s.city END AS curr_city,
+  CASE WHEN t.userid IS NOT NULL AND s.userid IS NOT NULL AND t.city <> s.city THEN t.city END AS prev_city
+FROM {_extract_sql(1)} t FULL JOIN {_extract_sql(2)} s ON t.userid = s.userid
+"""
+
+CDC_CAPTURE_SQL = f"""
+WITH o AS {_extract_sql(1)}, n AS {_extract_sql(2)},
+changed AS (SELECT o.userid FROM o JOIN n USING (userid)
+  WHERE o.username IS DISTINCT FROM n.username OR o.city IS DISTINCT FROM n.city
+     OR o.state IS DISTINCT FROM n.state OR o.email IS DISTINCT FROM n.email)
+SELECT 'INSERT' AS action, false AS is_update, * FROM n WHERE userid NOT IN (SELECT userid FROM o)
+UNION ALL SELECT 'DELETE', false, * FROM o WHERE userid NOT IN (SELECT userid FROM n)
+UNION ALL SELECT 'DELETE', true, * FROM o WHERE userid IN (SELECT userid FROM changed)
+UNION ALL SELECT 'INSERT', true, * FROM n WHERE userid IN (SELECT userid FROM changed)
+"""
+
+SCD2_HISTORY_SQL = f"""
+WITH t AS {_extract_sql(1)}, s AS {_extract_sql(2)},
+t1 AS (SELECT CAST(extract_ts AS TIMESTAMP) AS ts FROM {_stamp_sql(1)}),
+t2 AS (SELECT CAST(extract_ts AS TIMESTAMP) AS ts FROM {_stamp_sql(2)}),
+changed AS (SELECT t.userid FROM t JOIN s USING (userid) WHERE t.city <> s.city)
+SELECT t.userid, t.username, t.city, t.userid NOT IN (SELECT userid FROM changed) AS status, t1.ts AS start_date,
+  CASE WHEN t.userid IN (SELECT userid FROM changed) THEN t2.ts ELSE TIMESTAMP '9999-12-31 00:00:00' END AS end_date
+FROM t, t1, t2
+UNION ALL
+SELECT s.userid, s.username, s.city, true, t2.ts, TIMESTAMP '9999-12-31 00:00:00'
+FROM s, t2 WHERE s.userid IN (SELECT userid FROM changed) OR s.userid NOT IN (SELECT userid FROM t)
+"""
