@@ -114,13 +114,15 @@ def land_staging_as_csv(spark: SparkSession, root: str) -> DataFrame:
 def write_staging(spark: SparkSession, lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Load all seven datasets from ``lines`` into fresh staging folders.
 
-    Rejected lines go to ``<folder>/rejects``. Returns the staging frames
-    read back from the written files.
+    Each dataset's lines are parsed once and written with their reasons; the
+    staging table and the rejects (``<folder>/rejects``) are both split from
+    that written table. Returns the staging frames read back from the files.
     """
     staging = {}
     rejects = []
     for ds in tickets.DATASETS:
-        result = landed.load(lines, ds)
+        parsed = save(landed.parse_lines(lines, ds), f"{folder}/parsed/{ds.name}")
+        result = landed.split_parsed(parsed, ds)
         staging[ds.table] = save(result.loaded.select(*ds.columns), f"{folder}/{ds.table}")
         rejects.append(result.rejected)
     all_rej = rejects[0]

@@ -160,9 +160,8 @@ class LoadResult:
     rejected: DataFrame
 
 
-def load(lines: DataFrame, ds: LandedDataset) -> LoadResult:
-    """Load one dataset with its error mode: skip bad rows, or whole files."""
-    parsed = parse_lines(lines, ds)
+def split_parsed(parsed: DataFrame, ds: LandedDataset) -> LoadResult:
+    """Loaded rows and rejected lines from the output of :func:`parse_lines`."""
     good = parsed.where(F.col("reason").isNull())
     bad = parsed.where(F.col("reason").isNotNull())
     keep = ["file_path", "line_no", *ds.columns]
@@ -179,6 +178,11 @@ def load(lines: DataFrame, ds: LandedDataset) -> LoadResult:
     return LoadResult(loaded, rejected)
 
 
+def load(lines: DataFrame, ds: LandedDataset) -> LoadResult:
+    """Load one dataset with its error mode: skip bad rows, or whole files."""
+    return split_parsed(parse_lines(lines, ds), ds)
+
+
 def not_yet_loaded(lines: DataFrame, loaded_files: DataFrame | None, force: bool = False) -> DataFrame:
     """Lines of files whose full path is not in ``loaded_files.file_path``.
 
