@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.operators import audit
+from stardeck.functions.keys import ETL_ACTOR, surrogate_key
 from stardeck.operators.star import StarTable, key_table, load_star_table
 from stardeck.plans import tickets
 from stardeck.plans.loading import ticket_lines, write_staging
 from stardeck.plans.oracle_sql import one_per_key
+from stardeck.sources import landed
 from stardeck.session import prepare, read_table, run_dir, save
 
 STAR_RUN_DATE = dt.date(2026, 7, 1)
@@ -237,3 +239,98 @@ def _orphan_keys_sql() -> str:
 
 
 FACT_ORPHAN_KEYS_SQL = _orphan_keys_sql()
+
+
+def _landing_day() -> F.Column:
+    return F.to_date(F.regexp_extract("file_path", r"/([0-9]{8})/", 1), "yyyyMMdd")
+
+
+def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """The star schema after loading each night's landed files and merging them.
+
+    Files land during the day and are loaded as they arrive; each night the
+    tables whose staging received rows that day are merged in order
+    (dimensions, then events, listings, sales), stamped with that night's date.
+    Because each merge is an upsert on the natural id that never deletes, the
+    state after all nights follows directly from the staged rows, without
+    replaying night by night:
+
+    * an id's values come from the latest night that staged it;
+    * ``created_date`` is the first such night, ``updated_date`` the latest
+      one when it differs from the first;
+    * a fact's parent key is set when the parent id was first staged on or
+      before the night that last merged the fact row (dimensions and earlier
+      facts merge before it on the same night).
+
+    One aggregation per table and one join per lookup; nothing is looped.
+    """
+    out: dict[str, DataFrame] = {}
+    first_night: dict[str, DataFrame] = {}
+    for spec in tickets.STAR_TABLES:
+        ds = tickets.DATASET_BY_TABLE[spec.staging]
+        staged = landed.load(lines, ds).loaded.withColumn("night", _landing_day())
+        cols = [c for c in spec.staging_columns if c != spec.natural_id]
+        per_id = staged.where(F.col(spec.natural_id).isNotNull()).groupBy(spec.natural_id).agg(
+            F.min("night").alias("first_night"),
+            F.max(F.struct("night", *cols)).alias("__last"),
+        )
+        rows = per_id.select(
+            spec.natural_id,
+            "first_night",
+            F.col("__last.night").alias("last_night"),
+            *[F.col(f"__last.{c}").alias(c) for c in cols],
+        )
+        first_night[spec.staging] = rows.select(
+            F.col(spec.natural_id).alias("__pid"), F.col("first_night").alias("__parent_night")
+        )
+        for lk in spec.lookups:
+            parent = first_night[lk.parent].withColumnsRenamed(
+                {"__pid": f"__{lk.key}_pid", "__parent_night": f"__{lk.key}_night"}
+            )
+            rows = rows.join(parent, rows[lk.fk] == parent[f"__{lk.key}_pid"], "left").withColumn(
+                lk.key,
+                F.when(F.col(f"__{lk.key}_night") <= F.col("last_night"), surrogate_key(F.col(lk.fk))),
+            )
+        later = F.col("last_night") > F.col("first_night")
+        table = rows.select(
+            *[
+                surrogate_key(spec.natural_id).alias(c) if c == spec.key else F.col(c)
+                for c in spec.columns
+            ],
+            F.lit(ETL_ACTOR).alias("created_by"),
+            F.col("first_night").cast("timestamp_ntz").alias("created_date"),
+            F.when(later, F.lit(ETL_ACTOR)).alias("updated_by"),
+            F.when(later, F.col("last_night").cast("timestamp_ntz")).alias("updated_date"),
+        )
+        out[spec.name] = save(table, f"{folder}/{spec.name}")
+    return out
+
+
+def nightly_star_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the star schema current over every landing night; report each table.
+
+    Per target: nights whose staging received rows (the gated merges that
+    ran), rows in the target, rows updated by a later night, and rows with a
+    parent key still unresolved.
+    """
+    prepare(spark)
+    lines = ticket_lines(spark, root)
+    folder = run_dir(spark, "nightly-star")
+    star = refresh_star_nightly(lines, folder)
+    report = None
+    for spec in tickets.STAR_TABLES:
+        ds = tickets.DATASET_BY_TABLE[spec.staging]
+        nights = landed.load(lines, ds).loaded.agg(F.countDistinct(_landing_day()).alias("nights_run"))
+        orphan = F.lit(False)
+        for k in spec.lookup_keys:
+            orphan = orphan | F.col(k).isNull()
+        stats = star[spec.name].agg(
+            F.count(F.lit(1)).alias("target_rows"),
+            F.count("updated_date").alias("updated_rows"),
+            F.count(F.when(orphan, 1)).alias("orphan_rows"),
+        )
+        row = nights.select(F.lit(spec.name).alias("table_name"), "nights_run").join(
+            stats.select(F.lit(spec.name).alias("table_name"), "*"), "table_name"
+        )
+        report = row if report is None else report.unionByName(row)
+    return report
