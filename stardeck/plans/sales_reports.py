@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stardeck.operators.merge import one_row_per_key
+from stardeck.operators.skew import salted_join
 from stardeck.plans.oracle_sql import UNIQUE_SALES, one_per_key
 from stardeck.session import prepare, read_table
 
@@ -156,8 +157,10 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     cat = one_row_per_key(cats.select("catid", "catgroup"), ["catid"])
     event_group = ev.join(cat, "catid", "left").select("eventid", "catgroup")
     priced = unique_sales(sales).where(F.col("pricepaid").isNotNull()).select("eventid", "pricepaid")
+    # Prices cannot be pre-aggregated before the join, so the hot event is salted.
+    labelled = salted_join(priced, event_group.withColumnRenamed("eventid", "_eventid"), "eventid", "_eventid", "left")
     return (
-        priced.join(event_group, "eventid", "left")
+        labelled
         .groupBy("catgroup")
         .agg(
             F.count(F.lit(1)).alias("sales"),

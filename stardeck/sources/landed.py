@@ -10,7 +10,8 @@ line.
 
 Everything is one narrow projection per line except the file-level skip, which
 aggregates bad lines to one row per file (partial aggregation, so a huge file
-does not become a hot task) and anti-joins that small set back.
+does not become a hot task) and anti-joins that set back with salted keys, so
+the lines of one huge file are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stardeck.functions import text as T
+from stardeck.operators.skew import salted_join
 
 LANDING_ROOT = "stage/tickets/"
 LOADABLE_SUFFIX = ".csv.gz"
@@ -168,11 +170,10 @@ def split_parsed(parsed: DataFrame, ds: LandedDataset) -> LoadResult:
     reject_cols = [F.lit(ds.name).alias("dataset"), "file_path", "line_no", "line", "reason"]
     if not ds.skip_file_on_error:
         return LoadResult(good.select(*keep), bad.select(*reject_cols))
-    bad_files = bad.groupBy("file_path").agg(F.count(F.lit(1)).alias("_bad_lines"))
-    loaded = good.join(bad_files, "file_path", "left_anti").select(*keep)
-    skipped = (
-        good.join(bad_files.select("file_path"), "file_path", "left_semi")
-        .withColumn("reason", F.lit(FILE_SKIPPED))
+    bad_files = bad.groupBy(F.col("file_path").alias("_bad_file")).agg(F.count(F.lit(1)).alias("_bad_lines"))
+    loaded = salted_join(good, bad_files, "file_path", "_bad_file", "left_anti").select(*keep)
+    skipped = salted_join(good, bad_files, "file_path", "_bad_file", "left_semi").withColumn(
+        "reason", F.lit(FILE_SKIPPED)
     )
     rejected = bad.select(*reject_cols).unionByName(skipped.select(*reject_cols))
     return LoadResult(loaded, rejected)

@@ -12,6 +12,8 @@ from stardeck.operators.merge import WhenMatched, WhenNotMatched, merge, one_row
 from stardeck.operators.sequence import assign_ids
 from stardeck.operators.star import StarTable, Lookup, key_table, load_star_table
 
+from .conftest import rows_of
+
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 6, 1)
 END = dt.datetime(9999, 12, 31)
@@ -160,3 +162,19 @@ def test_fact_orphans_get_null_keys_and_audit_columns(spark):
     second = {r.fid: r for r in load_star_table(first, stg.where("fid = 1"), spec, dt.date(2026, 7, 2), parents).collect()}
     assert second[1].updated_date == dt.datetime(2026, 7, 2) and second[1].created_date == dt.datetime(2026, 7, 1)
     assert second[2].updated_date is None
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from stardeck.operators.skew import salted_join
+
+    # A third of the rows share key 1; key 7 has no parent; NULL keys never match.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("v"),
+    ).where(F.col("k").isNull() | (F.col("k") != 7))
+    big = big.unionByName(spark.createDataFrame([(7, -1), (7, -1)], "k bigint, v bigint"))
+    small = spark.range(0, 40).select(F.col("id").alias("pk"), (F.col("id") * 10).alias("w"))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = big.join(small, big.k == small.pk, how)
+        salted = salted_join(big, small, "k", "pk", how, salts=8)
+        assert rows_of(salted.collect()) == rows_of(plain.collect()), how
