@@ -268,7 +268,9 @@ def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     first_night: dict[str, DataFrame] = {}
     for spec in tickets.STAR_TABLES:
         ds = tickets.DATASET_BY_TABLE[spec.staging]
-        staged = landed.load(lines, ds).loaded.withColumn("night", _landing_day())
+        staged = save(
+            landed.load(lines, ds).loaded.withColumn("night", _landing_day()), f"{folder}/staging/{ds.table}"
+        )
         cols = [c for c in spec.staging_columns if c != spec.natural_id]
         per_id = staged.where(F.col(spec.natural_id).isNotNull()).groupBy(spec.natural_id).agg(
             F.min("night").alias("first_night"),
@@ -319,8 +321,8 @@ def nightly_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     star = refresh_star_nightly(lines, folder)
     report = None
     for spec in tickets.STAR_TABLES:
-        ds = tickets.DATASET_BY_TABLE[spec.staging]
-        nights = landed.load(lines, ds).loaded.agg(F.countDistinct(_landing_day()).alias("nights_run"))
+        staged = spark.read.parquet(f"{folder}/staging/{spec.staging}")
+        nights = staged.agg(F.countDistinct("night").alias("nights_run"))
         orphan = F.lit(False)
         for k in spec.lookup_keys:
             orphan = orphan | F.col(k).isNull()
