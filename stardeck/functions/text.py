@@ -1,8 +1,9 @@
 """Delimited-text parsing as JVM-side column expressions.
 
-A landed line is split at the delimiter wherever it stands outside double
-quotes. An enclosed field loses its quotes and a doubled quote inside it
-becomes one quote. Everything runs as regular expressions inside whole-stage
+A landed line is split at the delimiter wherever it stands outside quotes
+(double quotes by default; any single character can enclose fields). An
+enclosed field loses its quotes and a doubled quote inside it becomes one
+quote. Everything runs as regular expressions inside whole-stage
 code generation, with no Python on the executors.
 """
 
@@ -27,46 +28,46 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def _regex_char(ch: str) -> str:
     if len(ch) != 1:
-        raise ValueError(f"delimiter must be one character, got {ch!r}")
+        raise ValueError(f"expected one character, got {ch!r}")
     return "\\t" if ch == "\t" else ("\\" + ch if not ch.isalnum() else ch)
 
 
-def field_pattern(delimiter: str) -> str:
+def field_pattern(delimiter: str, quote: str = '"') -> str:
     """Java regex whose group 1 matches one raw field, quotes included.
 
     A field starts at the line start or right after a delimiter, and runs over
     quoted sections (which may hold delimiters and doubled quotes), ordinary
     characters and any stray quote that opens no closed section.
     """
-    d = _regex_char(delimiter)
-    return f'(?<=^|{d})((?:"(?:[^"]|"")*"|[^{d}"]|")*)'
+    d, q = _regex_char(delimiter), _regex_char(quote)
+    return f"(?<=^|{d})((?:{q}(?:[^{q}]|{q}{q})*{q}|[^{d}{q}]|{q})*)"
 
 
-def split_delimited(line: Column, delimiter: str) -> Column:
+def split_delimited(line: Column, delimiter: str, quote: str = '"') -> Column:
     """Raw fields of a delimited line as ``array<string>``, quotes kept."""
-    return F.regexp_extract_all(line, F.lit(field_pattern(delimiter)), 1)
+    return F.regexp_extract_all(line, F.lit(field_pattern(delimiter, quote)), 1)
 
 
-def unquote(field: Column) -> Column:
-    """Strip enclosing double quotes and turn doubled quotes into one."""
+def unquote(field: Column, quote: str = '"') -> Column:
+    """Strip enclosing quotes and turn doubled quotes into one."""
     n = F.length(field)
-    enclosed = field.startswith('"') & field.endswith('"') & (n >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), n - 2), '""', '"')
+    enclosed = field.startswith(quote) & field.endswith(quote) & (n >= 2)
+    inner = F.regexp_replace(F.substring(field, F.lit(2), n - 2), _regex_char(quote) * 2, quote)
     return F.when(enclosed, inner).otherwise(field)
 
 
-def clean_field(raw: Column) -> Column:
+def clean_field(raw: Column, quote: str = '"', null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Field text: unquoted, with the NULL tokens read as NULL."""
-    text = unquote(raw)
-    return F.when(text.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(text)
+    text = unquote(raw, quote)
+    return F.when(text.isin(*null_tokens), F.lit(None).cast("string")).otherwise(text)
 
 
-def field_value(fields: Column, position: int) -> Column:
+def field_value(fields: Column, position: int, quote: str = '"', null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Text of field ``position`` (0-based): unquoted, NULL tokens as NULL.
 
     A missing trailing field is NULL, so short rows are padded.
     """
-    return clean_field(F.get(fields, position))
+    return clean_field(F.get(fields, position), quote, null_tokens)
 
 
 def parse_flag(text: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.operators.sequence import assign_ids
+from stardeck.operators.tables import with_defaults
 from stardeck.plans import user_history as U
 from stardeck.session import prepare, read_table, run_dir, save
 from stardeck.streaming import append, changes, ingest
@@ -91,9 +92,7 @@ def logs_to_logs2(df: DataFrame) -> DataFrame:
 
 def logs2_to_logs3(df: DataFrame) -> DataFrame:
     """Hop 2: back to ``id``, with the insert date filled from its default."""
-    return append.with_default(
-        df.select(F.col("it").alias("id"), "create_date"), "insert_date", F.lit(LOG_INSERT_DATE)
-    )
+    return with_defaults(df.select(F.col("it").alias("id"), "create_date"), {"insert_date": F.lit(LOG_INSERT_DATE)})
 
 
 def stream_multi_hop(spark: SparkSession, root: str) -> DataFrame:

@@ -7,34 +7,17 @@ files it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.operators.sequence import assign_ids
+from stardeck.operators.tables import delete_where, update_where
 from stardeck.session import prepare, read_table, run_dir, save
 
 SEQUENCE_START_AFTER = 1000
 CHEAP_PRICE = 1
 
 
-def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column], flag: str | None = None) -> DataFrame:
-    """``UPDATE df SET c = e WHERE condition`` as one projection.
-
-    Rows where the condition is NULL are left alone. With ``flag``, a boolean
-    column of that name tells which rows were touched.
-    """
-    hit = F.coalesce(condition, F.lit(False))
-    cols = [F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c) for c in df.columns]
-    if flag:
-        cols.append(hit.alias(flag))
-    return df.select(*cols)
-
-
-def delete_where(df: DataFrame, condition: Column) -> DataFrame:
-    """``DELETE FROM df WHERE condition``: rows whose test is NULL stay."""
-    return df.where(~F.coalesce(condition, F.lit(False)))
-
-
 def update_state_codes(spark: SparkSession, root: str) -> DataFrame:
     """Upper-case two-letter state codes written with lower-case letters."""
     users = read_table(prepare(spark), root, "users_stg")

@@ -63,6 +63,13 @@ class LandedDataset:
     skip_file_on_error: bool = False
     suffix: str = LOADABLE_SUFFIX
     root: str = LANDING_ROOT
+    quote: str = '"'
+    null_tokens: tuple[str, ...] = T.NULL_TOKENS
+    # Reject rows whose field count differs from the layout instead of padding
+    # short rows and dropping extra fields.
+    strict_field_count: bool = False
+    # Optional regex the file name (after the dataset folder) must match.
+    name_pattern: str | None = None
 
     @property
     def prefix(self) -> str:
@@ -88,7 +95,11 @@ def select_files(lines: DataFrame, ds: LandedDataset) -> DataFrame:
     Both tests reach the Parquet scan as pushed string filters.
     """
     path = F.col("file_path")
-    return lines.where(path.startswith(ds.prefix) & path.endswith(ds.suffix))
+    picked = lines.where(path.startswith(ds.prefix) & path.endswith(ds.suffix))
+    if ds.name_pattern is not None:
+        rest = F.substring(path, len(ds.prefix) + 1, 1 << 20)
+        picked = picked.where(rest.rlike(ds.name_pattern))
+    return picked
 
 
 def _value(f: Field, text: Column) -> Column:
@@ -137,18 +148,27 @@ def parse_lines(lines: DataFrame, ds: LandedDataset) -> DataFrame:
         "file_path",
         "line_no",
         "line",
-        F.transform(T.split_delimited(F.col("line"), ds.delimiter), T.clean_field).alias("_texts"),
+        T.split_delimited(F.col("line"), ds.delimiter, ds.quote).alias("_raw"),
+    ).select(
+        "file_path",
+        "line_no",
+        "line",
+        F.size("_raw").alias("_n"),
+        F.transform("_raw", lambda raw: T.clean_field(raw, ds.quote, ds.null_tokens)).alias("_texts"),
     )
     n = len(ds.fields)
     typed = split.select(
         "file_path",
         "line_no",
         "line",
+        "_n",
         *[F.get(F.col("_texts"), i).alias(f"_t{i}") for i in range(n)],
         *[_value(f, F.get(F.col("_texts"), i)).alias(f"_v{i}") for i, f in enumerate(ds.fields)],
     )
     values = [F.col(f"_v{i}").cast(f.spark_type).alias(f.name) for i, f in enumerate(ds.fields)]
     problems = [_problem(f, F.col(f"_t{i}"), F.col(f"_v{i}")) for i, f in enumerate(ds.fields)]
+    if ds.strict_field_count:
+        problems.insert(0, F.when(F.col("_n") != n, F.lit(f"expected {n} fields")))
     return typed.select(
         "file_path", "line_no", "line", *values, F.coalesce(*problems).alias("reason")
     )

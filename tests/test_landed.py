@@ -177,3 +177,35 @@ def test_new_files_only_skips_recorded_files(spark):
     registry = record_loaded_files(registry, first)
     assert load_new_sales_files(spark, lines, registry).count() == 0
     assert load_new_sales_files(spark, lines, registry, force=True).count() == 2
+
+
+def test_loader_options_quote_tokens_strict_and_pattern(spark):
+    # Made up for the test: single-quoted fields, a custom NULL token, ragged rows.
+    rows = [
+        ("stage/tickets/venue/20260101/keep_1.csv.gz", 2, "1|'A|B'|N/A|NY|5"),
+        ("stage/tickets/venue/20260101/keep_1.csv.gz", 3, "2|'It''s'|City|NY|5|extra"),
+        ("stage/tickets/venue/20260101/keep_1.csv.gz", 4, "3|Short"),
+        ("stage/tickets/venue/20260101/skip_1.csv.gz", 2, "4|Other|City|NY|5"),
+    ]
+    lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    import dataclasses
+
+    ds = dataclasses.replace(tickets.VENUE, quote="'", null_tokens=("N/A",), name_pattern=r"^\d{8}/keep_")
+    loaded = {r.venueid: r for r in landed.load(lines, ds).loaded.collect()}
+    assert set(loaded) == {1, 2, 3}
+    assert loaded[1].venuename == "A|B" and loaded[1].venuecity is None
+    assert loaded[2].venuename == "It's"
+    strict = dataclasses.replace(ds, strict_field_count=True)
+    result = landed.load(lines, strict)
+    assert [r.venueid for r in result.loaded.collect()] == [1]
+    assert sorted(r.line_no for r in result.rejected.collect()) == [3, 4]
+
+
+def test_list_files_and_query_in_place(spark, tmp_path):
+    from stardeck.sources.files import list_files, query_files
+
+    folder = str(tmp_path / "landed")
+    spark.range(5).write.json(folder)
+    listed = list_files(spark, folder, "*.json")
+    assert listed.count() >= 1 and set(listed.columns) == {"path", "length", "modificationTime"}
+    assert query_files(spark, folder, "json").count() == 5

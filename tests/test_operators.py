@@ -178,3 +178,19 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         plain = big.join(small, big.k == small.pk, how)
         salted = salted_join(big, small, "k", "pk", how, salts=8)
         assert rows_of(salted.collect()) == rows_of(plain.collect()), how
+
+
+def test_table_write_steps(spark):
+    from stardeck.operators.tables import delete_where, insert_rows, insert_select, truncate, update_where
+
+    table = spark.createDataFrame([(1, "a", dt.date(2024, 1, 1))], "id bigint, name string, day date")
+    added = insert_rows(table, spark.createDataFrame([(2,)], "id int"))
+    assert sorted((r.id, r.name) for r in added.collect()) == [(1, "a"), (2, None)]
+    stamps = spark.createDataFrame([(3, "c", dt.datetime(2024, 2, 3, 4, 5))], "x bigint, y string, z timestamp_ntz")
+    selected = insert_select(table, stamps)
+    assert dict((r.id, r.day) for r in selected.collect())[3] == dt.date(2024, 2, 3)
+    updated = update_where(selected, F.col("name") == "c", {"name": F.lit("C")}, flag="changed")
+    assert sorted((r.name, r.changed) for r in updated.collect()) == [("C", True), ("a", False)]
+    nulls = spark.createDataFrame([(1, None), (2, 0.5), (3, 2.0)], "id bigint, price double")
+    assert sorted(r.id for r in delete_where(nulls, F.col("price") < 1).collect()) == [1, 3]
+    assert truncate(table).count() == 0 and truncate(table).schema == table.schema
