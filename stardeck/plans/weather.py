@@ -65,7 +65,8 @@ def observations(docs: DataFrame) -> DataFrame:
     text = F.col("doc")
     v = F.coalesce(D.strict_json(text), D.strict_json(D.drop_trailing_comma(text)))
     kind = D.top_level_type(text)
-    items = F.when(kind == "ARRAY", D.elements(v)).when(kind == "OBJECT", F.array(v))
+    parsed = v.isNotNull()
+    items = F.when(parsed & (kind == "ARRAY"), D.elements(v)).when(parsed & (kind == "OBJECT"), F.array(v))
     return docs.select("file_path", "line_no", F.posexplode(items).alias("elem", "obs"))
 
 

@@ -19,13 +19,12 @@ JSON_WRITE_OPTIONS = {"ignoreNullFields": "true", "timestampFormat": ISO_TIMESTA
 def strict_json(text: Column) -> Column:
     """The variant of ``text`` when it is exactly one strict JSON value, else NULL.
 
-    ``try_parse_json`` stops after the first value, so the text is also parsed
-    inside brackets and must give exactly one element: trailing text other
-    than white space makes that parse fail or give more elements.
+    ``try_parse_json`` stops after the first value, so the text is parsed
+    inside brackets instead: trailing text other than white space then makes
+    the parse fail or give more than one element. One parse per line.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(one, F.try_parse_json(text))
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
 
 
 def lenient_json(text: Column) -> Column:

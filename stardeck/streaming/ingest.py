@@ -30,10 +30,12 @@ def _load_batch(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            rejected = None
             for ds in tickets.DATASETS:
                 result = landed.load(batch, ds)
                 write_batch(result.loaded, f"{out}/staging/{ds.table}", batch_id)
-                write_batch(result.rejected, f"{out}/rejects/{ds.name}", batch_id)
+                rejected = result.rejected if rejected is None else rejected.unionByName(result.rejected)
+            write_batch(rejected, f"{out}/rejects", batch_id)
         finally:
             batch.unpersist()
 
@@ -43,7 +45,7 @@ def _load_batch(out: str):
 def prepare_outputs(spark: SparkSession, out: str) -> None:
     for ds in tickets.DATASETS:
         ensure_folder(spark, f"{out}/staging/{ds.table}", f"file_path string, line_no bigint, {ds.ddl()}")
-        ensure_folder(spark, f"{out}/rejects/{ds.name}", REJECTS_DDL)
+    ensure_folder(spark, f"{out}/rejects", REJECTS_DDL)
 
 
 def start_ingest(
@@ -76,8 +78,10 @@ def ingest_counts(spark: SparkSession, out: str) -> DataFrame:
     result = None
     for ds in tickets.DATASETS:
         loaded = staged(spark, out, ds).agg(F.count(F.lit(1)).alias("loaded"))
-        rejected = read_batches(spark, f"{out}/rejects/{ds.name}", REJECTS_DDL).agg(
-            F.count(F.lit(1)).alias("rejected")
+        rejected = (
+            read_batches(spark, f"{out}/rejects", REJECTS_DDL)
+            .where(F.col("dataset") == ds.name)
+            .agg(F.count(F.lit(1)).alias("rejected"))
         )
         row = loaded.select(F.lit(ds.name).alias("dataset"), "loaded").join(
             rejected.select(F.lit(ds.name).alias("dataset"), "rejected"), "dataset"
