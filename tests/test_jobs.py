@@ -152,3 +152,11 @@ def test_plans_have_no_python_or_cartesian_nodes(spark, sf001, job, capsys):
     plan = capsys.readouterr().out
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_load_reconcile_balances(spark, sf001):
+    rows = loading.load_reconcile(spark, sf001).collect()
+    assert {r.dataset for r in rows} == {ds.name for ds in tickets.DATASETS}
+    assert all(r.balanced for r in rows)
+    events = next(r for r in rows if r.dataset == "events")
+    assert events.files_skipped >= 1
