@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stardeck.operators.merge import WhenMatched, WhenNotMatched, merge
+from stardeck.operators.merge import WhenMatched, WhenNotMatched, fits_broadcast, merge
 
 INSERT = "INSERT"
 DELETE = "DELETE"
@@ -91,13 +91,20 @@ def net_changes(changes: DataFrame, keys: Sequence[str], version: str = "_versio
     return per_key.select(F.explode(rows).alias("c")).select("c.*")
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Change batches up to this many rows are applied by broadcasting them.
+MAX_BROADCAST_CHANGES = 2_000_000
+
+
+def apply_changes(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], broadcast_changes: bool | None = None
+) -> DataFrame:
     """The target after applying one batch of changes.
 
     The old image of each update is dropped first, so only the new image acts:
     it overwrites the key's row or is inserted. A plain DELETE removes the
     key's row; a plain INSERT is inserted only when the key is absent.
-    Applying the same batch twice gives the same target.
+    Applying the same batch twice gives the same target. A batch within
+    ``MAX_BROADCAST_CHANGES`` rows is broadcast, so the target is not shuffled.
     """
     cols = list(target.columns)
     acting = changes.where(~((F.col("action") == DELETE) & F.col("is_update")))
@@ -115,6 +122,9 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
             ),
         ],
         not_matched=[WhenNotMatched(insert=values, condition=is_insert)],
+        broadcast_source=(
+            fits_broadcast(acting, MAX_BROADCAST_CHANGES) if broadcast_changes is None else broadcast_changes
+        ),
     )
 
 

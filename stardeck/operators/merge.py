@@ -9,10 +9,12 @@ Parquet tables have no MERGE, so the next table state is computed as a frame:
   see the values before the merge.
 
 Target columns are referenced as ``t.<name>`` and source columns as
-``s.<name>``. The join shuffles both sides on the keys; adaptive execution
-splits a skewed key's partitions. A target row matched by two source rows
-would be duplicated, so callers pass one source row per key
-(see :func:`one_row_per_key`).
+``s.<name>``. Two plans are available. The general one shuffles both sides on
+the keys for a full outer join. When the caller has checked that the source
+is small (a day's changes against a table of years), the target is streamed
+through a broadcast hash join instead and never shuffled. A target row
+matched by two source rows would be duplicated, so callers pass one source
+row per key (see :func:`one_row_per_key`).
 """
 
 from __future__ import annotations
@@ -44,6 +46,11 @@ class WhenNotMatched:
     condition: Column | None = None
 
 
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: repeats count once and, among distinct rows of one key,
     the greatest row is kept, so the choice is deterministic.
@@ -59,31 +66,9 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def merge(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    matched: Sequence[WhenMatched] = (),
-    not_matched: Sequence[WhenNotMatched] = (),
-) -> DataFrame:
-    """The target after ``MERGE INTO target USING source ON keys``.
-
-    Unmatched target rows and matched rows no clause takes are kept unchanged.
-    """
-    cols = target.columns
-    t = target.withColumn(_T_PRESENT, F.lit(True)).alias("t")
-    s = source.withColumn(_S_PRESENT, F.lit(True)).alias("s")
-    cond = None
-    for k in keys:
-        c = F.col(f"t.{k}") == F.col(f"s.{k}")
-        cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full")
-
-    in_t = F.col(f"t.{_T_PRESENT}").isNotNull()
-    in_s = F.col(f"s.{_S_PRESENT}").isNotNull()
-
-    # Action codes: "k" keep target, "u<i>" update by clause i, "d" delete,
-    # "i<j>" insert by clause j, "x" drop (unmatched source row, no clause).
+def _action(in_t: Column, in_s: Column, matched, not_matched) -> Column:
+    """Action codes: "k" keep target, "u<i>" update by clause i, "d" delete,
+    "i<j>" insert by clause j, "x" drop (unmatched source row, no clause)."""
     action = F.when(in_t & ~in_s, F.lit("k"))
     for i, clause in enumerate(matched):
         guard = in_t & in_s
@@ -96,12 +81,14 @@ def merge(
         if clause.condition is not None:
             guard = guard & F.coalesce(clause.condition, F.lit(False))
         action = action.when(guard, F.lit(f"i{j}"))
-    action = action.otherwise(F.lit("x"))
+    return action.otherwise(F.lit("x"))
 
-    classified = joined.withColumn(_ACTION, action).where(~F.col(_ACTION).isin("d", "x"))
+
+def _project(classified: DataFrame, target: DataFrame, matched, not_matched) -> DataFrame:
+    """One projection computing every column from the old row and the clause taken."""
     out = []
     act = F.col(_ACTION)
-    for c in cols:
+    for c in target.columns:
         expr = F.col(f"t.{c}")
         branches: list[tuple[str, Column]] = []
         for i, clause in enumerate(matched):
@@ -115,7 +102,56 @@ def merge(
                 w = F.when(act == code, value) if w is None else w.when(act == code, value)
             expr = w.otherwise(expr)
         out.append(expr.cast(target.schema[c].dataType).alias(c))
-    return classified.select(*out)
+    return classified.where(~act.isin("d", "x")).select(*out)
+
+
+def _key_condition(keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = F.col(f"t.{k}") == F.col(f"s.{k}")
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def merge(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    matched: Sequence[WhenMatched] = (),
+    not_matched: Sequence[WhenNotMatched] = (),
+    broadcast_source: bool = False,
+) -> DataFrame:
+    """The target after ``MERGE INTO target USING source ON keys``.
+
+    Unmatched target rows and matched rows no clause takes are kept unchanged.
+
+    With ``broadcast_source`` (for a source whose size the caller has
+    checked), the target is never shuffled: it streams through a broadcast
+    hash join with the source for the matched clauses, and the source rows
+    that match nothing are found with a semi join of the target's key columns
+    against the broadcast source keys. Otherwise both sides are shuffled on
+    the keys for one full outer join.
+    """
+    t = target.withColumn(_T_PRESENT, F.lit(True)).alias("t")
+    s = source.withColumn(_S_PRESENT, F.lit(True)).alias("s")
+    in_t = F.col(f"t.{_T_PRESENT}").isNotNull()
+    in_s = F.col(f"s.{_S_PRESENT}").isNotNull()
+    if not broadcast_source:
+        joined = t.join(s, _key_condition(keys), "full")
+        classified = joined.withColumn(_ACTION, _action(in_t, in_s, matched, not_matched))
+        return _project(classified, target, matched, not_matched)
+
+    kept = t.join(F.broadcast(s), _key_condition(keys), "left").withColumn(
+        _ACTION, _action(in_t, in_s, matched, ())
+    )
+    updated = _project(kept, target, matched, ())
+    hit = target.select(*keys).join(F.broadcast(source.select(*keys)), list(keys), "left_semi").distinct()
+    fresh = source.join(hit, list(keys), "left_anti").withColumn(_S_PRESENT, F.lit(True)).alias("s")
+    empty = target.limit(0).withColumn(_T_PRESENT, F.lit(True)).alias("t")
+    inserts = fresh.join(empty, _key_condition(keys), "left").withColumn(
+        _ACTION, _action(in_t, in_s, (), not_matched)
+    )
+    return updated.unionByName(_project(inserts, target, (), not_matched))
 
 
 def insert_all(source: DataFrame, columns: Mapping[str, Column], order: Sequence[str]) -> DataFrame:

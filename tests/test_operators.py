@@ -194,3 +194,25 @@ def test_table_write_steps(spark):
     nulls = spark.createDataFrame([(1, None), (2, 0.5), (3, 2.0)], "id bigint, price double")
     assert sorted(r.id for r in delete_where(nulls, F.col("price") < 1).collect()) == [1, 3]
     assert truncate(table).count() == 0 and truncate(table).schema == table.schema
+
+
+def test_broadcast_and_shuffled_merge_agree(spark):
+    # Made up for the test: repeated target keys, NULL keys, deletes, guarded updates and inserts.
+    target = spark.createDataFrame(
+        [(None, "t0", 1), (1, "t1", 1), (2, "t2", 2), (3, "t3", 3), (3, "t3b", 3), (4, "t4", 4)],
+        "k bigint, v string, n bigint",
+    )
+    source = spark.createDataFrame(
+        [(None, "s0", 0), (1, "s1", 10), (2, "del", 20), (3, "s3", 30), (5, "s5", 50), (6, "skip", 60)],
+        "k bigint, v string, n bigint",
+    )
+    matched = [
+        WhenMatched(update=None, condition=F.col("s.v") == "del"),
+        WhenMatched(update={"v": F.col("s.v"), "n": F.col("t.n") + F.col("s.n")}, condition=F.col("s.n") > 15),
+    ]
+    not_matched = [WhenNotMatched(insert={"k": F.col("s.k"), "v": F.col("s.v"), "n": F.col("s.n")}, condition=F.col("s.v") != "skip")]
+    shuffled = merge(target, source, ["k"], matched, not_matched)
+    broadcast = merge(target, source, ["k"], matched, not_matched, broadcast_source=True)
+    assert rows_of(broadcast.collect()) == rows_of(shuffled.collect())
+    got = sorted((r.k if r.k is not None else -1, r.v, r.n) for r in shuffled.collect())
+    assert got == [(-1, "s0", 0), (-1, "t0", 1), (1, "t1", 1), (3, "s3", 33), (3, "s3", 33), (4, "t4", 4), (5, "s5", 50)]
