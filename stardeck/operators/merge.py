@@ -84,12 +84,14 @@ def _action(in_t: Column, in_s: Column, matched, not_matched) -> Column:
     return action.otherwise(F.lit("x"))
 
 
-def _project(classified: DataFrame, target: DataFrame, matched, not_matched) -> DataFrame:
+def _project(
+    classified: DataFrame, target: DataFrame, matched, not_matched, has_target: bool = True
+) -> DataFrame:
     """One projection computing every column from the old row and the clause taken."""
     out = []
     act = F.col(_ACTION)
     for c in target.columns:
-        expr = F.col(f"t.{c}")
+        expr = F.col(f"t.{c}") if has_target else F.lit(None).cast(target.schema[c].dataType)
         branches: list[tuple[str, Column]] = []
         for i, clause in enumerate(matched):
             if clause.update is not None and c in clause.update:
@@ -102,7 +104,13 @@ def _project(classified: DataFrame, target: DataFrame, matched, not_matched) ->
                 w = F.when(act == code, value) if w is None else w.when(act == code, value)
             expr = w.otherwise(expr)
         out.append(expr.cast(target.schema[c].dataType).alias(c))
-    return classified.where(~act.isin("d", "x")).select(*out)
+    # Deleted and dropped rows are removed by exploding a zero- or one-element
+    # array rather than by a filter above the join: the optimizer may rewrite
+    # such a filter through the join keys and turn the outer join into an
+    # inner one when an input carries inferred constraints (a checkpointed
+    # frame does), which would lose unmatched target rows.
+    keep = F.filter(F.array(F.struct(*out)), lambda _: ~act.isin("d", "x"))
+    return classified.select(F.explode(keep).alias("__row")).select("__row.*")
 
 
 def _key_condition(keys: Sequence[str]) -> Column:
@@ -141,17 +149,18 @@ def merge(
         classified = joined.withColumn(_ACTION, _action(in_t, in_s, matched, not_matched))
         return _project(classified, target, matched, not_matched)
 
-    kept = t.join(F.broadcast(s), _key_condition(keys), "left").withColumn(
-        _ACTION, _action(in_t, in_s, matched, ())
+    # A matched row has a non-NULL source key (NULL keys never match), so the
+    # match is read from the key itself rather than from a marker column.
+    probe = F.col(f"s.{keys[0]}").isNotNull()
+    kept = target.alias("t").join(F.broadcast(source.alias("s")), _key_condition(keys), "left").withColumn(
+        _ACTION, _action(F.lit(True), probe, matched, ())
     )
     updated = _project(kept, target, matched, ())
     hit = target.select(*keys).join(F.broadcast(source.select(*keys)), list(keys), "left_semi").distinct()
-    fresh = source.join(hit, list(keys), "left_anti").withColumn(_S_PRESENT, F.lit(True)).alias("s")
-    empty = target.limit(0).withColumn(_T_PRESENT, F.lit(True)).alias("t")
-    inserts = fresh.join(empty, _key_condition(keys), "left").withColumn(
-        _ACTION, _action(in_t, in_s, (), not_matched)
+    fresh = source.join(hit, list(keys), "left_anti").alias("s").withColumn(
+        _ACTION, _action(F.lit(False), F.lit(True), (), not_matched)
     )
-    return updated.unionByName(_project(inserts, target, (), not_matched))
+    return updated.unionByName(_project(fresh, target, (), not_matched, has_target=False))
 
 
 def insert_all(source: DataFrame, columns: Mapping[str, Column], order: Sequence[str]) -> DataFrame:

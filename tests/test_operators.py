@@ -216,3 +216,21 @@ def test_broadcast_and_shuffled_merge_agree(spark):
     assert rows_of(broadcast.collect()) == rows_of(shuffled.collect())
     got = sorted((r.k if r.k is not None else -1, r.v, r.n) for r in shuffled.collect())
     assert got == [(-1, "s0", 0), (-1, "t0", 1), (1, "t1", 1), (3, "s3", 33), (3, "s3", 33), (4, "t4", 4), (5, "s5", 50)]
+
+
+def test_merge_keeps_unmatched_rows_of_a_checkpointed_target(spark):
+    target = spark.createDataFrame([(10, "a"), (17, "b")], "k bigint, v string")
+    target = target.withColumn("h", F.sha2(F.col("k").cast("string"), 256)).checkpoint()
+    source = spark.createDataFrame([(11, "c", 2), (10, "z", 1)], "k bigint, v string, n int").persist()
+    tonight = source.where("n = 2").select("k", "v", F.sha2(F.col("k").cast("string"), 256).alias("h"))
+    for broadcast in (True, False):
+        out = merge(
+            target,
+            tonight,
+            ["k"],
+            [WhenMatched(update={"v": F.col("s.v")})],
+            [WhenNotMatched(insert={"k": F.col("s.k"), "v": F.col("s.v"), "h": F.col("s.h")})],
+            broadcast_source=broadcast,
+        )
+        assert sorted(r.k for r in out.collect()) == [10, 11, 17], broadcast
+    source.unpersist()
