@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stardeck.operators.merge import WhenMatched, WhenNotMatched, merge
@@ -184,3 +184,49 @@ def scd3_apply(
     else:
         clauses = [WhenMatched(update={current: new, previous: old}, condition=change)]
     return merge(target, source, [key], matched=clauses, not_matched=[WhenNotMatched(insert=insert)])
+
+
+def scd2_from_snapshots(
+    snapshots: DataFrame,
+    key: str,
+    tracked: str,
+    carried: Sequence[str],
+    effective: str,
+) -> DataFrame:
+    """Type 2 history from a series of full snapshots in one pass.
+
+    ``snapshots`` holds one row per key and snapshot, stamped ``effective``.
+    The result equals applying the snapshots one after another with
+    :func:`scd2_apply` on the single ``tracked`` column, starting from an empty
+    history: a key opens on its first snapshot; a later snapshot opens a new
+    version when its tracked value and the current one are both non-NULL and
+    differ. The current value is therefore the last non-NULL value seen, and
+    a key that opened with a NULL value never changes.
+
+    Window functions partitioned by the key do the work after one shuffle;
+    a key has at most one row per snapshot, so no partition grows with the
+    table.
+    """
+    by_key = Window.partitionBy(key).orderBy(effective)
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    value = F.col(tracked)
+    marked = snapshots.select(
+        key,
+        *carried,
+        F.col(effective).cast("timestamp_ntz").alias("start_date"),
+        F.row_number().over(by_key).alias("__n"),
+        F.first(value).over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__first"),
+        F.last(value, ignorenulls=True).over(before).alias("__current"),
+    )
+    opens = (F.col("__n") == 1) | (
+        F.col("__first").isNotNull() & value.isNotNull() & (value != F.col("__current"))
+    )
+    versions = marked.where(opens).select(key, *carried, "start_date")
+    next_start = F.lead("start_date").over(Window.partitionBy(key).orderBy("start_date"))
+    return versions.select(
+        key,
+        *carried,
+        next_start.isNull().alias("status"),
+        "start_date",
+        F.coalesce(next_start, _open_end()).alias("end_date"),
+    )

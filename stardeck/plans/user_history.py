@@ -133,9 +133,24 @@ def scd2_history_replay(spark: SparkSession, root: str) -> DataFrame:
     return replay_history(spark, user_extracts(spark, root), run_dir(spark, "scd2-replay"))
 
 
+def scd2_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """The full type 2 history rebuilt from all extracts in one pass, without a loop.
+
+    Gives the same history as applying the extracts one by one; suited to
+    rebuilding years of daily extracts at once.
+    """
+    ex = user_extracts(spark, root)
+    snapshots = one_row_per_key(ex.select("extract_ts", KEY, "username", "city"), ["extract_ts", KEY])
+    return scd.scd2_from_snapshots(snapshots, KEY, "city", ["username", "city"], "extract_ts")
+
+
 def scd2_point_in_time(spark: SparkSession, root: str, at: dt.datetime = POINT_IN_TIME) -> DataFrame:
-    """Each user's version valid at ``at``, from the replayed history."""
-    history = scd2_history_replay(spark, root)
+    """Each user's version valid at ``at``, from the full type 2 history.
+
+    The history comes from the one-pass rebuild, which equals the replay of
+    every extract in order.
+    """
+    history = scd2_history_rebuild(spark, root)
     return scd.as_of(history, at).select(KEY, "username", "city", "start_date")
 
 

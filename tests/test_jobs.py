@@ -160,3 +160,10 @@ def test_load_reconcile_balances(spark, sf001):
     assert all(r.balanced for r in rows)
     events = next(r for r in rows if r.dataset == "events")
     assert events.files_skipped >= 1
+
+
+def test_history_rebuild_equals_replay(spark, sf001, tmp_path):
+    ex = user_history.user_extracts(spark, sf001)
+    replayed = user_history.replay_history(spark, ex, str(tmp_path / "h"))
+    rebuilt = user_history.scd2_history_rebuild(spark, sf001)
+    assert rows_of(rebuilt.collect()) == rows_of(replayed.select(*rebuilt.columns).collect())

@@ -234,3 +234,26 @@ def test_merge_keeps_unmatched_rows_of_a_checkpointed_target(spark):
         )
         assert sorted(r.k for r in out.collect()) == [10, 11, 17], broadcast
     source.unpersist()
+
+
+def test_history_from_snapshots_null_and_case_rules(spark):
+    from stardeck.operators.scd import scd2_from_snapshots
+
+    t = [dt.datetime(2026, 1, d) for d in (1, 2, 3, 4)]
+    rows = [
+        (1, "u", "A", t[0]), (1, "u", None, t[1]), (1, "v", "a", t[2]), (1, "w", "a", t[3]),
+        (2, "u", None, t[0]), (2, "u", "B", t[1]),
+        (3, "u", "C", t[1]), (3, "u", "D", t[3]),
+    ]
+    snaps = spark.createDataFrame(rows, "id bigint, name string, city string, ts timestamp_ntz")
+    got = sorted(
+        (r.id, r.name, r.city, r.status, r.start_date, r.end_date)
+        for r in scd2_from_snapshots(snaps, "id", "city", ["name", "city"], "ts").collect()
+    )
+    assert got == [
+        (1, "u", "A", False, t[0], t[2]),
+        (1, "v", "a", True, t[2], END),
+        (2, "u", None, True, t[0], END),
+        (3, "u", "C", False, t[1], t[3]),
+        (3, "u", "D", True, t[3], END),
+    ]
