@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.plans import tickets
-from stardeck.session import prepare, read_table, run_dir, save
+from stardeck.session import prepare, read_table, run_concurrently, run_dir, save
 from stardeck.sources import delimited, landed
 
 
@@ -133,11 +133,14 @@ def land_staging_as_csv(spark: SparkSession, root: str) -> DataFrame:
     """
     prepare(spark)
     base = run_dir(spark, "landed-csv")
+
+    def land(ds: landed.LandedDataset) -> None:
+        delimited.write_delimited(read_table(spark, root, ds.table), f"{base}/{ds.name}", ds.delimiter)
+
+    run_concurrently({ds.name: (lambda ds=ds: land(ds)) for ds in tickets.DATASETS})
     out = None
     for ds in tickets.DATASETS:
-        folder = f"{base}/{ds.name}"
-        delimited.write_delimited(read_table(spark, root, ds.table), folder, ds.delimiter)
-        lines = delimited.read_lines(spark, folder, ds, landed_as=f"{ds.prefix}{folder.rsplit('/', 1)[-1]}/")
+        lines = delimited.read_lines(spark, f"{base}/{ds.name}", ds, landed_as=f"{ds.prefix}{ds.name}/")
         written = lines.where(F.col("line_no") > 1).agg(F.count(F.lit(1)).alias("rows_written"))
         row = written.select(F.lit(ds.table).alias("table_name"), "rows_written")
         out = row if out is None else out.unionByName(row)
@@ -148,21 +151,19 @@ def write_staging(spark: SparkSession, lines: DataFrame, folder: str) -> dict[st
     """Load all seven datasets from ``lines`` into fresh staging folders.
 
     Each dataset's lines are parsed once and written with their reasons; the
-    staging table and the rejects (``<folder>/rejects``) are both split from
-    that written table. Returns the staging frames read back from the files.
+    staging table and the rejects (``<folder>/rejects/<dataset>``) are both
+    split from that written table. The seven loads are independent and run
+    concurrently. Returns the staging frames read back from the files.
     """
-    staging = {}
-    rejects = []
-    for ds in tickets.DATASETS:
+
+    def load_one(ds: landed.LandedDataset) -> DataFrame:
         parsed = save(landed.parse_lines(lines, ds), f"{folder}/parsed/{ds.name}")
         result = landed.split_parsed(parsed, ds)
-        staging[ds.table] = save(result.loaded.select(*ds.columns), f"{folder}/{ds.table}")
-        rejects.append(result.rejected)
-    all_rej = rejects[0]
-    for r in rejects[1:]:
-        all_rej = all_rej.unionByName(r)
-    save(all_rej, f"{folder}/rejects")
-    return staging
+        save(result.rejected, f"{folder}/rejects/{ds.name}")
+        return save(result.loaded.select(*ds.columns), f"{folder}/{ds.table}")
+
+    loaded = run_concurrently({ds.table: (lambda ds=ds: load_one(ds)) for ds in tickets.DATASETS})
+    return {ds.table: loaded[ds.table] for ds in tickets.DATASETS}
 
 
 # DuckDB statement of the inventory, used by the tests as an oracle.

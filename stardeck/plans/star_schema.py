@@ -21,7 +21,7 @@ from stardeck.plans import tickets
 from stardeck.plans.loading import ticket_lines, write_staging
 from stardeck.plans.oracle_sql import one_per_key
 from stardeck.sources import landed
-from stardeck.session import prepare, read_table, run_dir, save
+from stardeck.session import prepare, read_table, run_concurrently, run_dir, save
 
 STAR_RUN_DATE = dt.date(2026, 7, 1)
 
@@ -58,9 +58,17 @@ def build_star(
     targets = dict(targets or {})
     out: dict[str, DataFrame] = {}
     parents: dict[str, DataFrame] = {}
-    for spec in tickets.STAR_TABLES:
+
+    def load_one(spec: StarTable) -> DataFrame:
         table = load_star_table(targets.get(spec.name), staging[spec.staging], spec, as_of, parents)
-        out[spec.name] = save(table, f"{folder}/{spec.name}")
+        return save(table, f"{folder}/{spec.name}")
+
+    # Dimensions depend on nothing and load concurrently; facts follow in order.
+    out.update(run_concurrently({spec.name: (lambda spec=spec: load_one(spec)) for spec in tickets.DIMENSIONS}))
+    for spec in tickets.DIMENSIONS:
+        parents[spec.staging] = parent_keys_from_target(spec, out[spec.name])
+    for spec in tickets.FACTS:
+        out[spec.name] = load_one(spec)
         parents[spec.staging] = parent_keys_from_target(spec, out[spec.name])
     return out
 

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # Settings every job relies on: wall-clock results in UTC and adaptive
 # execution, which coalesces small shuffles, splits skewed join partitions and
 # turns joins with a small measured side into broadcasts at run time.
@@ -64,3 +69,14 @@ def save(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """
     df.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], threads: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from a small thread pool and return their results.
+
+    Spark schedules jobs submitted from several threads of one session side by
+    side, so independent loads share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: fut.result() for name, fut in futures.items()}
