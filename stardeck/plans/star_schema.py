@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stardeck.operators import audit
 from stardeck.functions.keys import ETL_ACTOR, surrogate_key
+from stardeck.operators.skew import salted_join
 from stardeck.operators.star import StarTable, key_table, load_star_table
 from stardeck.plans import tickets
 from stardeck.plans.loading import ticket_lines, write_staging
@@ -270,50 +271,58 @@ def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
       before the night that last merged the fact row (dimensions and earlier
       facts merge before it on the same night).
 
-    One aggregation per table and one join per lookup; nothing is looped.
+    One aggregation per table and one salted join per lookup; nothing is looped.
     """
-    out: dict[str, DataFrame] = {}
-    first_night: dict[str, DataFrame] = {}
-    for spec in tickets.STAR_TABLES:
+    def stage(spec: StarTable) -> DataFrame:
         ds = tickets.DATASET_BY_TABLE[spec.staging]
-        staged = save(
-            landed.load(lines, ds).loaded.withColumn("night", _landing_day()), f"{folder}/staging/{ds.table}"
-        )
+        rows = landed.load(lines, ds).loaded.withColumn("night", _landing_day())
+        return save(rows, f"{folder}/staging/{ds.table}")
+
+    staged = run_concurrently({spec.name: (lambda spec=spec: stage(spec)) for spec in tickets.STAR_TABLES})
+
+    def latest(spec: StarTable) -> DataFrame:
         cols = [c for c in spec.staging_columns if c != spec.natural_id]
-        per_id = staged.where(F.col(spec.natural_id).isNotNull()).groupBy(spec.natural_id).agg(
+        per_id = staged[spec.name].where(F.col(spec.natural_id).isNotNull()).groupBy(spec.natural_id).agg(
             F.min("night").alias("first_night"),
             F.max(F.struct("night", *cols)).alias("__last"),
         )
-        rows = per_id.select(
+        return per_id.select(
             spec.natural_id,
             "first_night",
             F.col("__last.night").alias("last_night"),
             *[F.col(f"__last.{c}").alias(c) for c in cols],
         )
-        first_night[spec.staging] = rows.select(
+
+    first_night = {
+        spec.staging: latest(spec).select(
             F.col(spec.natural_id).alias("__pid"), F.col("first_night").alias("__parent_night")
         )
+        for spec in tickets.STAR_TABLES
+    }
+
+    def build(spec: StarTable) -> DataFrame:
+        rows = latest(spec)
         for lk in spec.lookups:
             parent = first_night[lk.parent].withColumnsRenamed(
                 {"__pid": f"__{lk.key}_pid", "__parent_night": f"__{lk.key}_night"}
             )
-            rows = rows.join(parent, rows[lk.fk] == parent[f"__{lk.key}_pid"], "left").withColumn(
+            rows = salted_join(rows, parent, lk.fk, f"__{lk.key}_pid", "left").withColumn(
                 lk.key,
                 F.when(F.col(f"__{lk.key}_night") <= F.col("last_night"), surrogate_key(F.col(lk.fk))),
             )
         later = F.col("last_night") > F.col("first_night")
         table = rows.select(
-            *[
-                surrogate_key(spec.natural_id).alias(c) if c == spec.key else F.col(c)
-                for c in spec.columns
-            ],
+            *[surrogate_key(spec.natural_id).alias(c) if c == spec.key else F.col(c) for c in spec.columns],
             F.lit(ETL_ACTOR).alias("created_by"),
             F.col("first_night").cast("timestamp_ntz").alias("created_date"),
             F.when(later, F.lit(ETL_ACTOR)).alias("updated_by"),
             F.when(later, F.col("last_night").cast("timestamp_ntz")).alias("updated_date"),
         )
-        out[spec.name] = save(table, f"{folder}/{spec.name}")
-    return out
+        return save(table, f"{folder}/{spec.name}")
+
+    # A parent's first night is read from staging, not from its target, so all
+    # seven targets build side by side.
+    return run_concurrently({spec.name: (lambda spec=spec: build(spec)) for spec in tickets.STAR_TABLES})
 
 
 def nightly_star_refresh(spark: SparkSession, root: str) -> DataFrame:
