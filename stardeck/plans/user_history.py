@@ -225,24 +225,28 @@ def cdc_gated_load(spark: SparkSession, root: str) -> DataFrame:
     """Apply each change batch only when it holds changes; report which ran.
 
     Versions 1..n-1 compare consecutive extracts; version n compares the last
-    extract with itself and is always empty. A version that does not run
+    extract with itself and is always empty. All batches are captured and
+    written once, counted in one aggregation, and the merges run in version
+    order for the versions with pending changes. A version that does not run
     writes nothing.
     """
     ex = user_extracts(spark, root)
     stamps = extract_stamps(ex)
     folder = run_dir(spark, "cdc-gated")
+    versions = len(stamps)
+    batches = change_batches(ex, stamps + [stamps[-1]])
+    pending = save(batches, f"{folder}/changes")
+    counts = {
+        r["version"]: r["total"] for r in cdc.backlog(pending).select("version", "total").collect()
+    }
     target = save(extract_state(ex, stamps[0]), f"{folder}/target-v0")
-    pairs = list(zip(stamps, stamps[1:])) + [(stamps[-1], stamps[-1])]
     report = []
-    for version, (a, b) in enumerate(pairs, start=1):
-        batch = save(
-            cdc.capture(extract_state(ex, a), extract_state(ex, b), [KEY]), f"{folder}/changes-v{version}"
-        )
-        ran = not batch.isEmpty()
-        changes = batch.count() if ran else 0
-        if ran:
+    for version in range(1, versions + 1):
+        changes = counts.get(version, 0)
+        if changes > 0:
+            batch = pending.where(F.col("_version") == version).drop("_version")
             target = save(cdc.apply_changes(target, batch, [KEY]), f"{folder}/target-v{version}")
-        report.append((version, changes, ran))
+        report.append((version, changes, changes > 0))
     schema = T.StructType(
         [
             T.StructField("version", T.LongType()),
