@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stardeck.plans import tickets
 from stardeck.sources import landed
+from stardeck.session import run_concurrently
 from stardeck.streaming.batches import ensure_folder, read_batches, write_batch
 
 LINES_DDL = "file_path string, line_no bigint, line string"
@@ -30,12 +31,16 @@ def _load_batch(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            results = {ds.name: landed.load(batch, ds) for ds in tickets.DATASETS}
             rejected = None
-            for ds in tickets.DATASETS:
-                result = landed.load(batch, ds)
-                write_batch(result.loaded, f"{out}/staging/{ds.table}", batch_id)
+            for result in results.values():
                 rejected = result.rejected if rejected is None else rejected.unionByName(result.rejected)
-            write_batch(rejected, f"{out}/rejects", batch_id)
+            writes = {
+                ds.name: (lambda ds=ds: write_batch(results[ds.name].loaded, f"{out}/staging/{ds.table}", batch_id))
+                for ds in tickets.DATASETS
+            }
+            writes["rejects"] = lambda: write_batch(rejected, f"{out}/rejects", batch_id)
+            run_concurrently(writes)
         finally:
             batch.unpersist()
 
@@ -43,9 +48,13 @@ def _load_batch(out: str):
 
 
 def prepare_outputs(spark: SparkSession, out: str) -> None:
-    for ds in tickets.DATASETS:
-        ensure_folder(spark, f"{out}/staging/{ds.table}", f"file_path string, line_no bigint, {ds.ddl()}")
-    ensure_folder(spark, f"{out}/rejects", REJECTS_DDL)
+    """Create the staging and rejects folders so they can be read before any batch."""
+    folders = {
+        ds.table: (lambda ds=ds: ensure_folder(spark, f"{out}/staging/{ds.table}", f"file_path string, line_no bigint, {ds.ddl()}"))
+        for ds in tickets.DATASETS
+    }
+    folders["rejects"] = lambda: ensure_folder(spark, f"{out}/rejects", REJECTS_DDL)
+    run_concurrently(folders)
 
 
 def start_ingest(
