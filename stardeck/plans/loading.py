@@ -69,6 +69,17 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
     return all_rejects(ticket_lines(spark, root))
 
 
+def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines per dataset and problem: which column failed which rule,
+    how many lines and how many files it hit, to steer fixes at the source."""
+    rejects = all_rejects(ticket_lines(spark, root))
+    problem = F.regexp_replace("reason", r"^([a-z_]+): not a valid .*$", "$1: bad value")
+    return rejects.groupBy("dataset", problem.alias("problem")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("file_path").alias("files"),
+    )
+
+
 def load_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset: selected files, data lines read, rows loaded, lines rejected,
     files skipped whole, and whether loaded plus rejected equals lines read.

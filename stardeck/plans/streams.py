@@ -41,12 +41,13 @@ def stream_ingest_tickets(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "ticket_lines")
     base = run_dir(spark, "ingest")
     landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
-    day = F.regexp_extract("file_path", r"/([0-9]{8})/", 1)
+    day = F.regexp_extract("file_path", r"/([0-9]{8})/", 1).try_cast("int")
     cut = lines.select(day.alias("d")).agg(F.percentile_approx("d", 0.5)).first()[0]
     ingest.prepare_outputs(spark, out)
-    ingest.land_lines(lines.where(day <= F.lit(cut)), landing, LANDING_FILES)
+    first_wave = F.coalesce(day <= F.lit(cut), F.lit(False))
+    ingest.land_lines(lines.where(first_wave), landing, LANDING_FILES)
     run_available(ingest.start_ingest(spark, landing, out, checkpoint, max_files_per_trigger=LANDING_FILES))
-    ingest.land_lines(lines.where(~(day <= F.lit(cut))), landing, LANDING_FILES)
+    ingest.land_lines(lines.where(~first_wave), landing, LANDING_FILES)
     run_available(ingest.start_ingest(spark, landing, out, checkpoint, max_files_per_trigger=LANDING_FILES))
     return ingest.ingest_counts(spark, out)
 

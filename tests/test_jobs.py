@@ -167,3 +167,12 @@ def test_history_rebuild_equals_replay(spark, sf001, tmp_path):
     replayed = user_history.replay_history(spark, ex, str(tmp_path / "h"))
     rebuilt = user_history.scd2_history_rebuild(spark, sf001)
     assert rows_of(rebuilt.collect()) == rows_of(replayed.select(*rebuilt.columns).collect())
+
+
+def test_reject_reason_summary_totals_match_rejects(spark, sf001):
+    summary = loading.reject_reason_summary(spark, sf001).collect()
+    rejects = loading.load_rejects(spark, sf001)
+    assert sum(r.lines for r in summary) == rejects.count()
+    per_dataset = {r.dataset: r["count"] for r in rejects.groupBy("dataset").count().collect()}
+    for ds, n in per_dataset.items():
+        assert sum(r.lines for r in summary if r.dataset == ds) == n
