@@ -55,6 +55,20 @@ def capture(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined.select(F.explode(rows).alias("c")).select("c.*")
 
 
+def capture_without_keys(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Changes between two states of a table without a key, as a multiset.
+
+    Rows only in ``new`` (counting repeats) are inserts and rows only in
+    ``old`` are deletes; with no key an update cannot be recognised, so it
+    shows as a delete and an insert without the update flag.
+    """
+    cols = list(old.columns)
+    new = new.select(*cols)
+    inserts = new.exceptAll(old).select(F.lit(INSERT).alias("action"), F.lit(False).alias("is_update"), *cols)
+    deletes = old.exceptAll(new).select(F.lit(DELETE).alias("action"), F.lit(False).alias("is_update"), *cols)
+    return deletes.unionByName(inserts)
+
+
 def net_changes(changes: DataFrame, keys: Sequence[str], version: str = "_version") -> DataFrame:
     """Collapse ordered change batches into their net effect.
 

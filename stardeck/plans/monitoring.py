@@ -105,11 +105,19 @@ def last_successful_check(run_history: DataFrame, alert: str, until: dt.datetime
     )
 
 
-def rows_between(df: DataFrame, ts: str, since: Column, until: dt.datetime) -> DataFrame:
+def rows_between(
+    df: DataFrame, ts: str, since: Column, until: dt.datetime, half_open: bool = False
+) -> DataFrame:
     """Rows stamped in ``[since, until]``, both ends included; a NULL ``since``
-    means no lower bound. The zoneless stamp is read as UTC wall time."""
+    means no lower bound. The zoneless stamp is read as UTC wall time.
+
+    Inclusive bounds put a row stamped exactly on a check time into both
+    neighbouring checks; ``half_open`` uses ``[since, until)`` so every row
+    falls in exactly one check.
+    """
     stamp = F.col(ts)
-    upper = stamp <= _instant(until).cast("timestamp_ntz")
+    limit = _instant(until).cast("timestamp_ntz")
+    upper = stamp < limit if half_open else stamp <= limit
     lower = F.coalesce(stamp >= since.cast("timestamp_ntz"), since.isNull())
     return df.where(upper & lower)
 

@@ -58,6 +58,25 @@ def to_json_object(struct: Column) -> Column:
     return F.to_json(struct, JSON_WRITE_OPTIONS)
 
 
+def read_documents(spark: SparkSession, location: str, outer_array: bool = False) -> DataFrame:
+    """JSON documents stored in files as ``(file_path, doc)`` variant rows.
+
+    JSON-lines files give one document per line and split across tasks. With
+    ``outer_array`` each file holds one top-level array (one comma before the
+    closing bracket is tolerated) and gives one row per element; such a file
+    is read whole by one task, so this form scales with the number of files.
+    """
+    if not outer_array:
+        return spark.read.option("singleVariantColumn", "doc").json(location).select(
+            F.col("_metadata.file_path").alias("file_path"), "doc"
+        )
+    whole = spark.read.text(location, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
+    )
+    parsed = strict_json(drop_trailing_comma(F.col("text")))
+    return whole.select("file_path", F.explode(elements(parsed)).alias("doc"))
+
+
 def write_json_lines(texts: DataFrame, folder: str) -> None:
     """Write a one-column frame of JSON texts as gzip JSON-lines files."""
     texts.write.mode("errorifexists").option("compression", "gzip").text(folder)

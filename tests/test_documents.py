@@ -59,3 +59,19 @@ def test_object_without_null_keys(spark):
     df = spark.createDataFrame([(1, None, "Zürich")], "id bigint, name string, city string")
     text = df.select(D.to_json_object(F.struct("id", "name", "city")).alias("j")).first().j
     assert json.loads(text) == {"id": 1, "city": "Zürich"}
+
+
+def test_read_documents_from_files(spark, tmp_path):
+    lines_dir = tmp_path / "lines"
+    lines_dir.mkdir()
+    (lines_dir / "a.json").write_text('{"id": 1, "tags": ["x"]}\n{"id": 2}\n')
+    arrays_dir = tmp_path / "arrays"
+    arrays_dir.mkdir()
+    # Made up for the test: an outer-array file with a trailing comma, as exported by some tools.
+    (arrays_dir / "b.json").write_text('[\n  {"id": 3},\n  {"id": 4},\n]\n')
+    rows = D.read_documents(spark, str(lines_dir)).select(D.path(F.col("doc"), "$.id", "int").alias("id"))
+    assert sorted(r.id for r in rows.collect()) == [1, 2]
+    rows = D.read_documents(spark, str(arrays_dir), outer_array=True).select(
+        D.path(F.col("doc"), "$.id", "int").alias("id")
+    )
+    assert sorted(r.id for r in rows.collect()) == [3, 4]

@@ -257,3 +257,14 @@ def test_history_from_snapshots_null_and_case_rules(spark):
         (3, "u", "C", False, t[1], t[3]),
         (3, "u", "D", True, t[3], END),
     ]
+
+
+def test_capture_without_keys_round_trips_multisets(spark):
+    old = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "x string, y bigint")
+    new = spark.createDataFrame([("a", 1), ("b", 3), (None, 3), ("c", 4)], "x string, y bigint")
+    changes = cdc.capture_without_keys(old, new)
+    got = sorted((r.action, r.x or "", r.y) for r in changes.collect())
+    assert got == [("DELETE", "a", 1), ("DELETE", "b", 2), ("INSERT", "b", 3), ("INSERT", "c", 4)]
+    deletes = changes.where("action = 'DELETE'").select("x", "y")
+    inserts = changes.where("action = 'INSERT'").select("x", "y")
+    assert rows_of(old.exceptAll(deletes).unionByName(inserts).collect()) == rows_of(new.collect())
