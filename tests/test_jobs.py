@@ -176,3 +176,25 @@ def test_reject_reason_summary_totals_match_rejects(spark, sf001):
     per_dataset = {r.dataset: r["count"] for r in rejects.groupBy("dataset").count().collect()}
     for ds, n in per_dataset.items():
         assert sum(r.lines for r in summary if r.dataset == ds) == n
+
+
+def _plan(df, capsys) -> str:
+    df.explain(mode="formatted")
+    return capsys.readouterr().out
+
+
+def test_landed_file_selection_reaches_the_scan(spark, sf001, capsys):
+    plan = _plan(loading.load_sales_files(spark, sf001), capsys)
+    assert "StringStartsWith(file_path,stage/tickets/sales/)" in plan
+    assert "StringEndsWith(file_path,.csv.gz)" in plan
+
+
+def test_credit_window_reaches_the_scan(spark, sf001, capsys):
+    plan = _plan(monitoring.credit_usage_24h(spark, sf001), capsys)
+    assert "GreaterThanOrEqual(start_time" in plan
+    assert "ReadSchema: struct<warehouse_name:string,start_time:timestamp,credits_used:decimal(18,2)>" in plan
+
+
+def test_extract_selection_reaches_the_scan(spark, sf001, capsys):
+    plan = _plan(user_history.cdc_capture(spark, sf001), capsys)
+    assert "EqualTo(extract_ts" in plan
