@@ -120,8 +120,11 @@ def cdc_incremental(spark: SparkSession, root: str) -> DataFrame:
     changes.seed_state(U.extract_state(ex, stamps[0]), states)
     batches = save(U.change_batches(ex, stamps), f"{base}/batches")
     first = 3
-    changes.publish_changes(batches.where(F.col("_version") <= first), feed)
+    versions = list(range(1, len(stamps)))
+    for v in versions[:first]:
+        changes.publish_changes(batches.where(F.col("_version") == v), feed)
     run_available(changes.start_change_apply(spark, feed, CHANGE_DDL, states, USER_DDL, ["userid"], checkpoint))
-    changes.publish_changes(batches.where(F.col("_version") > first), feed)
+    for v in versions[first:]:
+        changes.publish_changes(batches.where(F.col("_version") == v), feed)
     run_available(changes.start_change_apply(spark, feed, CHANGE_DDL, states, USER_DDL, ["userid"], checkpoint))
     return changes.current_state(spark, states, USER_DDL)

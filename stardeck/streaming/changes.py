@@ -1,10 +1,11 @@
 """Apply a feed of change batches to a maintained table, each batch once.
 
 The feed is a folder of Parquet files of change rows (``action``,
-``is_update``, the table's columns and ``_version``). Each micro-batch is
-collapsed to its net effect per key (so any number of versions, or part of
-one, may arrive together) and applied to the table state left by the previous
-batch. Table states are written per batch id, and a batch only reads states
+``is_update``, the table's columns and ``_version``). Each micro-batch applies
+the versions it holds in order to the table state left by the previous batch.
+The apply rules act on each key alone and ignore the old image of an update,
+so a version split over several micro-batches (even with the two halves of an
+update apart) gives the same result as applying it whole. Table states are written per batch id, and a batch only reads states
 of earlier batch ids, so a batch delivered again after a restart rewrites the
 same state.
 """
@@ -23,8 +24,14 @@ STATE_LEDGER_DDL = "written bigint"
 
 
 def publish_changes(changes: DataFrame, feed: str) -> None:
-    """Append change batches to the feed folder, one file per version."""
-    changes.repartition("_version").write.mode("append").parquet(feed)
+    """Append one version's changes to the feed.
+
+    The file source hands files over in modification-time order, so versions
+    are published one write at a time, in version order: every file of a
+    version then arrives no later than the files of the next one. A version
+    may span several files and micro-batches.
+    """
+    changes.write.mode("append").parquet(feed)
 
 
 def latest_state(spark: SparkSession, states: str, ddl: str, before: int) -> DataFrame:
@@ -43,12 +50,19 @@ def seed_state(target: DataFrame, states: str) -> None:
 def _apply_batch(states: str, keys: Sequence[str], ddl: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        current = latest_state(spark, states, ddl, before=batch_id)
-        net = cdc.net_changes(batch, keys)
-        write_batch(cdc.apply_changes(current, net, keys), f"{states}/table", batch_id)
-        write_batch(spark.createDataFrame([(1,)], STATE_LEDGER_DDL), f"{states}/ledger", batch_id)
+        batch = batch.persist()
+        try:
+            versions = [r[0] for r in batch.select("_version").distinct().orderBy("_version").collect()]
+            if not versions:
+                return
+            current = latest_state(spark, states, ddl, before=batch_id)
+            for version in versions:
+                rows = batch.where(F.col("_version") == version).drop("_version")
+                current = cdc.apply_changes(current, rows, keys)
+            write_batch(current, f"{states}/table", batch_id)
+            write_batch(spark.createDataFrame([(1,)], STATE_LEDGER_DDL), f"{states}/ledger", batch_id)
+        finally:
+            batch.unpersist()
 
     return handle
 
@@ -61,13 +75,14 @@ def start_change_apply(
     state_ddl: str,
     keys: Sequence[str],
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ):
     """Start applying the feed with an ``availableNow`` trigger."""
+    reader = spark.readStream.schema(feed_ddl)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        spark.readStream.schema(feed_ddl)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(feed)
+        reader.parquet(feed)
         .writeStream.foreachBatch(_apply_batch(states, keys, state_ddl))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
