@@ -80,3 +80,9 @@ def run_concurrently(tasks: dict[str, Callable[[], T]], threads: int = 8) -> dic
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         return {name: fut.result() for name, fut in futures.items()}
+
+
+def register_tables(spark: SparkSession, root: str, names: list[str] | tuple[str, ...]) -> None:
+    """Name each ``<root>/<name>.parquet`` as a temporary view for ``spark.sql``."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)

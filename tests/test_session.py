@@ -24,3 +24,12 @@ def test_save_refuses_an_existing_folder(spark, tmp_path):
 def test_run_concurrently_returns_every_result(spark):
     out = run_concurrently({str(i): (lambda i=i: spark.range(i).count()) for i in range(5)})
     assert out == {str(i): i for i in range(5)}
+
+
+def test_register_tables_for_sql(spark, sf001):
+    from stardeck.plans.tickets import STAGING_TABLES
+    from stardeck.session import register_tables
+
+    register_tables(spark, sf001, STAGING_TABLES)
+    n = spark.sql("SELECT count(*) AS n FROM sales_stg s JOIN events_stg e USING (eventid)").first().n
+    assert n > 0
