@@ -33,7 +33,7 @@ def land_rows(df: DataFrame, landing: str, files: int) -> None:
 def _stamp_batch(log: str, work: str, order: Sequence[str], start_after: int, step: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        loaded_at = dt.datetime.now(dt.timezone.utc)
         issued = read_batches(spark, f"{log}/ledger", LEDGER_DDL, before=batch_id)
         last = issued.agg(F.max("last_id")).first()[0]
         last = start_after if last is None else last
@@ -43,7 +43,7 @@ def _stamp_batch(log: str, work: str, order: Sequence[str], start_after: int, st
             f"{work}/ranged-{batch_id}-{uuid.uuid4().hex[:8]}",
             start_after=last,
             step=step,
-        ).withColumn("loaded_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz").cast("timestamp"))
+        ).withColumn("loaded_at", F.lit(loaded_at))
         numbered = numbered.persist()
         try:
             count = numbered.count()
