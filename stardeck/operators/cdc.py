@@ -105,10 +105,6 @@ def net_changes(changes: DataFrame, keys: Sequence[str], version: str = "_versio
     return per_key.select(F.explode(rows).alias("c")).select("c.*")
 
 
-# Change batches up to this many rows are applied by broadcasting them.
-MAX_BROADCAST_CHANGES = 2_000_000
-
-
 def apply_changes(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], broadcast_changes: bool | None = None
 ) -> DataFrame:
@@ -117,8 +113,8 @@ def apply_changes(
     The old image of each update is dropped first, so only the new image acts:
     it overwrites the key's row or is inserted. A plain DELETE removes the
     key's row; a plain INSERT is inserted only when the key is absent.
-    Applying the same batch twice gives the same target. A batch within
-    ``MAX_BROADCAST_CHANGES`` rows is broadcast, so the target is not shuffled.
+    Applying the same batch twice gives the same target. A batch within the
+    merge's broadcast bound is broadcast, so the target is not shuffled.
     """
     cols = list(target.columns)
     acting = changes.where(~((F.col("action") == DELETE) & F.col("is_update")))
@@ -137,7 +133,7 @@ def apply_changes(
         ],
         not_matched=[WhenNotMatched(insert=values, condition=is_insert)],
         broadcast_source=(
-            fits_broadcast(acting, MAX_BROADCAST_CHANGES) if broadcast_changes is None else broadcast_changes
+            fits_broadcast(acting) if broadcast_changes is None else broadcast_changes
         ),
     )
 

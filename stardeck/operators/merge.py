@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _T_PRESENT = "__in_target"
 _S_PRESENT = "__in_source"
@@ -46,8 +47,33 @@ class WhenNotMatched:
     condition: Column | None = None
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
+# Largest source the merge broadcasts, in estimated bytes.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+_TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4}
+
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A conservative width of one row: 8 bytes per number or timestamp, 32 per text."""
+    total = 0
+    for field in schema.fields:
+        name = field.dataType.typeName()
+        if name in _TYPE_BYTES:
+            total += _TYPE_BYTES[name]
+        elif name in ("long", "double", "timestamp", "timestamp_ntz") or name.startswith("decimal"):
+            total += 16 if name.startswith("decimal") else 8
+        elif name == "string":
+            total += 32
+        else:
+            total += 64
+    return max(total, 1)
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` measures within ``max_bytes`` (rows times estimated width).
+
+    Counting stops one row past the bound, so a large input is not scanned whole.
+    """
+    max_rows = max_bytes // estimated_row_bytes(df.schema)
     return df.limit(max_rows + 1).count() <= max_rows
 
 

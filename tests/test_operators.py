@@ -268,3 +268,13 @@ def test_capture_without_keys_round_trips_multisets(spark):
     deletes = changes.where("action = 'DELETE'").select("x", "y")
     inserts = changes.where("action = 'INSERT'").select("x", "y")
     assert rows_of(old.exceptAll(deletes).unionByName(inserts).collect()) == rows_of(new.collect())
+
+
+def test_broadcast_bound_uses_row_width(spark):
+    from stardeck.operators.merge import estimated_row_bytes, fits_broadcast
+
+    narrow = spark.range(100).select(F.col("id"))
+    wide = narrow.select("id", *[F.lit("x").alias(f"s{i}") for i in range(10)])
+    assert estimated_row_bytes(wide.schema) > estimated_row_bytes(narrow.schema)
+    assert fits_broadcast(narrow, max_bytes=800) and not fits_broadcast(narrow, max_bytes=799)
+    assert not fits_broadcast(wide, max_bytes=800)
