@@ -43,3 +43,37 @@ def test_split_keeps_empty_and_quoted_fields(spark):
     line = '\t"a\tb"\t"say ""hi"""\t'
     got = spark.createDataFrame([(line,)], "l string").select(split_delimited(F.col("l"), "\t").alias("f")).first().f
     assert got == ["", '"a\tb"', '"say ""hi"""', ""]
+
+
+def _quote(value: str, delim: str) -> str:
+    if value == "" or delim in value or '"' in value or value in ("NULL", "null"):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+def test_split_and_clean_round_trip_random_rows(spark):
+    import random
+
+    from stardeck.functions.text import clean_field
+
+    rng = random.Random(7)
+    # Made up for the test: random field texts built from awkward characters.
+    alphabet = ['a', 'Z', '0', ' ', '|', '\t', '"', "'", ',', 'é', '�', 'ß', '-', '.']
+    rows = []
+    for _ in range(500):
+        n = rng.randint(1, 6)
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 8))) for _ in range(n)]
+        fields = [f for f in fields if f not in ("NULL", "null")]
+        if not fields:
+            continue
+        delim = rng.choice(["|", "\t"])
+        rows.append((delim, [_quote(f, delim) for f in fields], fields))
+    df = spark.createDataFrame([(d, d.join(quoted)) for d, quoted, _ in rows], "d string, line string")
+
+    def parse(delim: str):
+        fields = F.transform(split_delimited(F.col("line"), delim), lambda x: clean_field(x))
+        return sorted(tuple(r.f) for r in df.where(F.col("d") == delim).select(fields.alias("f")).collect())
+
+    got = parse("|") + parse("\t")
+    want = sorted(tuple(f) for d, _, f in rows if d == "|") + sorted(tuple(f) for d, _, f in rows if d == "\t")
+    assert got == want
