@@ -18,18 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.operators import cdc
+from stardeck.operators.merge import fits_broadcast
 from stardeck.streaming.batches import batch_path, read_batches, write_batch
 
 STATE_LEDGER_DDL = "written bigint"
 
 
 def publish_changes(changes: DataFrame, feed: str) -> None:
-    """Append one version's changes to the feed.
+    """Append change versions to the feed.
 
-    The file source hands files over in modification-time order, so versions
-    are published one write at a time, in version order: every file of a
-    version then arrives no later than the files of the next one. A version
-    may span several files and micro-batches.
+    The file source hands files over in modification-time order, so writes
+    must come in version order: a write may hold several versions, but never
+    one older than a version already published. A version may span several
+    files and micro-batches; each batch applies its versions in order.
     """
     changes.write.mode("append").parquet(feed)
 
@@ -56,10 +57,16 @@ def _apply_batch(states: str, keys: Sequence[str], ddl: str):
             if not versions:
                 return
             current = latest_state(spark, states, ddl, before=batch_id)
-            for version in versions:
+            small = fits_broadcast(batch)
+            for version in versions[:-1]:
                 rows = batch.where(F.col("_version") == version).drop("_version")
-                current = cdc.apply_changes(current, rows, keys)
-            write_batch(current, f"{states}/table", batch_id)
+                # Each intermediate state is written before the next version
+                # reads it, so the plan does not grow with the versions.
+                step = f"{states}/steps/{batch_id}/{version}"
+                cdc.apply_changes(current, rows, keys, small).write.mode("overwrite").parquet(step)
+                current = spark.read.schema(ddl).parquet(step)
+            rows = batch.where(F.col("_version") == versions[-1]).drop("_version")
+            write_batch(cdc.apply_changes(current, rows, keys, small), f"{states}/table", batch_id)
             write_batch(spark.createDataFrame([(1,)], STATE_LEDGER_DDL), f"{states}/ledger", batch_id)
         finally:
             batch.unpersist()
