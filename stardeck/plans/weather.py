@@ -229,3 +229,23 @@ def weather_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "weather-export")
     D.write_json_lines(typed.select(D.to_json_object(F.struct(*cols)).alias("value")), folder)
     return D.read_json_lines(spark, folder, TYPED_SCHEMA)
+
+
+# DuckDB statements of the same results, used by the tests as an oracle.
+# DuckDB's json_valid accepts a comma before a closing bracket, which strict
+# JSON does not, so such text is excluded explicitly.
+_STRICT = "(json_valid(doc) AND NOT regexp_matches(doc, ',\\s*[\\]}]'))"
+
+WEATHER_LOAD_SQL = f"""
+SELECT file_path, line_no, {_STRICT} AS valid,
+  CASE WHEN {_STRICT} THEN json_type(doc::JSON) END AS doc_type
+FROM weather_docs
+"""
+
+WEATHER_JSON_PATH_SQL = f"""
+SELECT file_path, line_no,
+  json_extract_string(doc, '$.weather[0].main') AS first_main,
+  TRY_CAST(json_extract(doc, '$.city.coord.lat') AS DOUBLE) AS lat,
+  json_extract_string(doc, '$.city.country') AS country
+FROM weather_docs WHERE {_STRICT} AND json_type(doc::JSON) = 'OBJECT'
+"""
