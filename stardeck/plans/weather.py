@@ -249,3 +249,44 @@ SELECT file_path, line_no,
   json_extract_string(doc, '$.city.country') AS country
 FROM weather_docs WHERE {_STRICT} AND json_type(doc::JSON) = 'OBJECT'
 """
+
+
+def _strict(text: str) -> str:
+    return f"(json_valid({text}) AND NOT regexp_matches({text}, ',\\s*[\\]}}]'))"
+
+
+# One row per observation: object lines, and every element of array lines
+# after repairing one comma before the closing bracket.
+_OBSERVATIONS_SQL = f"""
+WITH d AS (
+  SELECT file_path, line_no,
+    CASE WHEN {_strict("doc")} THEN doc WHEN {_strict("fixed")} THEN fixed END AS j
+  FROM (SELECT *, regexp_replace(doc, ',\\s*\\]\\s*$', ']') AS fixed FROM weather_docs)),
+arrays AS (
+  SELECT file_path, line_no, j, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS elem
+  FROM d WHERE json_type(j::JSON) = 'ARRAY'),
+obs AS (
+  SELECT file_path, line_no, 0 AS elem, j AS o FROM d WHERE json_type(j::JSON) = 'OBJECT'
+  UNION ALL
+  SELECT file_path, line_no, elem, json_extract(j, '$[' || elem || ']') FROM arrays)
+"""
+
+WEATHER_STRIP_OUTER_ARRAY_SQL = _OBSERVATIONS_SQL + """
+SELECT file_path, line_no, CAST(elem AS INTEGER) AS idx,
+  to_timestamp(TRY_CAST(json_extract(o, '$.time') AS DOUBLE)) AS obs_time,
+  json_extract_string(o, '$.city.name') AS city_name
+FROM obs
+"""
+
+WEATHER_DAILY_CITY_SUMMARY_SQL = _OBSERVATIONS_SQL + """
+, typed AS (
+  SELECT TRY_CAST(json_extract_string(o, '$.city.id') AS INTEGER) AS city_id,
+    to_timestamp(TRY_CAST(json_extract(o, '$.time') AS DOUBLE)) AS t,
+    TRY_CAST(json_extract(o, '$.main.temp') AS DOUBLE) - 273.15 AS temp_avg,
+    TRY_CAST(json_extract(o, '$.main.temp_min') AS DOUBLE) - 273.15 AS temp_min,
+    TRY_CAST(json_extract(o, '$.main.temp_max') AS DOUBLE) - 273.15 AS temp_max
+  FROM obs)
+SELECT city_id, CAST(timezone('UTC', t) AS DATE) AS day, count(*) AS observations,
+  avg(temp_avg) AS temp_avg_c, min(temp_min) AS temp_low_c, max(temp_max) AS temp_high_c
+FROM typed GROUP BY 1, 2
+"""
