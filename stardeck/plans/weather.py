@@ -290,3 +290,32 @@ SELECT city_id, CAST(timezone('UTC', t) AS DATE) AS day, count(*) AS observation
   avg(temp_avg) AS temp_avg_c, min(temp_min) AS temp_low_c, max(temp_max) AS temp_high_c
 FROM typed GROUP BY 1, 2
 """
+
+WEATHER_CONDITIONS_FLATTEN_SQL = _OBSERVATIONS_SQL + """
+, conditions AS (
+  SELECT file_path, line_no, elem, o,
+    unnest(range(CAST(coalesce(json_array_length(json_extract(o, '$.weather')), 0) AS BIGINT))) AS idx
+  FROM obs WHERE json_type(json_extract(o, '$.weather')) = 'ARRAY')
+SELECT file_path, line_no, CAST(elem AS INTEGER) AS elem, CAST(idx AS INTEGER) AS idx,
+  json_extract_string(o, '$.weather[' || idx || '].main') AS main,
+  json_extract_string(o, '$.weather[' || idx || '].description') AS description,
+  json_extract_string(o, '$.weather[' || idx || '].icon') AS icon
+FROM conditions
+"""
+
+WEATHER_ALERT_ZONES_SQL = _OBSERVATIONS_SQL + """
+, alerts AS (
+  SELECT file_path, line_no, elem, o,
+    unnest(range(CAST(coalesce(json_array_length(json_extract(o, '$.alerts')), 0) AS BIGINT))) AS alert_idx
+  FROM obs WHERE json_type(json_extract(o, '$.alerts')) = 'ARRAY'),
+zones AS (
+  SELECT file_path, line_no, elem, o, alert_idx,
+    unnest(range(CAST(coalesce(json_array_length(json_extract(o, '$.alerts[' || alert_idx || '].zones')), 0) AS BIGINT))) AS zone_idx
+  FROM alerts WHERE json_type(json_extract(o, '$.alerts[' || alert_idx || '].zones')) = 'ARRAY')
+SELECT file_path, line_no, CAST(elem AS INTEGER) AS elem, CAST(alert_idx AS INTEGER) AS alert_idx,
+  CAST(zone_idx AS INTEGER) AS zone_idx,
+  TRY_CAST(json_extract_string(o, '$.city.id') AS INTEGER) AS city_id,
+  json_extract_string(o, '$.alerts[' || alert_idx || '].event') AS event,
+  json_extract_string(o, '$.alerts[' || alert_idx || '].zones[' || zone_idx || ']') AS zone
+FROM zones
+"""
