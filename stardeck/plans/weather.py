@@ -319,3 +319,25 @@ SELECT file_path, line_no, CAST(elem AS INTEGER) AS elem, CAST(alert_idx AS INTE
   json_extract_string(o, '$.alerts[' || alert_idx || '].zones[' || zone_idx || ']') AS zone
 FROM zones
 """
+
+WEATHER_TYPED_VIEW_SQL = _OBSERVATIONS_SQL + """
+, typed AS (
+  SELECT to_timestamp(TRY_CAST(json_extract(o, '$.time') AS DOUBLE)) AS observation_time,
+    TRY_CAST(json_extract_string(o, '$.city.id') AS INTEGER) AS city_id,
+    json_extract_string(o, '$.city.name') AS city_name,
+    json_extract_string(o, '$.city.country') AS country,
+    TRY_CAST(json_extract(o, '$.city.coord.lat') AS DOUBLE) AS city_lat,
+    TRY_CAST(json_extract(o, '$.city.coord.lon') AS DOUBLE) AS city_lon,
+    TRY_CAST(json_extract(o, '$.clouds.all') AS INTEGER) AS clouds,
+    TRY_CAST(json_extract(o, '$.main.temp') AS DOUBLE) - 273.15 AS temp_avg,
+    TRY_CAST(json_extract(o, '$.main.temp_min') AS DOUBLE) - 273.15 AS temp_min,
+    TRY_CAST(json_extract(o, '$.main.temp_max') AS DOUBLE) - 273.15 AS temp_max,
+    json_extract_string(o, '$.weather[0].main') AS weather,
+    json_extract_string(o, '$.weather[0].description') AS weather_desc,
+    json_extract_string(o, '$.weather[0].icon') AS weather_icon,
+    TRY_CAST(json_extract(o, '$.wind.deg') AS DOUBLE) AS wind_dir,
+    TRY_CAST(json_extract(o, '$.wind.speed') AS DOUBLE) AS wind_speed
+  FROM obs),
+top AS (SELECT city_id FROM typed WHERE city_id IS NOT NULL GROUP BY city_id ORDER BY count(*) DESC, city_id LIMIT 1)
+SELECT * FROM typed WHERE city_id = (SELECT city_id FROM top)
+"""
