@@ -341,3 +341,14 @@ WEATHER_TYPED_VIEW_SQL = _OBSERVATIONS_SQL + """
 top AS (SELECT city_id FROM typed WHERE city_id IS NOT NULL GROUP BY city_id ORDER BY count(*) DESC, city_id LIMIT 1)
 SELECT * FROM typed WHERE city_id = (SELECT city_id FROM top)
 """
+
+WEATHER_LENIENT_PARSE_SQL = f"""
+WITH fixed AS (
+  SELECT file_path, line_no, doc,
+    regexp_replace(doc, '([{{,]\\s*)([A-Za-z_][A-Za-z0-9_]*)(\\s*:)', '\\1"\\2"\\3', 'g') AS quoted
+  FROM weather_docs)
+SELECT file_path, line_no, json_extract_string(quoted, '$.city.name') AS city_name,
+  to_timestamp(TRY_CAST(json_extract(quoted, '$.time') AS DOUBLE)) AS obs_time
+FROM fixed
+WHERE NOT {_strict("doc")} AND {_strict("quoted")} AND json_type(quoted::JSON) = 'OBJECT'
+"""
