@@ -322,3 +322,24 @@ UNION ALL
 SELECT s.userid, s.username, s.city, true, t2.ts, TIMESTAMP '9999-12-31 00:00:00'
 FROM s, t2 WHERE s.userid IN (SELECT userid FROM changed) OR s.userid NOT IN (SELECT userid FROM t)
 """
+
+_STATES_SQL = """
+WITH e AS (SELECT dense_rank() OVER (ORDER BY extract_ts) AS k, userid, username, city, state, email FROM user_extracts),
+s AS (SELECT k, userid, username, city, state, email FROM (
+        SELECT *, row_number() OVER (PARTITION BY k, userid ORDER BY username DESC NULLS LAST, city DESC NULLS LAST,
+                                     state DESC NULLS LAST, email DESC NULLS LAST) AS rn FROM e) WHERE rn = 1),
+v AS (SELECT range AS version FROM range(1, (SELECT max(k) FROM e)))
+"""
+
+CDC_BACKLOG_SQL = _STATES_SQL + """
+SELECT CAST(v.version AS BIGINT) AS version, ins AS inserts, del AS deletes, upd AS updates, ins + del + 2 * upd AS total
+FROM (SELECT version,
+  (SELECT count(*) FROM s n WHERE n.k = v.version + 1
+     AND NOT EXISTS (SELECT 1 FROM s o WHERE o.k = v.version AND o.userid = n.userid)) AS ins,
+  (SELECT count(*) FROM s o WHERE o.k = v.version
+     AND NOT EXISTS (SELECT 1 FROM s n WHERE n.k = v.version + 1 AND n.userid = o.userid)) AS del,
+  (SELECT count(*) FROM s o JOIN s n ON n.userid = o.userid AND n.k = v.version + 1
+     WHERE o.k = v.version AND (o.username IS DISTINCT FROM n.username OR o.city IS DISTINCT FROM n.city
+       OR o.state IS DISTINCT FROM n.state OR o.email IS DISTINCT FROM n.email)) AS upd
+  FROM v) v
+"""
