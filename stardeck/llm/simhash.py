@@ -189,6 +189,17 @@ def near_duplicates(
     return prints.join(classes, "print").select(F.col("key").alias(key), "print", "component")
 
 
+def one_of_each(docs: DataFrame, words: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows that stay when near-duplicates go: of each component, the one with the smallest key.
+
+    Repeated rows of a key become one. Rows without a key cannot name a
+    component and all stay. Columns are those of ``docs``.
+    """
+    found = near_duplicates(docs.where(F.col(key).isNotNull()), words, distance, key, text)
+    stays = found.where(F.col(key) == F.col("component")).select(key).distinct()
+    return docs.join(stays, key, "left_semi").dropDuplicates([key]).union(docs.where(F.col(key).isNull()))
+
+
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     prepare(spark)
