@@ -1,20 +1,21 @@
-"""MERGE as a DataFrame rewrite: one full outer join, one filter, one projection.
+"""MERGE as a DataFrame rewrite: a left join for the target, an anti join for new rows.
 
 Parquet tables have no MERGE, so the next table state is computed as a frame:
 
-* the target and the source are tagged with presence columns and full-outer
-  joined on the keys (a NULL key never matches, as in SQL);
-* each joined row is classified by the first clause whose guard holds;
+* the source is written once, as it takes part in several joins;
+* the target is left-joined to the source on the keys (a NULL key never
+  matches, as in SQL), and each row is classified by the first clause whose
+  guard holds;
+* source rows that match no target row are inserted;
 * one ``select`` computes every assignment from the old row, so assignments
   see the values before the merge.
 
 Target columns are referenced as ``t.<name>`` and source columns as
-``s.<name>``. Two plans are available. The general one shuffles both sides on
-the keys for a full outer join. When the caller has checked that the source
-is small (a day's changes against a table of years), the target is streamed
-through a broadcast hash join instead and never shuffled. A target row
-matched by two source rows would be duplicated, so callers pass one source
-row per key (see :func:`one_row_per_key`).
+``s.<name>``. The source is on the side of each join that can be broadcast, and
+as its size is known from its files, a day's changes are joined to a table of
+years without a shuffle of the table. A target row matched by two source rows
+would be duplicated, so callers pass one source row per key (see
+:func:`one_row_per_key`).
 """
 
 from __future__ import annotations
@@ -24,10 +25,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_T_PRESENT = "__in_target"
-_S_PRESENT = "__in_source"
+from stardeck.session import run_dir, save
+
 _ACTION = "__merge_action"
 
 
@@ -47,36 +47,6 @@ class WhenNotMatched:
     condition: Column | None = None
 
 
-# Largest source the merge broadcasts, in estimated bytes.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-_TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4}
-
-
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A conservative width of one row: 8 bytes per number or timestamp, 32 per text."""
-    total = 0
-    for field in schema.fields:
-        name = field.dataType.typeName()
-        if name in _TYPE_BYTES:
-            total += _TYPE_BYTES[name]
-        elif name in ("long", "double", "timestamp", "timestamp_ntz") or name.startswith("decimal"):
-            total += 16 if name.startswith("decimal") else 8
-        elif name == "string":
-            total += 32
-        else:
-            total += 64
-    return max(total, 1)
-
-
-def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """True when ``df`` measures within ``max_bytes`` (rows times estimated width).
-
-    Counting stops one row past the bound, so a large input is not scanned whole.
-    """
-    max_rows = max_bytes // estimated_row_bytes(df.schema)
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: repeats count once and, among distinct rows of one key,
     the greatest row is kept, so the choice is deterministic.
@@ -153,36 +123,20 @@ def merge(
     keys: Sequence[str],
     matched: Sequence[WhenMatched] = (),
     not_matched: Sequence[WhenNotMatched] = (),
-    broadcast_source: bool = False,
 ) -> DataFrame:
     """The target after ``MERGE INTO target USING source ON keys``.
 
     Unmatched target rows and matched rows no clause takes are kept unchanged.
-
-    With ``broadcast_source`` (for a source whose size the caller has
-    checked), the target is never shuffled: it streams through a broadcast
-    hash join with the source for the matched clauses, and the source rows
-    that match nothing are found with a semi join of the target's key columns
-    against the broadcast source keys. Otherwise both sides are shuffled on
-    the keys for one full outer join.
     """
-    t = target.withColumn(_T_PRESENT, F.lit(True)).alias("t")
-    s = source.withColumn(_S_PRESENT, F.lit(True)).alias("s")
-    in_t = F.col(f"t.{_T_PRESENT}").isNotNull()
-    in_s = F.col(f"s.{_S_PRESENT}").isNotNull()
-    if not broadcast_source:
-        joined = t.join(s, _key_condition(keys), "full")
-        classified = joined.withColumn(_ACTION, _action(in_t, in_s, matched, not_matched))
-        return _project(classified, target, matched, not_matched)
-
+    source = save(source, run_dir(source.sparkSession, "merge-source"))
     # A matched row has a non-NULL source key (NULL keys never match), so the
     # match is read from the key itself rather than from a marker column.
     probe = F.col(f"s.{keys[0]}").isNotNull()
-    kept = target.alias("t").join(F.broadcast(source.alias("s")), _key_condition(keys), "left").withColumn(
+    kept = target.alias("t").join(source.alias("s"), _key_condition(keys), "left").withColumn(
         _ACTION, _action(F.lit(True), probe, matched, ())
     )
     updated = _project(kept, target, matched, ())
-    hit = target.select(*keys).join(F.broadcast(source.select(*keys)), list(keys), "left_semi").distinct()
+    hit = target.select(*keys).join(source.select(*keys), list(keys), "left_semi").distinct()
     fresh = source.join(hit, list(keys), "left_anti").alias("s").withColumn(
         _ACTION, _action(F.lit(False), F.lit(True), (), not_matched)
     )

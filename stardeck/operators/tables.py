@@ -59,5 +59,5 @@ def truncate(df: DataFrame) -> DataFrame:
 
 
 def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
-    """Fill omitted columns from their default expressions."""
-    return df.withColumns({c: e for c, e in defaults.items()})
+    """Add omitted columns from their default expressions; supplied values stay."""
+    return df.withColumns({c: e for c, e in defaults.items() if c not in df.columns})

@@ -20,7 +20,6 @@ from stardeck.session import prepare, read_table, run_dir, save
 from stardeck.streaming import append, changes, ingest
 from stardeck.streaming.batches import ensure_folder, run_available
 
-LANDING_FILES = 8
 SALES_DDL = (
     "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, dateid bigint, "
     "qtysold bigint, pricepaid decimal(8,2), commission decimal(8,2), saletime timestamp_ntz"
@@ -45,10 +44,10 @@ def stream_ingest_tickets(spark: SparkSession, root: str) -> DataFrame:
     cut = lines.select(day.alias("d")).agg(F.percentile_approx("d", 0.5)).first()[0]
     ingest.prepare_outputs(spark, out)
     first_wave = F.coalesce(day <= F.lit(cut), F.lit(False))
-    ingest.land_lines(lines.where(first_wave), landing, LANDING_FILES)
-    run_available(ingest.start_ingest(spark, landing, out, checkpoint, max_files_per_trigger=LANDING_FILES))
-    ingest.land_lines(lines.where(~first_wave), landing, LANDING_FILES)
-    run_available(ingest.start_ingest(spark, landing, out, checkpoint, max_files_per_trigger=LANDING_FILES))
+    ingest.land_lines(lines.where(first_wave), landing)
+    run_available(ingest.start_ingest(spark, landing, out, checkpoint))
+    ingest.land_lines(lines.where(~first_wave), landing)
+    run_available(ingest.start_ingest(spark, landing, out, checkpoint))
     return ingest.ingest_counts(spark, out)
 
 
@@ -62,10 +61,10 @@ def stream_stamped_append(spark: SparkSession, root: str) -> DataFrame:
     ensure_folder(spark, f"{log}/rows", f"seq_id bigint, {SALES_DDL}, loaded_at timestamp")
     ensure_folder(spark, f"{log}/ledger", append.LEDGER_DDL)
     for half in (0, 1):
-        append.land_rows(sales.where(split == half), landing, LANDING_FILES // 2)
+        append.land_rows(sales.where(split == half), landing)
         run_available(
             append.start_stamped_append(
-                spark, landing, SALES_DDL, log, work, checkpoint, SALES_ORDER, max_files_per_trigger=2
+                spark, landing, SALES_DDL, log, work, checkpoint, SALES_ORDER
             )
         )
     return append.stamped_log(spark, log, SALES_DDL).select(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +25,6 @@ from stardeck.session import prepare, read_table, run_dir, save
 
 USER_COLUMNS = ("userid", "username", "city", "state", "email")
 KEY = "userid"
-# Guard on the number of distinct extract stamps brought to the driver.
-MAX_EXTRACTS = 100_000
 POINT_IN_TIME = dt.datetime(2026, 6, 5, 12, 0, 0)
 
 
@@ -36,13 +34,7 @@ def user_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_stamps(extracts: DataFrame) -> list[dt.datetime]:
     """The distinct extract stamps in ascending order."""
-    stamps = [
-        r[0]
-        for r in extracts.select("extract_ts").distinct().orderBy("extract_ts").limit(MAX_EXTRACTS + 1).collect()
-    ]
-    if len(stamps) > MAX_EXTRACTS:
-        raise ValueError(f"more than {MAX_EXTRACTS} extracts; apply them in smaller spans")
-    return stamps
+    return [r[0] for r in extracts.select("extract_ts").distinct().orderBy("extract_ts").collect()]
 
 
 def _at(ts: dt.datetime):
@@ -186,14 +178,41 @@ def cdc_capture(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_batches(extracts: DataFrame, stamps: list[dt.datetime]) -> DataFrame:
-    """Version k holds the changes from extract k to extract k+1."""
-    out = None
-    for k in range(1, len(stamps)):
-        batch = cdc.capture(
-            extract_state(extracts, stamps[k - 1]), extract_state(extracts, stamps[k]), [KEY]
-        ).withColumn("_version", F.lit(k).cast("bigint"))
-        out = batch if out is None else out.unionByName(batch)
-    return out
+    """Version k holds the changes from extract k to extract k+1.
+
+    Each user's rows are put in order of their extracts once, and every row is
+    compared with the one before it, so the plan is the same for any number of
+    extracts.
+    """
+    spark = extracts.sparkSession
+    numbers = spark.createDataFrame(list(enumerate(stamps, 1)), "_k long, extract_ts timestamp_ntz")
+    rows = extracts.join(numbers, "extract_ts").where(F.col(KEY).isNotNull()).select("_k", *USER_COLUMNS)
+    rows = one_row_per_key(rows, ["_k", KEY]).select("_k", KEY, F.struct(*USER_COLUMNS).alias("row"))
+    history = Window.partitionBy(KEY).orderBy("_k")
+    rows = rows.select(
+        "_k",
+        "row",
+        F.lag("row").over(history).alias("old"),
+        F.lag("_k").over(history).eqNullSafe(F.col("_k") - 1).alias("existed"),
+        F.lead("_k").over(history).eqNullSafe(F.col("_k") + 1).alias("stays"),
+    )
+
+    def change(action: str, is_update: bool, row: str, version: Column) -> Column:
+        return F.struct(
+            F.lit(action).alias("action"),
+            F.lit(is_update).alias("is_update"),
+            *(F.col(f"{row}.{c}").alias(c) for c in USER_COLUMNS),
+            version.cast("bigint").alias("_version"),
+        )
+
+    k = F.col("_k")
+    updated = F.array(change(cdc.DELETE, True, "old", k - 1), change(cdc.INSERT, True, "row", k - 1))
+    arrived = F.when(F.col("existed") & ~F.col("row").eqNullSafe(F.col("old")), updated).when(
+        ~F.col("existed") & (k > 1), F.array(change(cdc.INSERT, False, "row", k - 1))
+    )
+    left = F.when(~F.col("stays") & (k < len(stamps)), F.array(change(cdc.DELETE, False, "row", k)))
+    changes = F.concat(F.coalesce(arrived, F.array()), F.coalesce(left, F.array()))
+    return rows.select(F.explode(changes).alias("c")).select("c.*")
 
 
 def cdc_net_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +253,7 @@ def cdc_gated_load(spark: SparkSession, root: str) -> DataFrame:
     stamps = extract_stamps(ex)
     folder = run_dir(spark, "cdc-gated")
     versions = len(stamps)
-    batches = change_batches(ex, stamps + [stamps[-1]])
+    batches = change_batches(ex, stamps)
     pending = save(batches, f"{folder}/changes")
     counts = {
         r["version"]: r["total"] for r in cdc.backlog(pending).select("version", "total").collect()

@@ -25,9 +25,9 @@ from stardeck.streaming.batches import read_batches, write_batch
 LEDGER_DDL = "last_id bigint"
 
 
-def land_rows(df: DataFrame, landing: str, files: int) -> None:
-    """Append rows to a landing folder as ``files`` Parquet files."""
-    df.repartition(files).write.mode("append").parquet(landing)
+def land_rows(df: DataFrame, landing: str) -> None:
+    """Append rows to a landing folder, one file per partition of the input."""
+    df.write.mode("append").parquet(landing)
 
 
 def _stamp_batch(log: str, work: str, order: Sequence[str], start_after: int, step: int):

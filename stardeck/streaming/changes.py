@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.operators import cdc
-from stardeck.operators.merge import fits_broadcast
 from stardeck.streaming.batches import batch_path, read_batches, write_batch
 
 STATE_LEDGER_DDL = "written bigint"
@@ -57,16 +56,15 @@ def _apply_batch(states: str, keys: Sequence[str], ddl: str):
             if not versions:
                 return
             current = latest_state(spark, states, ddl, before=batch_id)
-            small = fits_broadcast(batch)
             for version in versions[:-1]:
                 rows = batch.where(F.col("_version") == version).drop("_version")
                 # Each intermediate state is written before the next version
                 # reads it, so the plan does not grow with the versions.
                 step = f"{states}/steps/{batch_id}/{version}"
-                cdc.apply_changes(current, rows, keys, small).write.mode("overwrite").parquet(step)
+                cdc.apply_changes(current, rows, keys).write.mode("overwrite").parquet(step)
                 current = spark.read.schema(ddl).parquet(step)
             rows = batch.where(F.col("_version") == versions[-1]).drop("_version")
-            write_batch(cdc.apply_changes(current, rows, keys, small), f"{states}/table", batch_id)
+            write_batch(cdc.apply_changes(current, rows, keys), f"{states}/table", batch_id)
             write_batch(spark.createDataFrame([(1,)], STATE_LEDGER_DDL), f"{states}/ledger", batch_id)
         finally:
             batch.unpersist()

@@ -22,9 +22,9 @@ LINES_DDL = "file_path string, line_no bigint, line string"
 REJECTS_DDL = "dataset string, file_path string, line_no bigint, line string, reason string"
 
 
-def land_lines(lines: DataFrame, landing: str, files: int) -> None:
+def land_lines(lines: DataFrame, landing: str) -> None:
     """Append landed lines to the landing folder, each source file whole in one output file."""
-    lines.repartition(files, "file_path").write.mode("append").parquet(landing)
+    lines.repartition("file_path").write.mode("append").parquet(landing)
 
 
 def _load_batch(out: str):

@@ -196,7 +196,7 @@ def test_table_write_steps(spark):
     assert truncate(table).count() == 0 and truncate(table).schema == table.schema
 
 
-def test_broadcast_and_shuffled_merge_agree(spark):
+def test_merge_with_null_and_repeated_keys(spark):
     # Made up for the test: repeated target keys, NULL keys, deletes, guarded updates and inserts.
     target = spark.createDataFrame(
         [(None, "t0", 1), (1, "t1", 1), (2, "t2", 2), (3, "t3", 3), (3, "t3b", 3), (4, "t4", 4)],
@@ -211,10 +211,8 @@ def test_broadcast_and_shuffled_merge_agree(spark):
         WhenMatched(update={"v": F.col("s.v"), "n": F.col("t.n") + F.col("s.n")}, condition=F.col("s.n") > 15),
     ]
     not_matched = [WhenNotMatched(insert={"k": F.col("s.k"), "v": F.col("s.v"), "n": F.col("s.n")}, condition=F.col("s.v") != "skip")]
-    shuffled = merge(target, source, ["k"], matched, not_matched)
-    broadcast = merge(target, source, ["k"], matched, not_matched, broadcast_source=True)
-    assert rows_of(broadcast.collect()) == rows_of(shuffled.collect())
-    got = sorted((r.k if r.k is not None else -1, r.v, r.n) for r in shuffled.collect())
+    merged = merge(target, source, ["k"], matched, not_matched)
+    got = sorted((r.k if r.k is not None else -1, r.v, r.n) for r in merged.collect())
     assert got == [(-1, "s0", 0), (-1, "t0", 1), (1, "t1", 1), (3, "s3", 33), (3, "s3", 33), (4, "t4", 4), (5, "s5", 50)]
 
 
@@ -223,16 +221,14 @@ def test_merge_keeps_unmatched_rows_of_a_checkpointed_target(spark):
     target = target.withColumn("h", F.sha2(F.col("k").cast("string"), 256)).checkpoint()
     source = spark.createDataFrame([(11, "c", 2), (10, "z", 1)], "k bigint, v string, n int").persist()
     tonight = source.where("n = 2").select("k", "v", F.sha2(F.col("k").cast("string"), 256).alias("h"))
-    for broadcast in (True, False):
-        out = merge(
-            target,
-            tonight,
-            ["k"],
-            [WhenMatched(update={"v": F.col("s.v")})],
-            [WhenNotMatched(insert={"k": F.col("s.k"), "v": F.col("s.v"), "h": F.col("s.h")})],
-            broadcast_source=broadcast,
-        )
-        assert sorted(r.k for r in out.collect()) == [10, 11, 17], broadcast
+    out = merge(
+        target,
+        tonight,
+        ["k"],
+        [WhenMatched(update={"v": F.col("s.v")})],
+        [WhenNotMatched(insert={"k": F.col("s.k"), "v": F.col("s.v"), "h": F.col("s.h")})],
+    )
+    assert sorted(r.k for r in out.collect()) == [10, 11, 17]
     source.unpersist()
 
 
@@ -270,11 +266,29 @@ def test_capture_without_keys_round_trips_multisets(spark):
     assert rows_of(old.exceptAll(deletes).unionByName(inserts).collect()) == rows_of(new.collect())
 
 
-def test_broadcast_bound_uses_row_width(spark):
-    from stardeck.operators.merge import estimated_row_bytes, fits_broadcast
+def test_defaults_fill_only_omitted_columns(spark):
+    from stardeck.operators.tables import with_defaults
+
+    table = spark.createDataFrame([(7, None)], "n bigint, note string")
+    filled = with_defaults(table, {"n": F.lit(0), "note": F.lit("-"), "day": F.lit(dt.date(2026, 7, 1))}).first()
+    assert tuple(filled) == (7, None, dt.date(2026, 7, 1))
 
-    narrow = spark.range(100).select(F.col("id"))
-    wide = narrow.select("id", *[F.lit("x").alias(f"s{i}") for i in range(10)])
-    assert estimated_row_bytes(wide.schema) > estimated_row_bytes(narrow.schema)
-    assert fits_broadcast(narrow, max_bytes=800) and not fits_broadcast(narrow, max_bytes=799)
-    assert not fits_broadcast(wide, max_bytes=800)
+
+def test_changes_of_all_extracts_come_from_one_pass(spark):
+    from stardeck.plans.user_history import change_batches
+
+    days = [dt.datetime(2026, 1, d) for d in (1, 2, 3, 4)]
+    # User 1 moves, 2 is missed once, 3 arrives late and repeats, 4 leaves.
+    cities = {1: "AABB", 2: "C-CC", 3: "--DD", 4: "EE--"}
+    rows = [(day, user, "u", city, None, None) for user, all_ in cities.items() for day, city in zip(days, all_) if city != "-"]
+    rows.append(rows[-3])
+    extracts = spark.createDataFrame(rows, "extract_ts timestamp_ntz, userid bigint, username string, city string, state string, email string")
+    got = sorted((r["_version"], r.userid, r.action, r.is_update, r.city) for r in change_batches(extracts, days).collect())
+    assert got == [
+        (1, 2, "DELETE", False, "C"),
+        (2, 1, "DELETE", True, "A"),
+        (2, 1, "INSERT", True, "B"),
+        (2, 2, "INSERT", False, "C"),
+        (2, 3, "INSERT", False, "D"),
+        (2, 4, "DELETE", False, "E"),
+    ]
