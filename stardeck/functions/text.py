@@ -19,11 +19,12 @@ NULL_TOKENS = ("", "NULL", "null")
 FLAG_TRUE = ("true", "t", "yes", "y", "on", "1")
 FLAG_FALSE = ("false", "f", "no", "n", "off", "0")
 
-# Value shapes accepted by the typed loaders.
-BIGINT_TEXT = r"^-?[0-9]+$"
-DECIMAL_8_2_TEXT = r"^-?[0-9]{1,6}(\.[0-9]{1,2})?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Value shapes accepted by the typed loaders. They end with \z, as $ also matches
+# before a final line break.
+BIGINT_TEXT = r"^-?[0-9]+\z"
+DECIMAL_8_2_TEXT = r"^-?[0-9]{1,6}(\.[0-9]{1,2})?\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _regex_char(ch: str) -> str:
@@ -37,10 +38,11 @@ def field_pattern(delimiter: str, quote: str = '"') -> str:
 
     A field starts at the line start or right after a delimiter, and runs over
     quoted sections (which may hold delimiters and doubled quotes), ordinary
-    characters and any stray quote that opens no closed section.
+    characters and any stray quote that opens no closed section. All repetition
+    is possessive, so the length of a field is not limited by the stack.
     """
     d, q = _regex_char(delimiter), _regex_char(quote)
-    return f"(?<=^|{d})((?:{q}(?:[^{q}]|{q}{q})*{q}|[^{d}{q}]|{q})*)"
+    return f"(?<=^|{d})((?:[^{d}{q}]++|{q}[^{q}]*{q}|{q})*+)"
 
 
 def split_delimited(line: Column, delimiter: str, quote: str = '"') -> Column:

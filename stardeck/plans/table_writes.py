@@ -22,7 +22,7 @@ def update_state_codes(spark: SparkSession, root: str) -> DataFrame:
     """Upper-case two-letter state codes written with lower-case letters."""
     users = read_table(prepare(spark), root, "users_stg")
     state = F.col("state")
-    fixable = state.rlike("^[A-Za-z]{2}$") & state.rlike("[a-z]")
+    fixable = state.rlike(r"^[A-Za-z]{2}\z") & state.rlike("[a-z]")
     corrected = update_where(users, fixable, {"state": F.upper(state)}, flag="changed")
     table = save(corrected, run_dir(spark, "users-state-fixed"))
     return table.select("userid", "state", "changed")

@@ -8,6 +8,8 @@ line by line like any other, so it splits across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,25 +18,36 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "true", "timestampFormat": ISO_TIMESTAMP}
 
 
-def strict_json(text: Column) -> Column:
-    """The variant of ``text`` when it is exactly one strict JSON value, else NULL.
+# White space that JSON allows around a value.
+JSON_SPACE = " \t\r\n"
+
+
+def _only_value(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """The variant of ``text`` if it holds one value and nothing else.
 
-    ``try_parse_json`` stops after the first value, so the text is parsed
-    inside brackets instead: trailing text other than white space then makes
-    the parse fail or give more than one element. One parse per line.
+    Parsers stop after the first value, so the text is parsed inside brackets
+    and inside an object: text after the value, or a bracket that ends either
+    wrapper early, breaks one of them.
     """
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    listed = F.try_variant_get(parse(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    in_object = parse(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(listed) == 1) & in_object.isNotNull(), F.get(listed, 0))
+
+
+def strict_json(text: Column) -> Column:
+    """The variant of ``text`` when it is exactly one strict JSON value, else NULL."""
+    return _only_value(text, F.try_parse_json)
 
 
 def lenient_json(text: Column) -> Column:
-    """Parse JSON whose object keys may be bare identifiers; NULL when broken."""
-    return F.from_json(text, "variant", {"allowUnquotedFieldNames": "true"})
+    """Parse JSON whose object keys may be bare identifiers; NULL when broken in any other way."""
+    options = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return _only_value(text, lambda wrapped: F.from_json(wrapped, "variant", options))
 
 
 def top_level_type(text: Column) -> Column:
-    """'OBJECT' or 'ARRAY' by the first non-blank character of the text."""
-    first = F.substring(F.ltrim(text), 1, 1)
+    """'OBJECT' or 'ARRAY' by the first character after white space."""
+    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
     return F.when(first == "{", F.lit("OBJECT")).when(first == "[", F.lit("ARRAY"))
 
 

@@ -97,7 +97,7 @@ def select_files(lines: DataFrame, ds: LandedDataset) -> DataFrame:
     path = F.col("file_path")
     picked = lines.where(path.startswith(ds.prefix) & path.endswith(ds.suffix))
     if ds.name_pattern is not None:
-        rest = F.substring(path, len(ds.prefix) + 1, 1 << 20)
+        rest = F.substr(path, F.lit(len(ds.prefix) + 1))
         picked = picked.where(rest.rlike(ds.name_pattern))
     return picked
 

@@ -75,3 +75,26 @@ def test_read_documents_from_files(spark, tmp_path):
         D.path(F.col("doc"), "$.id", "int").alias("id")
     )
     assert sorted(r.id for r in rows.collect()) == [3, 4]
+
+
+def test_only_one_whole_value_is_json(spark):
+    from stardeck.sources.documents import lenient_json, strict_json, top_level_type
+
+    # Broken texts are made up for the test: (text, strict, lenient, type).
+    cases = [
+        ('{"a":1}', True, True, "OBJECT"),
+        ('\t {"a":1} ', True, True, "OBJECT"),
+        ("{a:1}", False, True, "OBJECT"),
+        ('{"a":1}]', False, False, "OBJECT"),
+        ('{"a":1}}', False, False, "OBJECT"),
+        ('{"a":1} x', False, False, "OBJECT"),
+        ('{"a":1},{"a":2}', False, False, "OBJECT"),
+        ("{'a':1}", False, False, "OBJECT"),
+        ('{"a":NaN}', False, False, "OBJECT"),
+        ("[1,2]", True, True, "ARRAY"),
+        ("", False, False, None),
+    ]
+    rows = spark.createDataFrame([(i, case[0]) for i, case in enumerate(cases)], "i int, t string")
+    t = F.col("t")
+    got = rows.select("i", strict_json(t).isNotNull().alias("s"), lenient_json(t).isNotNull().alias("l"), top_level_type(t).alias("k"))
+    assert [(r.s, r.l, r.k) for r in got.orderBy("i").collect()] == [case[1:] for case in cases]

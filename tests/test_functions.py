@@ -77,3 +77,20 @@ def test_split_and_clean_round_trip_random_rows(spark):
     got = parse("|") + parse("\t")
     want = sorted(tuple(f) for d, _, f in rows if d == "|") + sorted(tuple(f) for d, _, f in rows if d == "\t")
     assert got == want
+
+
+def test_field_length_is_not_limited(spark):
+    from stardeck.functions.text import split_delimited
+
+    # Made up for the test: a field of a million characters, plain and quoted.
+    long = "x" * 1_000_000
+    rows = spark.createDataFrame([(f'1|{long}|"{long}|""q"|2',)], "line string")
+    assert [len(f) for f in rows.select(split_delimited(F.col("line"), "|")).first()[0]] == [1, 1_000_000, 1_000_006, 1]
+
+
+def test_values_before_a_carriage_return_are_rejected(spark):
+    from stardeck.functions import text
+
+    row = spark.createDataFrame([("12\r", "2026-01-02\n")], "n string, d string")
+    got = row.select(text.parse_bigint(F.col("n")), text.parse_decimal_8_2(F.col("n")), text.parse_date(F.col("d"))).first()
+    assert tuple(got) == (None, None, None)
