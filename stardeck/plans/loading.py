@@ -19,8 +19,8 @@ def ticket_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_dataset(spark: SparkSession, root: str, ds: landed.LandedDataset) -> DataFrame:
-    """Typed staging rows of one dataset, with ``file_path`` and ``line_no``."""
-    return landed.load(ticket_lines(spark, root), ds).loaded
+    """Write the typed staging rows of one dataset, with ``file_path`` and ``line_no``."""
+    return save(landed.load(ticket_lines(spark, root), ds).loaded, run_dir(spark, ds.table))
 
 
 def load_sales_files(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +65,8 @@ def all_rejects(lines: DataFrame) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of the lines the seven staging loads leave out."""
-    return all_rejects(ticket_lines(spark, root))
+    """Write the lines that the seven staging loads leave out to a quarantine table."""
+    return save(all_rejects(ticket_lines(spark, root)), run_dir(spark, "rejects"))
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -127,9 +127,13 @@ def load_new_sales_files(
     return landed.load(fresh, tickets.SALES).loaded
 
 
-def record_loaded_files(loaded_files: DataFrame | None, loaded: DataFrame) -> DataFrame:
-    """The registry of loaded file paths after loading the files of ``loaded``."""
-    paths = loaded.select("file_path").distinct()
+def record_loaded_files(loaded_files: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """The registry of loaded file paths after a load that selected the files of ``lines``.
+
+    Takes the selected lines and not the rows that came of them, so that a file
+    without a good row counts as loaded too.
+    """
+    paths = lines.select("file_path").distinct()
     if loaded_files is None:
         return paths
     return loaded_files.select("file_path").unionByName(paths).distinct()

@@ -91,8 +91,8 @@ def credit_usage_alert(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def last_successful_check(run_history: DataFrame, alert: str, until: dt.datetime) -> Column:
-    """Scalar: the latest scheduled time of a successful run of ``alert`` before ``until``."""
+def last_successful_check(run_history: DataFrame, alert: str, until: dt.datetime) -> str | None:
+    """The latest scheduled time of a successful run of ``alert`` before ``until``."""
     return (
         run_history.where(
             (F.col("name") == alert)
@@ -100,16 +100,16 @@ def last_successful_check(run_history: DataFrame, alert: str, until: dt.datetime
             & F.col("state").isin("TRIGGERED", "CONDITION_FALSE")
             & (F.col("scheduled_time") < _instant(until))
         )
-        .agg(F.max("scheduled_time"))
-        .scalar()
+        .agg(F.max("scheduled_time").cast("string"))
+        .first()[0]
     )
 
 
 def rows_between(
-    df: DataFrame, ts: str, since: Column, until: dt.datetime, half_open: bool = False
+    df: DataFrame, ts: str, since: str | None, until: dt.datetime, half_open: bool = False
 ) -> DataFrame:
-    """Rows stamped in ``[since, until]``, both ends included; a NULL ``since``
-    means no lower bound. The zoneless stamp is read as UTC wall time.
+    """Rows stamped in ``[since, until]``, both ends included; ``since`` is a UTC time
+    as text, and None means no lower bound. The zoneless stamp is read as UTC wall time.
 
     Inclusive bounds put a row stamped exactly on a check time into both
     neighbouring checks; ``half_open`` uses ``[since, until)`` so every row
@@ -118,8 +118,8 @@ def rows_between(
     stamp = F.col(ts)
     limit = _instant(until).cast("timestamp_ntz")
     upper = stamp < limit if half_open else stamp <= limit
-    lower = F.coalesce(stamp >= since.cast("timestamp_ntz"), since.isNull())
-    return df.where(upper & lower)
+    # A plain value, so that both bounds reach the scan.
+    return df.where(upper if since is None else upper & (stamp >= F.lit(since).cast("timestamp_ntz")))
 
 
 def new_sales_alert(spark: SparkSession, root: str, until: dt.datetime = NEW_ROWS_CHECK_AT) -> DataFrame:
@@ -146,12 +146,16 @@ def notification(condition: DataFrame, alert: str, fired_at: dt.datetime) -> Dat
     )
 
 
-def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Check both alerts and append a notification per firing alert to the outbox."""
+def alert_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
+    """Check both alerts and append a notification per firing alert to the outbox.
+
+    ``outbox`` is the folder of a lasting table; earlier notifications stay in
+    it. Without one, a new table is started.
+    """
     fired = notification(credit_usage_alert(spark, root), "credit_usage_alert", CREDIT_CHECK_AT).unionByName(
         notification(new_sales_alert(spark, root), "alert_new_rows", NEW_ROWS_CHECK_AT)
     )
-    outbox = run_dir(spark, "outbox")
+    outbox = outbox or run_dir(spark, "outbox")
     fired.write.mode("append").parquet(outbox)
     return spark.read.parquet(outbox)
 

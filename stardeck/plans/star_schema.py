@@ -251,7 +251,7 @@ FACT_ORPHAN_KEYS_SQL = _orphan_keys_sql()
 
 
 def _landing_day() -> F.Column:
-    return F.to_date(F.regexp_extract("file_path", r"/([0-9]{8})/", 1), "yyyyMMdd")
+    return F.try_to_date(F.regexp_extract("file_path", r"/([0-9]{8})/", 1), "yyyyMMdd")
 
 
 def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:

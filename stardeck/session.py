@@ -40,8 +40,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
     It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the one
-    set on the context). Only a session without one, such as a local test
-    session, gets a fresh folder of its own.
+    set on the context). A local session without one gets a fresh folder of its
+    own; on a cluster that is an error, as executors do not share local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +51,8 @@ def work_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="stardeck-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

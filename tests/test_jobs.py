@@ -184,7 +184,7 @@ def _plan(df, capsys) -> str:
 
 
 def test_landed_file_selection_reaches_the_scan(spark, sf001, capsys):
-    plan = _plan(loading.load_sales_files(spark, sf001), capsys)
+    plan = _plan(landed.load(loading.ticket_lines(spark, sf001), tickets.SALES).loaded, capsys)
     assert "StringStartsWith(file_path,stage/tickets/sales/)" in plan
     assert "StringEndsWith(file_path,.csv.gz)" in plan
 
@@ -198,3 +198,11 @@ def test_credit_window_reaches_the_scan(spark, sf001, capsys):
 def test_extract_selection_reaches_the_scan(spark, sf001, capsys):
     plan = _plan(user_history.cdc_capture(spark, sf001), capsys)
     assert "EqualTo(extract_ts" in plan
+
+
+def test_outbox_keeps_earlier_notifications(spark, sf0001, tmp_path):
+    from stardeck.plans.monitoring import alert_outbox
+
+    outbox = str(tmp_path / "outbox")
+    first = alert_outbox(spark, sf0001, outbox).count()
+    assert first > 0 and alert_outbox(spark, sf0001, outbox).count() == 2 * first
