@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.llm import packing, passage_quality, secrets, simhash, toxicity
+from stardeck.llm.document_batches import prepare_for_documents
 from stardeck.llm.labelled import training_texts
-from stardeck.session import prepare, read_table, run_dir, save
+from stardeck.session import read_table, run_dir, save
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
-    prepare(spark)
+    prepare_for_documents(spark)
     docs = read_table(spark, sf_dir, "documents")
     folder = run_dir(spark, "corpus")
     for name, stage in STAGES:

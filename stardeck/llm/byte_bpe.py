@@ -26,8 +26,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardeck.llm.document_batches import prepare_for_documents
 from stardeck.llm.word_cache import CAPACITY, KnownWords, TextEncoder
-from stardeck.session import prepare, read_table
+from stardeck.session import read_table
 
 # Splits a text into pre-tokens; no merge crosses their borders.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,7 +125,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> TextEncoder:
-    """Function from a text to its packed ids."""
+    """Function from texts to their packed ids."""
     split = regex.compile(pattern).findall
 
     def merge(token: str) -> bytes:
@@ -161,9 +162,9 @@ def encode(text: Column, rank_data: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = shared_encoder(rank_data)
+        ids_of = shared_encoder(rank_data)
         for texts in batches:
-            yield pa.array([one(x) for x in texts.to_pylist()], pa.binary())
+            yield pa.array(ids_of(texts.to_pylist()), pa.binary())
 
     return encoded(text)
 
@@ -186,7 +187,7 @@ def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = No
     Equal digests of ``decoded_sha256`` and of the text's own bytes show that
     the ids carry the whole text.
     """
-    prepare(spark)
+    prepare_for_documents(spark)
     data = read_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     ids = read_table(spark, root, "documents").select("doc_id", encode(F.col("text"), data).alias("ids"))
     return ids.select(

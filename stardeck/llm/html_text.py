@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardeck.llm.document_batches import prepare_for_documents
 from stardeck.llm.page_blocks import Block, page_blocks
 from stardeck.llm.page_layouts import ARTICLE, OTHER, layout
-from stardeck.session import prepare, read_table
+from stardeck.session import read_table
 
 PATH_SIZE, WORD_SIZE, MEASURES = 128, 16, 5
 INPUT = PATH_SIZE + WORD_SIZE + MEASURES
@@ -210,7 +211,7 @@ def main_text(html: Column, labeller: BlockLabeller) -> Column:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
-    prepare(spark)
+    prepare_for_documents(spark)
     pages = read_table(spark, root, "pages")
     found = pages.select("page_id", "url", main_text(F.col("html"), fit_labeller(pages)).alias("text"))
     return found.select("*", F.length("text").cast("long").alias("n_chars"))

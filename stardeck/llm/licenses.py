@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardeck.llm.document_batches import prepare_for_documents
 from stardeck.llm.license_templates import TEMPLATES, Template
-from stardeck.session import prepare, read_table
+from stardeck.session import read_table
 
 # Phrases that name a licence wherever they stand.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -166,7 +167,7 @@ def licenses(text: Column, index: LicenseIndex) -> Column:
 
 def license_report(spark: SparkSession, root: str) -> DataFrame:
     """Licences that every document names or carries a notice of."""
-    prepare(spark)
+    prepare_for_documents(spark)
     docs = read_table(spark, root, "documents")
     index = LicenseIndex(*corpus_frequency(docs))
     found = docs.select("doc_id", licenses(F.col("text"), index).alias("found"))

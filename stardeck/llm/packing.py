@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stardeck.llm.document_batches import prepare_for_documents
 from stardeck.llm.word_cache import TextEncoder
-from stardeck.session import prepare, read_table, run_dir, save
+from stardeck.session import read_table, run_dir, save
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
@@ -70,7 +71,7 @@ def pieces(text: Column, tokenizer_json: str, longest: int, end: int) -> Column:
     def cut_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = shared_encoder(tokenizer_json)
         for texts in batches:
-            found = [cut(encode(x) + closing, longest) for x in texts.to_pylist()]
+            found = [cut(ids + closing, longest) for ids in encode(texts.to_pylist())]
             yield pa.array([[dict(zip(names, p)) for p in row] for row in found], kind)
 
     return cut_texts(text)
@@ -212,7 +213,7 @@ def pack(
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document in sequences of 1024 tokens."""
-    prepare(spark)
+    prepare_for_documents(spark)
     return pack(read_table(spark, root, "documents"), read_tokenizer(tokenizer_dir))
 
 

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardeck.llm.document_batches import prepare_for_documents
 from stardeck.llm.labelled import held_out, training_texts
-from stardeck.session import prepare, read_table
+from stardeck.session import read_table
 
 PASSAGE_WORDS = 64
 # Labelled rows of either class that the model is fitted on.
@@ -187,7 +188,7 @@ def quality(text: Column, model: AttentionModel) -> Column:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, by a model fitted outside the held-out third."""
-    prepare(spark)
+    prepare_for_documents(spark)
     model = fit_quality(training_texts(spark, root, "quality", ROWS_PER_CLASS))
     scored = read_table(spark, root, "documents").select("doc_id", quality(F.col("text"), model).alias("score"))
     return scored.select(

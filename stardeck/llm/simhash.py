@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.llm.components import connected_components, lowest_labels
-from stardeck.session import prepare, read_table, run_dir, save
+from stardeck.llm.document_batches import prepare_for_documents
+from stardeck.session import read_table, run_dir, save
 
 BITS = 64
 SEED = 42
@@ -202,7 +203,7 @@ def one_of_each(docs: DataFrame, words: int = 3, distance: int = 3, key: str = "
 
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    prepare(spark)
+    prepare_for_documents(spark)
     found = near_duplicates(read_table(spark, root, "documents"))
     return found.select(
         "doc_id",

@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardeck.llm.document_batches import prepare_for_documents
 from stardeck.llm.labelled import held_out, training_texts
-from stardeck.session import prepare, read_table
+from stardeck.session import read_table
 
 # Characters written for a letter that they resemble. "l" and "1" both stand for
 # "i", as a text may use either for the other.
@@ -241,7 +242,7 @@ def _with_curve(rows: DataFrame, lexicon: Lexicon) -> Lexicon:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a lexicon learned outside the held-out third."""
-    prepare(spark)
+    prepare_for_documents(spark)
     lexicon = fit_lexicon(training_texts(spark, root, "toxic"))
     scored = read_table(spark, root, "documents").select("doc_id", toxicity(F.col("text"), lexicon).alias("score"))
     return scored.select(

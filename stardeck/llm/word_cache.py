@@ -1,24 +1,27 @@
-"""Encode whole texts word by word, so that repeated words cost one lookup.
+"""Encode batches of texts word by word, so that repeated words cost next to nothing.
 
 Byte-level tokenizers split a text before they merge anything, and they always
-split at a single space between two visible characters. A text can therefore
-be cut at those spaces, each piece encoded with its leading space, and the ids
-joined. Most pieces are words seen before.
+split before a single space or line break between two visible characters. Texts
+are therefore cut there, each different piece of a batch is looked up once, and
+the ids of all pieces are put together as arrays.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
-# A space that stands alone between two visible characters.
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Longer pieces are encoded each time; they rarely repeat.
 LONGEST_KEPT = 40
 
 # About 150 bytes each.
-CAPACITY = 700_000
+CAPACITY = 500_000
+
+# Characters that are encoded together; bounds the memory of the arrays.
+CHARACTERS = 4_000_000
 
 
 class KnownWords(dict):
@@ -41,6 +44,13 @@ class KnownWords(dict):
         return ids
 
 
+def evenly_spaced(text: str) -> bool:
+    """True if all white space is single spaces and line breaks between visible characters."""
+    words = text.split()
+    gaps = text.count(" ") + text.count("\n")
+    return len(words) == gaps + 1 and sum(map(len, words)) + gaps == len(text)
+
+
 class TextEncoder:
     """Turn texts into packed ids (little-endian, 32 bits each).
 
@@ -50,23 +60,37 @@ class TextEncoder:
 
     def __init__(self, encode: Callable[[str], bytes], capacity: int = CAPACITY):
         self.encode = encode
-        self.after_space = KnownWords(lambda piece: encode(" " + piece), capacity)
-        self.newline = encode("\n")
-
-    def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        ids: list[bytes] = []
-        words = text.split()
-        gaps = text.count(" ") + text.count("\n")
-        if len(words) == gaps + 1 and sum(map(len, words)) + gaps == len(text):
-            # All white space is single spaces and line breaks between words.
-            for line in text.split("\n"):
-                first, *rest = line.split(" ")
-                ids += self.newline, self.encode(first)
-                ids.extend(map(self.after_space.__getitem__, rest))
-            return b"".join(ids[1:])
-        first, *rest = LONE_SPACE.split(text)
-        ids.append(self.encode(first))
-        ids.extend(map(self.after_space.__getitem__, rest))
-        return b"".join(ids)
+        self.pieces = KnownWords(lambda piece: encode(piece if piece[0] == "\n" else " " + piece), capacity)
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text, in order; none for NULL and empty texts."""
+        waiting: list[str] = []
+        size = 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= CHARACTERS:
+                yield from self._encoded(waiting)
+                waiting, size = [], 0
+        yield from self._encoded(waiting)
+
+    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        even = [evenly_spaced(text) for text in texts]
+        joined = self._joined([text for text, plain in zip(texts, even) if plain]) if any(even) else iter(())
+        for text, plain in zip(texts, even):
+            yield next(joined) if plain else self.encode(text) if text else b""
+
+    def _joined(self, texts: list[str]) -> Iterator[bytes]:
+        # A line break goes with the word after it, and one is put before each text.
+        lists = pc.split_pattern(pa.array([f"\n{text}".replace("\n", " \n")[1:] for text in texts], pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
+        known = list(map(self.pieces.__getitem__, words.dictionary.to_pylist()))
+        ids = np.frombuffer(b"".join(known), dtype="<u4")
+        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
+        starts, codes = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.cumsum(counts)
+        ids = ids[np.repeat(starts[codes] - ends + counts, counts) + np.arange(ends[-1])]
+        edges = np.r_[0, ends][lists.offsets.to_numpy()]
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            yield ids[start + 1 : end].tobytes()
