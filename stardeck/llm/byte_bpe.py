@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.llm.document_batches import prepare_for_documents
-from stardeck.llm.word_cache import CAPACITY, KnownWords, TextEncoder
+from stardeck.llm.word_cache import KnownWords, TextEncoder
 from stardeck.session import read_table
 
 # Splits a text into pre-tokens; no merge crosses their borders.
@@ -57,27 +57,34 @@ class RankQueue:
         self.buckets: dict[int, list[int]] = {}
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
+        buckets = self.buckets
+        if rank in buckets:
+            heappush(buckets[rank], position)
             return
-        self.buckets[rank] = [position]
-        word = rank >> WORD_BITS
-        self.words[word] = self.words.get(word, 0) | 1 << (rank & WORD_MASK)
-        self.upper |= 1 << word
+        buckets[rank] = [position]
+        word, bit = rank >> WORD_BITS, 1 << (rank & WORD_MASK)
+        if word in self.words:
+            self.words[word] |= bit
+        else:
+            self.words[word] = bit
+            self.upper |= 1 << word
 
     def pop(self) -> tuple[int, int]:
-        word = (self.upper & -self.upper).bit_length() - 1
+        first = self.upper & -self.upper
+        word = first.bit_length() - 1
         bits = self.words[word]
         low = bits & -bits
         rank = word << WORD_BITS | low.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        if bits == low:
+            del self.words[word]
+            self.upper ^= first
+        else:
             self.words[word] = bits ^ low
-            if bits == low:
-                self.upper ^= 1 << word
-        return rank, position
+        return rank, bucket[0]
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -91,13 +98,14 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     # Rank of the pair that starts at a part; None once the part is joined away.
     pair: list[int | None] = [None] * size
     queue = RankQueue()
+    push, pop, rank_of = queue.push, queue.pop, ranks.get
     for i in range(size - 1):
-        rank = ranks.get(piece[i : i + 2])
+        rank = rank_of(piece[i : i + 2])
         if rank is not None:
             pair[i] = rank
-            queue.push(rank, i)
+            push(rank, i)
     while queue.upper:
-        rank, i = queue.pop()
+        rank, i = pop()
         if pair[i] != rank:
             continue
         joined = after[i]
@@ -105,18 +113,18 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         pair[joined] = None
         if end < size:
             before[end] = i
-            pair[i] = new = ranks.get(piece[i : after[end]])
+            pair[i] = new = rank_of(piece[i : after[end]])
             if new is not None:
-                queue.push(new, i)
+                push(new, i)
         else:
             pair[i] = None
         left = before[i]
         if left >= 0:
-            new = ranks.get(piece[left:end])
+            new = rank_of(piece[left:end])
             if new != pair[left]:
                 pair[left] = new
                 if new is not None:
-                    queue.push(new, left)
+                    push(new, left)
     ids, i = [], 0
     while i < size:
         ids.append(ranks[piece[i : after[i]]])
@@ -132,7 +140,7 @@ def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> TextE
         ids = merge_bytes(token.encode(), ranks)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    known = KnownWords(merge, CAPACITY // 4)
+    known = KnownWords(merge)
     return TextEncoder(lambda text: b"".join(map(known.__getitem__, split(text))))
 
 
