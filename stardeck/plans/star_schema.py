@@ -170,7 +170,7 @@ def constraint_rules(ds) -> tuple[list[str], dict[str, int]]:
 
 
 def staging_schema_enforce(spark: SparkSession, root: str) -> DataFrame:
-    """Every NOT NULL and text-length violation in the typed staging tables."""
+    """Write every NOT NULL and text-length violation in the typed staging tables to a quarantine table."""
     staging = staging_tables(spark, root)
     out = None
     for ds in tickets.DATASETS:
@@ -179,7 +179,7 @@ def staging_schema_enforce(spark: SparkSession, root: str) -> DataFrame:
         not_null, lengths = constraint_rules(ds)
         found = audit.rule_violations(ds.table, staging[ds.table], ds.columns[0], not_null, lengths)
         out = found if out is None else out.unionByName(found)
-    return out
+    return save(out, run_dir(spark, "violations"))
 
 
 def _staging_profile_sql(table: str, id_col: str) -> str:
