@@ -129,20 +129,24 @@ def new_sales_alert(spark: SparkSession, root: str, until: dt.datetime = NEW_ROW
     return rows_between(sales, "saletime", since, until)
 
 
+def message_columns(alert: str) -> list[Column]:
+    """The columns of an outbox row before its time."""
+    subject, body = ALERT_MESSAGES[alert]
+    return [
+        F.lit(alert).alias("alert_name"),
+        F.lit(OUTBOX_CHANNEL).alias("channel"),
+        F.lit(OUTBOX_RECIPIENT).alias("recipient"),
+        F.lit(subject).alias("subject"),
+        F.lit(body).alias("body"),
+    ]
+
+
 def notification(condition: DataFrame, alert: str, fired_at: dt.datetime) -> DataFrame:
     """One outbox row when ``condition`` has a row, none otherwise."""
-    subject, body = ALERT_MESSAGES[alert]
     return (
         condition.agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 0)
-        .select(
-            F.lit(alert).alias("alert_name"),
-            F.lit(OUTBOX_CHANNEL).alias("channel"),
-            F.lit(OUTBOX_RECIPIENT).alias("recipient"),
-            F.lit(subject).alias("subject"),
-            F.lit(body).alias("body"),
-            _instant(fired_at).alias("fired_at"),
-        )
+        .select(*message_columns(alert), _instant(fired_at).alias("fired_at"))
     )
 
 
@@ -160,6 +164,64 @@ def alert_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> D
     return spark.read.parquet(outbox)
 
 
+def credit_check_times(metering: DataFrame, until: dt.datetime) -> DataFrame:
+    """Daily check times up to ``until`` at which some warehouse was over the credit limit.
+
+    Each row of use is given to the checks that see it: it has ended by then and
+    starts within the trailing 24 hours. An hour of use belongs to one or two
+    checks, so one aggregation replays them all.
+    """
+    at = dt.timedelta(hours=CREDIT_CHECK_AT.hour, minutes=CREDIT_CHECK_AT.minute)
+    window = dt.timedelta(hours=24 - CREDIT_CHECK_AT.hour)
+    first = F.to_date(F.col("end_time") - at + dt.timedelta(days=1) - dt.timedelta(microseconds=1))
+    last = F.to_date(F.col("start_time") + window)
+    days = F.when(first <= last, F.sequence(first, last))
+    return (
+        metering.select("warehouse_name", "credits_used", F.explode(days).alias("day"))
+        .withColumn("fired_at", F.col("day").cast("timestamp") + at)
+        .where(F.col("fired_at") <= _instant(until))
+        .groupBy("fired_at", "warehouse_name")
+        .agg(F.sum("credits_used").alias("credits"))
+        .where(F.col("credits") > CREDIT_LIMIT)
+        .select("fired_at")
+        .distinct()
+    )
+
+
+def new_sales_check_times(sales: DataFrame, until: dt.datetime) -> DataFrame:
+    """Full minutes up to ``until`` with a sale since the minute before, both ends included.
+
+    A sale stamped exactly on a full minute fires that check and the next.
+    """
+    stamp = F.col("saletime").cast("timestamp")
+    minute = F.date_trunc("minute", stamp)
+    after = minute + dt.timedelta(minutes=1)
+    checks = F.when(stamp == minute, F.array(minute, after)).otherwise(F.array(after))
+    return (
+        sales.where(F.col("saletime").isNotNull())
+        .select(F.explode(checks).alias("fired_at"))
+        .where(F.col("fired_at") <= _instant(until))
+        .distinct()
+    )
+
+
+def alert_schedule_replay(
+    spark: SparkSession, root: str, until: dt.datetime = NEW_ROWS_CHECK_AT, outbox: str | None = None
+) -> DataFrame:
+    """Replay every scheduled check of both alerts and append what fires to the outbox.
+
+    ``outbox`` is the folder of a lasting table, as for :func:`alert_outbox`.
+    """
+    fired = {
+        "credit_usage_alert": credit_check_times(metering(spark, root), until),
+        "alert_new_rows": new_sales_check_times(read_table(spark, root, "sales_stg"), until),
+    }
+    outbox = outbox or run_dir(spark, "outbox")
+    for alert, times in fired.items():
+        times.select(*message_columns(alert), "fired_at").write.mode("append").parquet(outbox)
+    return spark.read.parquet(outbox)
+
+
 def run_history_window(
     run_history: DataFrame, task_name: str, range_start: str, range_end: str, limit: int
 ) -> DataFrame:
@@ -343,3 +405,26 @@ SELECT warehouse_name, CAST(timezone('UTC', start_time) AS DATE) AS day,
   count(*) AS hours
 FROM metering_history GROUP BY 1, 2
 """
+
+ALERT_SCHEDULE_REPLAY_SQL = f"""
+WITH credit_checks AS (
+  SELECT CAST(d AS TIMESTAMP) + INTERVAL 90 MINUTE AS check_time
+  FROM (SELECT unnest(generate_series(
+    (SELECT min(start_time AT TIME ZONE 'UTC')::DATE FROM metering_history), DATE '2026-06-30', INTERVAL 1 DAY)) AS d)
+), sale_checks AS (
+  SELECT date_trunc('minute', saletime) + INTERVAL 1 MINUTE AS check_time FROM sales_stg WHERE saletime IS NOT NULL
+  UNION SELECT saletime FROM sales_stg WHERE saletime = date_trunc('minute', saletime)
+), fired AS (
+  SELECT DISTINCT 'credit_usage_alert' AS alert_name, check_time FROM (
+    SELECT check_time, warehouse_name FROM credit_checks JOIN metering_history
+      ON end_time AT TIME ZONE 'UTC' <= check_time
+      AND start_time AT TIME ZONE 'UTC' >= date_trunc('hour', check_time) - INTERVAL 24 HOUR
+    GROUP BY check_time, warehouse_name HAVING sum(credits_used) > {CREDIT_LIMIT})
+  UNION ALL SELECT 'alert_new_rows', check_time FROM sale_checks
+)
+SELECT alert_name, '{OUTBOX_CHANNEL}' AS channel, '{OUTBOX_RECIPIENT}' AS recipient,
+  CASE alert_name {" ".join(f"WHEN '{a}' THEN '{m[0]}'" for a, m in ALERT_MESSAGES.items())} END AS subject,
+  CASE alert_name {" ".join(f"WHEN '{a}' THEN '{m[1]}'" for a, m in ALERT_MESSAGES.items())} END AS body,
+  check_time AS fired_at
+FROM fired WHERE check_time <= TIMESTAMP '2026-06-30 12:00:00'
+"""

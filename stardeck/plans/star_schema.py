@@ -254,6 +254,21 @@ def _landing_day() -> F.Column:
     return F.try_to_date(F.regexp_extract("file_path", r"/([0-9]{8})/", 1), "yyyyMMdd")
 
 
+def last_merged(staged: DataFrame, spec: StarTable) -> DataFrame:
+    """The staged row that last merged into each id's target row, with its first and last night."""
+    cols = [c for c in spec.staging_columns if c != spec.natural_id]
+    per_id = staged.where(F.col(spec.natural_id).isNotNull()).groupBy(spec.natural_id).agg(
+        F.min("night").alias("first_night"),
+        F.max(F.struct("night", *cols)).alias("__last"),
+    )
+    return per_id.select(
+        spec.natural_id,
+        "first_night",
+        F.col("__last.night").alias("last_night"),
+        *[F.col(f"__last.{c}").alias(c) for c in cols],
+    )
+
+
 def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """The star schema after loading each night's landed files and merging them.
 
@@ -280,28 +295,15 @@ def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     staged = run_concurrently({spec.name: (lambda spec=spec: stage(spec)) for spec in tickets.STAR_TABLES})
 
-    def latest(spec: StarTable) -> DataFrame:
-        cols = [c for c in spec.staging_columns if c != spec.natural_id]
-        per_id = staged[spec.name].where(F.col(spec.natural_id).isNotNull()).groupBy(spec.natural_id).agg(
-            F.min("night").alias("first_night"),
-            F.max(F.struct("night", *cols)).alias("__last"),
-        )
-        return per_id.select(
-            spec.natural_id,
-            "first_night",
-            F.col("__last.night").alias("last_night"),
-            *[F.col(f"__last.{c}").alias(c) for c in cols],
-        )
-
     first_night = {
-        spec.staging: latest(spec).select(
+        spec.staging: last_merged(staged[spec.name], spec).select(
             F.col(spec.natural_id).alias("__pid"), F.col("first_night").alias("__parent_night")
         )
         for spec in tickets.STAR_TABLES
     }
 
     def build(spec: StarTable) -> DataFrame:
-        rows = latest(spec)
+        rows = last_merged(staged[spec.name], spec)
         for lk in spec.lookups:
             parent = first_night[lk.parent].withColumnsRenamed(
                 {"__pid": f"__{lk.key}_pid", "__parent_night": f"__{lk.key}_night"}
@@ -353,3 +355,69 @@ def nightly_star_refresh(spark: SparkSession, root: str) -> DataFrame:
         )
         report = row if report is None else report.unionByName(row)
     return report
+
+
+def repair_keys(
+    fact: DataFrame, spec: StarTable, merged: DataFrame, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """``fact`` with its NULL lookup keys filled where the parent row exists by now.
+
+    ``merged`` holds, per natural id, the staged row that last merged into the
+    fact. Only fact rows with a NULL key take part in the lookups; keys already
+    set stay as they are.
+    """
+    unresolved = F.lit(False)
+    for key in spec.lookup_keys:
+        unresolved = unresolved | F.col(key).isNull()
+    ids = merged.select(F.col(spec.natural_id).alias("__id"), *[F.col(lk.fk).alias(f"__{lk.key}") for lk in spec.lookups])
+    rows = fact.where(unresolved).join(ids, F.col(spec.natural_id) == F.col("__id"), "left")
+    for lk in spec.lookups:
+        parent = parents[lk.parent].select(F.col("id").alias("__parent"), F.col("key").alias("__found"))
+        # Only ids still to be looked up, so that rows with a key do not meet in the join.
+        rows = rows.withColumn("__wanted", F.when(F.col(lk.key).isNull(), F.col(f"__{lk.key}")))
+        rows = (
+            salted_join(rows, parent, "__wanted", "__parent", "left")
+            .withColumn(lk.key, F.coalesce(lk.key, "__found"))
+            .drop("__wanted", "__parent", "__found")
+        )
+    return fact.where(~unresolved).unionByName(rows.select(*fact.columns))
+
+
+def null_keys(fact: DataFrame, spec: StarTable, name: str) -> DataFrame:
+    """``(key_column, fact_rows, <name>)``: rows of the fact whose lookup key is NULL."""
+    counts = fact.agg(
+        F.count(F.lit(1)).alias("fact_rows"), *[F.count_if(F.col(k).isNull()).alias(k) for k in spec.lookup_keys]
+    )
+    return counts.unpivot("fact_rows", list(spec.lookup_keys), "key_column", name)
+
+
+def fact_key_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Fill fact keys that nightly merges left NULL as the parent came on a later night.
+
+    The repaired facts are written beside the targets of the last night. Per fact
+    and lookup key the report tells how many keys were missing, filled and left.
+    """
+    lines = ticket_lines(spark, root)
+    folder = run_dir(spark, "key-repair")
+    star = refresh_star_nightly(lines, folder)
+    parents = {spec.staging: parent_keys_from_target(spec, star[spec.name]) for spec in tickets.STAR_TABLES}
+
+    def repair(spec: StarTable) -> DataFrame:
+        merged = last_merged(spark.read.parquet(f"{folder}/staging/{spec.staging}"), spec)
+        return save(repair_keys(star[spec.name], spec, merged, parents), f"{folder}/repaired/{spec.name}")
+
+    repaired = run_concurrently({spec.name: (lambda spec=spec: repair(spec)) for spec in tickets.FACTS})
+    report = None
+    for spec in tickets.FACTS:
+        before = null_keys(star[spec.name], spec, "null_before")
+        after = null_keys(repaired[spec.name], spec, "null_after").drop("fact_rows")
+        rows = before.join(after, "key_column").select(
+            F.lit(spec.name).alias("fact_table"),
+            "key_column",
+            "fact_rows",
+            "null_before",
+            (F.col("null_before") - F.col("null_after")).alias("filled"),
+            "null_after",
+        )
+        report = rows if report is None else report.unionByName(rows)
+    return report

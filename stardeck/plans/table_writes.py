@@ -7,23 +7,35 @@ files it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardeck.operators import cdc, tracking
 from stardeck.operators.sequence import assign_ids
 from stardeck.operators.tables import delete_where, update_where
-from stardeck.session import prepare, read_table, run_dir, save
+from stardeck.plans import tickets
+from stardeck.plans.loading import ticket_lines
+from stardeck.session import prepare, read_table, run_concurrently, run_dir, save
+from stardeck.sources import landed
 
 SEQUENCE_START_AFTER = 1000
 CHEAP_PRICE = 1
 
 
+def lower_case_state() -> Column:
+    """Whether ``state`` is a two-letter code with a lower-case letter."""
+    return F.col("state").rlike(r"^[A-Za-z]{2}\z") & F.col("state").rlike("[a-z]")
+
+
+def cheap_sale() -> Column:
+    """Whether a sale was paid under one unit (NULL without a price)."""
+    return F.col("pricepaid") < CHEAP_PRICE
+
+
 def update_state_codes(spark: SparkSession, root: str) -> DataFrame:
     """Upper-case two-letter state codes written with lower-case letters."""
     users = read_table(prepare(spark), root, "users_stg")
-    state = F.col("state")
-    fixable = state.rlike(r"^[A-Za-z]{2}\z") & state.rlike("[a-z]")
-    corrected = update_where(users, fixable, {"state": F.upper(state)}, flag="changed")
+    corrected = update_where(users, lower_case_state(), {"state": F.upper("state")}, flag="changed")
     table = save(corrected, run_dir(spark, "users-state-fixed"))
     return table.select("userid", "state", "changed")
 
@@ -31,7 +43,42 @@ def update_state_codes(spark: SparkSession, root: str) -> DataFrame:
 def delete_cheap_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales without those paid under one unit; NULL prices stay."""
     sales = read_table(prepare(spark), root, "sales_stg")
-    return save(delete_where(sales, F.col("pricepaid") < CHEAP_PRICE), run_dir(spark, "sales-pruned"))
+    return save(delete_where(sales, cheap_sale()), run_dir(spark, "sales-pruned"))
+
+
+def staging_pending_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed files to staging, correct states, delete cheap sales, and count what is pending.
+
+    Each staging table is tracked from its present rows on. The landed rows are
+    appended to the stored table, and the update and the delete treat them too.
+    The net change rows of each table are written, and counting only reads them.
+    """
+    lines = ticket_lines(spark, root)
+    folder = run_dir(spark, "tracked")
+    later = {
+        tickets.USERS.table: lambda t: tracking.update_tracked(t, lower_case_state(), {"state": F.upper("state")}),
+        tickets.SALES.table: lambda t: tracking.delete_tracked(t, cheap_sale()),
+    }
+
+    def follow(ds: landed.LandedDataset) -> DataFrame:
+        stored = save(tracking.track(read_table(spark, root, ds.table)), f"{folder}/{ds.table}")
+        loaded = landed.load(lines, ds).loaded.select(*ds.columns)
+        tracking.appended(stored, loaded).write.mode("append").parquet(f"{folder}/{ds.table}")
+        table = spark.read.schema(stored.schema).parquet(f"{folder}/{ds.table}")
+        return save(tracking.changes(later.get(ds.table, lambda t: t)(table)), f"{folder}/changes/{ds.table}")
+
+    changes = run_concurrently({ds.table: (lambda ds=ds: follow(ds)) for ds in tickets.DATASETS})
+    counts = None
+    for table, rows in changes.items():
+        action, is_update = F.col("action"), F.col("is_update")
+        row = rows.agg(
+            F.count_if((action == cdc.INSERT) & ~is_update).alias("inserts"),
+            F.count_if((action == cdc.DELETE) & ~is_update).alias("deletes"),
+            F.count_if((action == cdc.INSERT) & is_update).alias("updates"),
+            F.count(F.lit(1)).alias("total"),
+        ).select(F.lit(table).alias("table_name"), "*")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
 
 
 def sequence_ids(spark: SparkSession, root: str) -> DataFrame:
