@@ -143,11 +143,7 @@ def message_columns(alert: str) -> list[Column]:
 
 def notification(condition: DataFrame, alert: str, fired_at: dt.datetime) -> DataFrame:
     """One outbox row when ``condition`` has a row, none otherwise."""
-    return (
-        condition.agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 0)
-        .select(*message_columns(alert), _instant(fired_at).alias("fired_at"))
-    )
+    return condition.select(*message_columns(alert), _instant(fired_at).alias("fired_at")).limit(1)
 
 
 def alert_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
