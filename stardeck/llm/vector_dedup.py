@@ -8,10 +8,13 @@ compared, and each pair is verified by its cosine in double precision.
 The splits are learned from a bounded sample; all rows are sent through them.
 Every row carries the leaves it is in, which lets the first leaf that two rows
 share count their link: nothing has to be deduplicated, and no pair is written.
-A tight bunch of vectors, which no split can take apart without losing links, is
-found in the sample. Its members are so close to its centre that all of them
-link with each other, and are counted instead of compared; so they go to one
-side of a split only.
+
+Splits would cut many links where vectors lie dense, so dense regions are found
+in the sample and kept out of the trees. A region's members are compared with
+every vector that can link with one of them, which the angle to its centre
+tells. In a tight region all members link with each other, and are counted
+instead of compared. Large leaves and regions are compared in parts, each pair
+of parts in a task of its own.
 """
 
 from __future__ import annotations
@@ -38,8 +41,9 @@ TREES = 8
 # a share of the distance between vectors that just link.
 SPILL = 0.04
 
-# Rows that a leaf compares at a time.
+# Rows that are compared at a time, and rows of a leaf or region in one part.
 BLOCK = 2048
+PART_ROWS = 16_384
 
 
 @dataclass
@@ -54,10 +58,10 @@ class Tree:
     below: list[list[int]] = field(default_factory=list)
     leaves: int = 0
 
-    def grow(self, sample: np.ndarray, spill: np.ndarray, least: int, rng: np.random.Generator) -> int:
+    def grow(self, sample: np.ndarray, spill: float, least: int, rng: np.random.Generator) -> int:
         """Split the sample until ``least`` rows remain; returns the node's number.
 
-        ``spill`` is how far each row may be from a split to go both ways.
+        ``spill`` is how far a row may be from a split to go both ways.
         """
         if len(sample) < 2 * least:
             self.leaves += 1
@@ -74,10 +78,10 @@ class Tree:
         self.directions.append(direction)
         self.cuts.append(cut)
         self.below.append([0, 0])
-        self.below[node] = [self.grow(sample[side], spill[side], least, rng) for side in (left, right)]
+        self.below[node] = [self.grow(sample[side], spill, least, rng) for side in (left, right)]
         return node
 
-    def leaves_of(self, rows: np.ndarray, spill: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_of(self, rows: np.ndarray, spill: float) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and leaf numbers of all places of ``rows``."""
         found, waiting = [], [(0 if self.below else -1, np.arange(len(rows)))]
         while waiting:
@@ -86,8 +90,7 @@ class Tree:
                 found.append((members, np.full(len(members), -1 - node)))
                 continue
             along = rows[members] @ self.directions[node]
-            reach = spill[members]
-            for side, chosen in enumerate((along <= self.cuts[node] + reach, along > self.cuts[node] - reach)):
+            for side, chosen in enumerate((along <= self.cuts[node] + spill, along > self.cuts[node] - spill)):
                 if chosen.any():
                     waiting.append((self.below[node][side], members[chosen]))
         return tuple(map(np.concatenate, zip(*found)))
@@ -95,17 +98,45 @@ class Tree:
 
 @dataclass
 class Forest:
+    """Trees, and dense regions around ``centres``, of which the first ``tight`` are tight.
+
+    A region takes rows from cosine ``inside`` to its centre, and no row below
+    cosine ``reach`` links with one of them. Cells are the leaves of all trees,
+    then the regions.
+    """
+
     trees: list[Tree]
-    centres: np.ndarray
     spill: float
-    near: float
+    centres: np.ndarray
+    tight: int
+    inside: np.ndarray
+    reach: np.ndarray
+
+    @property
+    def leaves(self) -> int:
+        return sum(tree.leaves for tree in self.trees)
 
-    def bunch_of(self, rows: np.ndarray) -> np.ndarray:
-        """Number of the bunch each row belongs to, or -1."""
-        if not len(self.centres) or not len(rows):
-            return np.full(len(rows), -1)
-        cosine = rows @ self.centres.T
-        return np.where(cosine.max(axis=1) >= self.near, cosine.argmax(axis=1), -1)
+    def cells_of(self, rows: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
+        """Each row's region or -1, and its cells; -1 - c stands for a visit to region cell c.
+
+        Of two regions, the members of the later one visit the earlier one.
+        """
+        region, cells = np.full(len(rows), -1), [[] for _ in rows]
+        if len(self.centres) and len(rows):
+            cosine = rows @ self.centres.T
+            own = np.where(cosine >= self.inside, cosine, -2.0)
+            region = np.where(own.max(axis=1) > -2.0, own.argmax(axis=1), -1)
+            earlier = np.arange(len(self.centres)) < np.where(region < 0, len(self.centres), region)[:, None]
+            for row, visited in np.argwhere((cosine >= self.reach) & earlier).tolist():
+                cells[row].append(-1 - self.leaves - visited)
+            for row in np.flatnonzero(region >= 0).tolist():
+                cells[row].append(self.leaves + int(region[row]))
+        free, base = np.flatnonzero(region < 0), 0
+        for tree in self.trees if len(free) else ():
+            for row, leaf in zip(*(x.tolist() for x in tree.leaves_of(rows[free], self.spill))):
+                cells[free[row]].append(base + leaf)
+            base += tree.leaves
+        return region, cells
 
 
 def unit(vectors: list) -> tuple[np.ndarray, np.ndarray]:
@@ -124,84 +155,135 @@ def unit(vectors: list) -> tuple[np.ndarray, np.ndarray]:
     return whole / np.where(length > 0, length, 1.0)[:, None], length > 0
 
 
-def bunches(sample: np.ndarray, near: float, least: int) -> np.ndarray:
-    """Centres with at least ``least`` rows of the sample within cosine ``near``, the largest first."""
-    centres, left = [], sample
-    counts = np.concatenate([(sample[i : i + BLOCK] @ sample.T >= near).sum(axis=1) for i in range(0, len(sample), BLOCK)] or [[]])
-    left = sample[counts >= least]
-    while len(left) >= least:
-        sizes = np.concatenate([(left[i : i + BLOCK] @ left.T >= near).sum(axis=1) for i in range(0, len(left), BLOCK)])
-        if sizes.max() < least:
+def dense_regions(sample: np.ndarray, around: float, inside: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres with at least ``least`` rows of the sample within cosine ``inside``, and the rows of no region.
+
+    A centre is the mean of the rows within cosine ``around`` of one of them;
+    rows with the most such neighbours come first.
+    """
+    sizes = np.concatenate([(sample[i : i + BLOCK] @ sample.T >= around).sum(axis=1) for i in range(0, len(sample), BLOCK)] or [[]])
+    centres, free = [], np.ones(len(sample), dtype=bool)
+    for row in np.argsort(-sizes, kind="stable"):
+        if sizes[row] < least:
             break
-        member = left @ left[sizes.argmax()] >= near
-        centre = left[member].mean(axis=0)
-        centres.append(centre / np.linalg.norm(centre))
-        left = left[~member]
-    return np.array(centres).reshape(len(centres), sample.shape[1])
+        if not free[row]:
+            continue
+        centre = sample[free & (sample @ sample[row] >= around)].mean(axis=0)
+        centre /= np.linalg.norm(centre)
+        member = free & (sample @ centre >= inside)
+        if member.sum() >= least:
+            centres.append(centre)
+            free &= ~member
+    return np.array(centres).reshape(len(centres), sample.shape[1]), sample[free]
 
 
 def fit_forest(sample: np.ndarray, rows: int, similarity: float, seed: int = 7) -> Forest:
-    """Trees and bunches for a table of ``rows`` vectors like the sample."""
+    """Trees and dense regions for a table of ``rows`` vectors like the sample."""
     rng = np.random.default_rng(seed)
-    spill = SPILL * math.sqrt(2 - 2 * similarity)
     least = max(LEAST_SAMPLE, round(LEAF_ROWS * len(sample) / max(rows, 1) / 2))
     # Two vectors within half the linking angle of a centre link with each other.
-    near = math.cos(math.acos(similarity) / 2) + 1e-9
-    forest = Forest([Tree() for _ in range(TREES)], bunches(sample, near, max(LEAST_SAMPLE, least // 4)), spill, near)
-    reach = np.where(forest.bunch_of(sample) < 0, spill, 0.0)
+    angle = math.acos(similarity)
+    near = math.cos(angle / 2) + 1e-9
+    tight, free = dense_regions(sample, near, near, max(LEAST_SAMPLE, least // 4))
+    # What a tree would have to split again and again.
+    loose, free = dense_regions(free, math.cos(1.5 * angle), similarity, 2 * least)
+    radius = np.repeat([angle / 2, angle], [len(tight), len(loose)])
+    inside = np.repeat([near, similarity], [len(tight), len(loose)])
+    reach = np.cos(np.minimum(radius + angle, math.pi)) - 1e-9
+    forest = Forest([Tree() for _ in range(TREES)], SPILL * math.sqrt(2 - 2 * similarity), np.concatenate([tight, loose]), len(tight), inside, reach)
     for tree in forest.trees:
-        tree.grow(sample, reach, least, rng)
+        tree.grow(free, forest.spill, least, rng)
     return forest
 
 
-def leaf_links(ids: np.ndarray, rows: np.ndarray, bunch: np.ndarray, places: list, leaf: int, similarity: float) -> pa.RecordBatch:
-    """Links counted in one leaf per row, and the smallest row each is connected to."""
-    order = np.argsort(ids, kind="stable")
-    ids, rows, bunch = ids[order], rows[order], bunch[order]
-    width = max(len(p) for p in places)
-    member = np.array([[*places[i], *[-1 - i] * (width - len(places[i]))] for i in order])
+def joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """``labels`` after joining rows ``a[i]`` and ``b[j]`` wherever ``close[i, j]``."""
+    while True:
+        apart = close & (labels[a][:, None] != labels[b])
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        if not rows.any():
+            return labels
+        left = np.concatenate([a[rows], a[apart.argmax(axis=0)[columns]]])
+        right = np.concatenate([b[apart.argmax(axis=1)[rows]], b[columns]])
+        labels = lowest_labels(labels, left, right)
+
+
+def counted_in(leaf: int, member: np.ndarray, a: np.ndarray, b: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """The links of ``close`` whose rows share no smaller leaf than this one."""
+    found = np.zeros_like(close)
+    i, j = np.nonzero(close)
+    for part in range(0, len(i), BLOCK * 16):
+        x, y = i[part : part + BLOCK * 16], j[part : part + BLOCK * 16]
+        first = np.ones(len(x), dtype=bool)
+        for mine in member[a[x]].T:
+            first &= (mine < 0) | (mine >= leaf) | (member[b[y]] != mine[:, None]).all(axis=1)
+        found[x, y] = first
+    return found
+
+
+def part_links(ids: np.ndarray, rows: np.ndarray, sides: list[np.ndarray], similarity: float, leaf: int = -1, cells: list | None = None) -> pa.RecordBatch:
+    """Links between two sides per row, and the smallest row each is connected to.
+
+    ``ids`` ascend. ``sides`` are row numbers; one side alone is compared with
+    itself. Rows of a leaf come with all their ``cells``.
+    """
     count, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-    for start in range(0, len(ids), BLOCK):
-        for other in range(start, len(ids), BLOCK):
-            close = rows[start : start + BLOCK] @ rows[other : other + BLOCK].T >= similarity
-            a, b = np.nonzero(close)
-            a, b = a + start, b + other
-            fresh = (a < b) & ((bunch[a] < 0) | (bunch[a] != bunch[b]))
-            a, b = a[fresh], b[fresh]
-            labels = lowest_labels(labels, a, b)
-            # The smallest leaf that both rows are in counts the link.
-            for part in range(0, len(a), BLOCK * 16):
-                x, y = a[part : part + BLOCK * 16], b[part : part + BLOCK * 16]
-                shared = np.full(len(x), leaf)
-                for column in range(width):
-                    mine = member[x, column]
-                    both = (mine >= 0) & (member[y] == mine[:, None]).any(axis=1)
-                    shared = np.where(both, np.minimum(shared, mine), shared)
-                counted = shared == leaf
-                count += np.bincount(x[counted], minlength=len(ids)) + np.bincount(y[counted], minlength=len(ids))
+    if cells is not None:
+        width = max(map(len, cells))
+        member = np.array([[*c, *[-1] * (width - len(c))] for c in cells])
+    left, right = sides[0], sides[-1]
+    for start in range(0, len(left), BLOCK):
+        for other in range(start if len(sides) == 1 else 0, len(right), BLOCK):
+            a, b = left[start : start + BLOCK], right[other : other + BLOCK]
+            close = rows[a] @ rows[b].T >= similarity
+            if len(sides) == 1:
+                close &= a[:, None] < b
+            if not close.any():
+                continue
+            labels = joined(labels, a, b, close)
+            if cells is not None:
+                close = counted_in(leaf, member, a, b, close)
+            count[a] += close.sum(axis=1)
+            count[b] += close.sum(axis=0)
     found = (count > 0) | (labels != np.arange(len(ids)))
     return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(count[found]), pa.array(ids[labels[found]])], ["id", "n", "low"])
 
 
 def placed(rows: DataFrame, forest: Forest) -> DataFrame:
-    """One row per vector: ``id``, ``unit`` (packed), its ``bunch`` or -1, and its ``leaves``."""
+    """One row per vector: ``id``, ``unit`` (packed), its ``region`` or -1, and its ``cells``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, BLOCK) for whole in batches for i in range(0, whole.num_rows, BLOCK)):
             vectors, sound = unit(batch["vector"].to_pylist())
             ids, vectors = batch["id"].to_numpy()[sound], vectors[sound]
-            leaves: list[list[int]] = [[] for _ in ids]
-            bunch, base = forest.bunch_of(vectors), 0
-            reach = np.where(bunch < 0, forest.spill, 0.0)
-            for tree in forest.trees:
-                for row, leaf in zip(*(x.tolist() for x in tree.leaves_of(vectors, reach))) if len(ids) else ():
-                    leaves[row].append(base + leaf)
-                base += tree.leaves
+            region, cells = forest.cells_of(vectors)
             packed = pa.array([v.tobytes() for v in vectors], pa.binary())
-            columns = [pa.array(ids), packed, pa.array(bunch, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "unit", "bunch", "leaves"])
+            columns = [pa.array(ids), packed, pa.array(region, pa.int32()), pa.array(cells, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "unit", "region", "cells"])
 
-    return rows.mapInArrow(place, "id long, unit binary, bunch int, leaves array<int>")
+    return rows.mapInArrow(place, "id long, unit binary, region int, cells array<int>")
+
+
+def in_parts(spread: DataFrame, forest: Forest) -> DataFrame:
+    """The rows of every cell once per pair of parts (``one``, ``two``) to compare, with their own ``part``.
+
+    Visitors have the parts after those of the members, and are not compared
+    with each other; nor are the members of a tight region.
+    """
+    place = F.col("place")
+    rows = spread.select("*", F.explode("cells").alias("place"))
+    rows = rows.withColumns({"cell": F.when(place < 0, -1 - place).otherwise(place), "visits": place < 0})
+    size = lambda visits: F.ceil(F.count(F.when(F.col("visits") == visits, 1)) / PART_ROWS).cast("int")
+    sizes = rows.groupBy("cell").agg(size(False).alias("members"), size(True).alias("visitors"))
+    at = lambda parts: F.pmod(F.xxhash64("id"), F.greatest(F.col(parts), F.lit(1))).cast("int")
+    tight = F.col("cell").between(forest.leaves, forest.leaves + forest.tight - 1)
+    rows = rows.join(F.broadcast(sizes), "cell").withColumns({
+        "part": F.when(F.col("visits"), F.col("members") + at("visitors")).otherwise(at("members")),
+        "from": F.when(tight & ~F.col("visits"), F.col("members")).otherwise(0),
+        "to": F.col("members") + F.when(F.col("visits"), 0).otherwise(F.col("visitors")) - 1,
+    })
+    rows = rows.where("from <= to").withColumn("other", F.explode(F.sequence("from", "to")))
+    return rows.select("cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "id", "unit", "cells")
 
 
 def similar_vectors(table: DataFrame, similarity: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -222,18 +304,22 @@ def similar_vectors(table: DataFrame, similarity: float = 0.9, key: str = "vec_i
     links = spark.createDataFrame([], "id long, n long, low long")
     if sound.any():
         forest = fit_forest(sample[sound], total, similarity)
-        spread = save(placed(keyed, forest), run_dir(spark, "leaves"))
+        spread = save(placed(keyed, forest), run_dir(spark, "cells"))
+        leaves = forest.leaves
 
         def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+            cell, one, two = (k.as_py() for k in key)
+            group = group.sort_by("id")
             vectors = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(group.num_rows, -1)
-            columns = group["id"].to_numpy(), vectors, group["bunch"].to_numpy(), group["leaves"].to_pylist()
-            return pa.Table.from_batches([leaf_links(*columns, key[0].as_py(), similarity)])
-
-        in_leaf = spread.select(F.explode("leaves").alias("leaf"), "*")
-        links = in_leaf.groupBy("leaf").applyInArrow(compare, "id long, n long, low long")
-        bunch = spread.where("bunch >= 0").groupBy("bunch").agg(F.count("*").alias("size"), F.min("id").alias("low"))
-        bunched = spread.join(bunch, "bunch").select("id", (F.col("size") - 1).alias("n"), "low")
-        links = save(links.union(bunched), run_dir(spark, "links"))
+            sides = [np.flatnonzero(group["part"].to_numpy() == part) for part in sorted({one, two})]
+            cells = group["cells"].to_pylist() if cell < leaves else None
+            return pa.Table.from_batches([part_links(group["id"].to_numpy(), vectors, sides, similarity, cell, cells)])
+
+        links = in_parts(spread, forest).groupBy("cell", "one", "two").applyInArrow(compare, "id long, n long, low long")
+        tight = spread.where(F.col("region").between(0, forest.tight - 1))
+        sizes = tight.groupBy("region").agg(F.count("*").alias("size"), F.min("id").alias("low"))
+        counted = tight.join(F.broadcast(sizes), "region").select("id", (F.col("size") - 1).alias("n"), "low")
+        links = save(links.union(counted), run_dir(spark, "links"))
     components = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b")))
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     found = rows.select("id").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")

@@ -79,3 +79,19 @@ def test_vectors_link_by_cosine(spark):
     assert (counts <= close.sum(axis=1)).all() and counts.sum() >= 0.99 * close.sum()
     assert np.mean([got[i].component for i in range(len(unit))] == brute_components(close)) > 0.99
     assert vector_dedup.similar_vectors(rows.where(F.col("vec_id") < 0)).count() == 0
+
+
+def test_dense_vectors_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PART_ROWS", 700, raising=False)
+    rng = np.random.default_rng(8)
+    around = lambda n, degrees: np.tan(np.radians(degrees)) * vector_dedup.unit(list(rng.normal(size=(n, 64))))[0]
+    centre = vector_dedup.unit([rng.normal(size=64)])[0]
+    # Most pairs of the wide group just link; the narrow one lies inside it.
+    vectors = np.concatenate([centre + around(2500, 17), centre + around(300, 8), rng.normal(size=(1200, 64))])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {row.vec_id: row for row in vector_dedup.similar_vectors(rows).collect()}
+    unit, _ = vector_dedup.unit(list(vectors))
+    close = unit @ unit.T >= 0.9
+    np.fill_diagonal(close, False)
+    assert [got[i].n_links for i in range(len(unit))] == close.sum(axis=1).tolist()
+    assert [got[i].component for i in range(len(unit))] == brute_components(close).tolist()
