@@ -14,7 +14,8 @@ in the sample and kept out of the trees. A region's members are compared with
 every vector that can link with one of them, which the angle to its centre
 tells. In a tight region all members link with each other, and are counted
 instead of compared. Large leaves and regions are compared in parts, each pair
-of parts in a task of its own.
+of parts in a task of its own. Equal vectors are one row with a count
+throughout.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.llm.components import connected_components, lowest_labels
+from stardeck.operators.skew import salted_join
 from stardeck.session import prepare, read_table, run_dir, save
 
 # Vectors that the splits are learned from. A leaf holds about LEAF_ROWS rows as
@@ -221,10 +223,11 @@ def counted_in(leaf: int, member: np.ndarray, a: np.ndarray, b: np.ndarray, clos
     return found
 
 
-def part_links(ids: np.ndarray, rows: np.ndarray, sides: list[np.ndarray], similarity: float, leaf: int = -1, cells: list | None = None) -> pa.RecordBatch:
+def part_links(ids: np.ndarray, copies: np.ndarray, rows: np.ndarray, sides: list[np.ndarray], similarity: float, leaf: int = -1, cells: list | None = None) -> pa.RecordBatch:
     """Links between two sides per row, and the smallest row each is connected to.
 
-    ``ids`` ascend. ``sides`` are row numbers; one side alone is compared with
+    ``ids`` ascend, and a link with a row counts as often as the row has
+    ``copies``. ``sides`` are row numbers; one side alone is compared with
     itself. Rows of a leaf come with all their ``cells``.
     """
     count, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
@@ -243,14 +246,14 @@ def part_links(ids: np.ndarray, rows: np.ndarray, sides: list[np.ndarray], simil
             labels = joined(labels, a, b, close)
             if cells is not None:
                 close = counted_in(leaf, member, a, b, close)
-            count[a] += close.sum(axis=1)
-            count[b] += close.sum(axis=0)
+            count[a] += close @ copies[b]
+            count[b] += copies[a] @ close
     found = (count > 0) | (labels != np.arange(len(ids)))
     return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(count[found]), pa.array(ids[labels[found]])], ["id", "n", "low"])
 
 
 def placed(rows: DataFrame, forest: Forest) -> DataFrame:
-    """One row per vector: ``id``, ``unit`` (packed), its ``region`` or -1, and its ``cells``."""
+    """One row per vector: ``id``, ``copies``, ``unit`` (packed), its ``region`` or -1, and its ``cells``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(i, BLOCK) for whole in batches for i in range(0, whole.num_rows, BLOCK)):
@@ -258,10 +261,10 @@ def placed(rows: DataFrame, forest: Forest) -> DataFrame:
             ids, vectors = batch["id"].to_numpy()[sound], vectors[sound]
             region, cells = forest.cells_of(vectors)
             packed = pa.array([v.tobytes() for v in vectors], pa.binary())
-            columns = [pa.array(ids), packed, pa.array(region, pa.int32()), pa.array(cells, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "unit", "region", "cells"])
+            columns = [pa.array(ids), batch["copies"].filter(pa.array(sound)), packed, pa.array(region, pa.int32()), pa.array(cells, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "unit", "region", "cells"])
 
-    return rows.mapInArrow(place, "id long, unit binary, region int, cells array<int>")
+    return rows.mapInArrow(place, "id long, copies long, unit binary, region int, cells array<int>")
 
 
 def in_parts(spread: DataFrame, forest: Forest) -> DataFrame:
@@ -283,7 +286,7 @@ def in_parts(spread: DataFrame, forest: Forest) -> DataFrame:
         "to": F.col("members") + F.when(F.col("visits"), 0).otherwise(F.col("visitors")) - 1,
     })
     rows = rows.where("from <= to").withColumn("other", F.explode(F.sequence("from", "to")))
-    return rows.select("cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "id", "unit", "cells")
+    return rows.select("cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "id", "copies", "unit", "cells")
 
 
 def similar_vectors(table: DataFrame, similarity: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -297,14 +300,14 @@ def similar_vectors(table: DataFrame, similarity: float = 0.9, key: str = "vec_i
     """
     spark = table.sparkSession
     rows = table.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    keyed = rows.where("id is not null")
-    total = keyed.count()
-    chosen = keyed.where("vector is not null").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector")
+    different = rows.where("id is not null and vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    different = save(different, run_dir(spark, "vectors"))
+    chosen = different.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector")
     sample, sound = unit([row["vector"] for row in chosen.collect()])
     links = spark.createDataFrame([], "id long, n long, low long")
     if sound.any():
-        forest = fit_forest(sample[sound], total, similarity)
-        spread = save(placed(keyed, forest), run_dir(spark, "cells"))
+        forest = fit_forest(sample[sound], different.count(), similarity)
+        spread = save(placed(different, forest), run_dir(spark, "cells"))
         leaves = forest.leaves
 
         def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
@@ -313,17 +316,28 @@ def similar_vectors(table: DataFrame, similarity: float = 0.9, key: str = "vec_i
             vectors = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(group.num_rows, -1)
             sides = [np.flatnonzero(group["part"].to_numpy() == part) for part in sorted({one, two})]
             cells = group["cells"].to_pylist() if cell < leaves else None
-            return pa.Table.from_batches([part_links(group["id"].to_numpy(), vectors, sides, similarity, cell, cells)])
+            return pa.Table.from_batches([part_links(group["id"].to_numpy(), group["copies"].to_numpy(), vectors, sides, similarity, cell, cells)])
 
         links = in_parts(spread, forest).groupBy("cell", "one", "two").applyInArrow(compare, "id long, n long, low long")
         tight = spread.where(F.col("region").between(0, forest.tight - 1))
-        sizes = tight.groupBy("region").agg(F.count("*").alias("size"), F.min("id").alias("low"))
-        counted = tight.join(F.broadcast(sizes), "region").select("id", (F.col("size") - 1).alias("n"), "low")
-        links = save(links.union(counted), run_dir(spark, "links"))
+        sizes = tight.groupBy("region").agg(F.sum("copies").alias("size"), F.min("id").alias("low"))
+        counted = tight.join(F.broadcast(sizes), "region").select("id", (F.col("size") - F.col("copies")).alias("n"), "low")
+        copied = spread.select("id", (F.col("copies") - 1).alias("n"), F.col("id").alias("low"))
+        links = save(links.union(counted).union(copied), run_dir(spark, "links"))
     components = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b")))
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
-    found = rows.select("id").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
-    return found.select(F.col("id").alias(key), F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    found = counts.join(components.withColumnRenamed("node", "id"), "id", "left")
+    found = save(found.select("id", "n", F.coalesce("component", "id").alias("component")), run_dir(spark, "found"))
+    # Rows with an equal vector take over what was found for the first of them.
+    shared = different.where("copies > 1").join(found, "id").select(F.col("vector").alias("same"), F.struct("n", "component").alias("shared"))
+    every = salted_join(rows, shared, "vector", "same", "left").select("id", "shared")
+    every = every.join(found, "id", "left")
+    linked = F.col("id").isNotNull()
+    return every.select(
+        F.col("id").alias(key),
+        F.when(linked, F.coalesce("shared.n", "n", F.lit(0))).otherwise(0).alias("n_links"),
+        F.when(linked, F.coalesce("shared.component", "component", "id")).alias("component"),
+    )
 
 
 def vector_components(spark: SparkSession, root: str) -> DataFrame:

@@ -95,3 +95,18 @@ def test_dense_vectors_keep_all_links(spark, monkeypatch):
     np.fill_diagonal(close, False)
     assert [got[i].n_links for i in range(len(unit))] == close.sum(axis=1).tolist()
     assert [got[i].component for i in range(len(unit))] == brute_components(close).tolist()
+
+
+def test_very_many_copies_of_a_vector(spark):
+    rng = np.random.default_rng(9)
+    different = rng.normal(size=(300, 24))
+    different[1] = different[0] + 0.01
+    rows = spark.createDataFrame(list(enumerate(different.tolist())), "vec_id long, embedding array<double>")
+    copies = spark.range(1000, 201_000).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, different[0].tolist())).alias("embedding"))
+    zeros = spark.range(300, 310).select(F.col("id").alias("vec_id"), F.array_repeat(F.lit(0.0), 24).alias("embedding"))
+    keyless = copies.limit(3).withColumn("vec_id", F.lit(None).cast("long"))
+    found = vector_dedup.similar_vectors(rows.union(copies).union(zeros).union(keyless))
+    got = {tuple(row)[:2]: row["count"] for row in found.where("vec_id < 2 or vec_id >= 1000").groupBy("component", "n_links").count().collect()}
+    assert got == {(0, 200_001): 200_002}
+    rest = found.where("vec_id between 2 and 999 or vec_id is null").collect()
+    assert len(rest) == 311 and all(row.n_links == 0 and row.component == row.vec_id for row in rest)
