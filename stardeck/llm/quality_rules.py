@@ -32,14 +32,19 @@ REPEATED_PERCENT = 50
 FEATURES = {
     "log2(word_chars / n_words)": 0.12,
     "log2(1 + 10 * n_symbols / n_words)": 0.25,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_dup_lines / n_lines)": 0.145,
+    "sqrt(n_repeat_words / n_words)": 0.145,
 }
+# Least correlation of features: a repeated line repeats its words as well, which
+# is one irregularity and not two.
+TOGETHER = {(2, 3): 0.5}
 
 KEPT_SHARE = 0.75
 STEPS = 3
-# Squared distance from which a text is an outlier, when the median is 1.
-CUTOFF = 45.0
+# Squared distances of normal rows follow a chi-square distribution with a degree
+# of freedom per feature. Its median, and the distance that one in 10,000 exceeds:
+MEDIAN = 3.357
+CUTOFF = 23.51
 
 
 def repeated_words(words: Column) -> Column:
@@ -118,13 +123,15 @@ def squared_distance(size: int) -> Column:
     return sum(terms[1:], terms[0])
 
 
-def robust_distances(rows: DataFrame, groups: list[str], floors: list[float]) -> DataFrame:
-    """``rows`` with ``distance``: squared, and scaled so that its group's median is 1.
+def robust_distances(rows: DataFrame, groups: list[str], floors: list[float], together: dict[tuple[int, int], float]) -> DataFrame:
+    """``rows`` with ``distance``: squared, and scaled so that its group's median is ``MEDIAN`` at most.
 
     ``rows`` has features x0, x1, ... and group columns without NULLs. ``floors``
-    are the least standard deviations. A group of one row has distance 0.
+    are the least standard deviations, and ``together`` the correlations that go
+    with them. A group of one row has distance 0.
     """
     size = len(floors)
+    least = lambda i, j: floors[i] * floors[j] * (1.0 if i == j else together.get((i, j), 0.0))
     cells = [(i, j) for i in range(size) for j in range(i, size)]
     centres = [f"m{i}" for i in range(size)]
     medians = rows.groupBy(*groups).agg(*(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)))
@@ -134,7 +141,7 @@ def robust_distances(rows: DataFrame, groups: list[str], floors: list[float]) ->
     model = spread.select(
         *groups,
         *centres,
-        *((F.pow(1.4826 * F.col(f"d{i}"), 2) + floors[i] ** 2 if i == j else F.lit(0.0)).alias(_cell(i, j)) for i, j in cells),
+        *((F.pow(1.4826 * F.col(f"d{i}"), 2) + least(i, j) if i == j else F.lit(least(i, j))).alias(_cell(i, j)) for i, j in cells),
     )
     for _ in range(STEPS):
         model = save(inverted(model, [*groups, *centres], size), run_dir(rows.sparkSession, "scatter"))
@@ -143,12 +150,12 @@ def robust_distances(rows: DataFrame, groups: list[str], floors: list[float]) ->
         kept = near.join(limit, groups).where("distance <= limit").groupBy(*groups)
         model = kept.agg(
             *(F.avg(f"x{i}").alias(f"m{i}") for i in range(size)),
-            *((F.covar_pop(f"x{i}", f"x{j}") + (floors[i] ** 2 if i == j else 0.0)).alias(_cell(i, j)) for i, j in cells),
+            *((F.covar_pop(f"x{i}", f"x{j}") + least(i, j)).alias(_cell(i, j)) for i, j in cells),
         )
     model = save(inverted(model, [*groups, *centres], size), run_dir(rows.sparkSession, "scatter"))
     found = rows.join(model, groups).withColumn("distance", squared_distance(size))
     middle = found.groupBy(*groups).agg(F.percentile_approx("distance", 0.5).alias("middle"))
-    scaled = F.col("distance") / F.greatest("middle", F.lit(1.0))
+    scaled = F.col("distance") * MEDIAN / F.greatest("middle", F.lit(MEDIAN))
     return found.join(middle, groups).select(*rows.columns, scaled.alias("distance"))
 
 
@@ -168,7 +175,7 @@ def judge(
     counts = save(counts.withColumn("base_failed", failed), run_dir(docs.sparkSession, "text-counts"))
     passed = counts.where("not base_failed")
     rows = passed.select("*", *(F.expr(feature).alias(f"x{i}") for i, feature in enumerate(FEATURES)))
-    judged = robust_distances(rows, ["lang", "source"], [*FEATURES.values()])
+    judged = robust_distances(rows, ["lang", "source"], [*FEATURES.values()], TOGETHER)
     judged = judged.select(*counts.columns, "distance", (F.col("distance") <= CUTOFF).alias("kept"))
     rejected = counts.where("base_failed").select("*", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.union(rejected).withColumnRenamed("key", key)
