@@ -4,8 +4,10 @@ Three patterns find assignments, access keys and long hexadecimal strings. The
 entropy scan finds the rest: every unbroken string of key characters is read
 with a sliding window, whose character counts change by one character in and
 one out per step, and a string is reported if the entropy of any window is
-higher than text of its character class reaches. An allow-list keeps out
-strings that look random and are not secret.
+higher than text of its character class reaches. Long words reach as much as
+random letters, so strings of letters must also hold pairs that words lack.
+Placeholders are cut out of a string, and its unbroken runs are judged on their
+own too, so a key at the end of a path is found.
 
 Everything is a projection over the text column: no shuffle, no Python.
 """
@@ -34,11 +36,16 @@ WINDOW = 20
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings that match ``pattern`` are secret from ``bits`` of entropy in a window."""
+    """Strings that match ``pattern`` are secret from ``bits`` of entropy in a window.
+
+    At least the share ``unlike_words`` of their characters must start a pair of
+    ``UNLIKELY_PAIRS``.
+    """
 
     pattern: str
     alphabet: str
     bits: float
+    unlike_words: float = 0.0
 
 
 # The first class that a whole string matches decides. Bits lie between what
@@ -46,17 +53,29 @@ class CharacterClass:
 HEX_DIGITS = "0123456789abcdefABCDEF"
 KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASSES = (
+    CharacterClass(r"\A[^0-9]+\z", KEY_CHARACTERS, 3.2, 0.2),
     CharacterClass(r"\A(?:[0-9a-f]+|[0-9A-F]+)\z", HEX_DIGITS, 2.9),
+    CharacterClass(r"\A(?:[0-9a-z]+|[0-9A-Z]+)\z", KEY_CHARACTERS, 3.2, 0.2),
     CharacterClass(r"\A.+\z", KEY_CHARACTERS, 3.8),
 )
 
-# Not secret: one kind of character, words joined by signs, UUIDs, placeholders.
+# Letters that hardly ever follow a letter in words of European languages.
+RARE_AFTER = {
+    "a": "aoq", "b": "cdfgkmnpqvwxz", "c": "bdfgjmnpvwxz", "d": "bcfkpqxz", "f": "bcdghjkmnpqvwxz", "g": "bcdfjkpqvwxz",
+    "h": "bcdfghjkpqvxz", "i": "hijquwy", "j": "bcdfghjklmnpqrstvwxyz", "k": "bcdfgjkmpqvxz", "l": "hjnqrwx", "m": "cdfghjkqrvwxz",
+    "n": "bpqrwx", "o": "hjqz", "p": "bcdgjkmnqvwxz", "q": "abcdefghijklmnopqrstvwxyz", "r": "hjqwx", "s": "bdfgjrvxz",
+    "t": "bdgjknpqvx", "u": "hjoquvwxyz", "v": "bcdfghjklmnpqstuvwxz", "w": "bcdfgjkmpqtuvwxyz", "x": "bdfghjklmnqrsvwxz",
+    "y": "bfghjkquvwxyz", "z": "bcdfghjkmnpqrsvxy",
+}
+UNLIKELY_PAIRS = "(?i)" + "|".join(f"{a}(?=[{b}])" for a, b in RARE_AFTER.items()) + "|[0-9](?=[a-z])|[a-z](?=[0-9])"
+
+# Not secret: numbers and UUIDs. Placeholders are not part of a secret.
 ALLOWED = (
-    r"\A[^0-9]+\z",
     r"\A[0-9+/_=-]+\z",
     r"\A[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\z",
-    r"(?i)example|placeholder|0123456789|abcdefghij",
 )
+PLACEHOLDER = r"(?i)example|placeholder|0123456789|abcdefghij"
+RUN = r"[A-Za-z0-9]{20,}+"
 
 BLOCK = 512
 
@@ -158,14 +177,22 @@ def peak_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Column:
 
 
 def is_random(string: Column) -> Column:
-    """True if a string of key characters is too random for its class and not allowed."""
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    verdict = F.lit(False)
-    for kind in reversed(CLASSES):
-        verdict = F.when(string.rlike(kind.pattern), peak_entropy(string, kind.alphabet) >= kind.bits).otherwise(verdict)
-    return F.when(allowed, F.lit(False)).otherwise(verdict)
+    """True if a string of key characters, or a part of it, is too random for its class and not allowed."""
+
+    def judged(part: Column) -> Column:
+        verdict = F.lit(False)
+        for kind in reversed(CLASSES):
+            secret = peak_entropy(part, kind.alphabet) >= kind.bits
+            if kind.unlike_words:
+                secret = (F.regexp_count(part, F.lit(UNLIKELY_PAIRS)) >= kind.unlike_words * F.length(part)) & secret
+            verdict = F.when(part.rlike(kind.pattern), secret).otherwise(verdict)
+        for pattern in ALLOWED:
+            verdict = F.when(part.rlike(pattern), F.lit(False)).otherwise(verdict)
+        return verdict
+
+    pieces = F.filter(F.split(string, PLACEHOLDER), lambda piece: F.length(piece) >= WINDOW)
+    runs = F.flatten(F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit(RUN), F.lit(0))))
+    return F.exists(F.array_distinct(F.concat(pieces, runs)), judged)
 
 
 def secret_spans(text: Column) -> Column:
