@@ -10,6 +10,7 @@ from typing import NamedTuple
 SILENT = "script|style|title|textarea|iframe|noscript|template|svg|select"
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
+    | <svg\b[^>]*+(?<=/)>
     | <(?P<silent>{SILENT})\b[^>]*+>.*?(?:</(?P=silent)\s*+>|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:"[^"]*+"|'[^']*+'|[^'">])*+)>
     | <[!?][^>]*+>""",

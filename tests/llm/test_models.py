@@ -77,3 +77,8 @@ def test_blocks_of_broken_markup():
     blocks = page_blocks("a<br>b <i>c</i>&nbsp;d<ul><li>x<li class='k'>y</ul><!-- p --><style>p{}</style><p>1 < 2<p>z")
     assert [block.text for block in blocks] == ["a b c d", "x", "y", "1 < 2", "z"]
     assert blocks[2].path == ("ul", "li", ".k")
+
+
+def test_text_after_an_empty_svg_stays():
+    page = "<p>a<svg class='icon'/> b</p><svg><text>drawn</text></svg><article>c</article>"
+    assert [block.text for block in page_blocks(page)] == ["a b", "c"]
