@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from stardeck.llm import simhash, vector_dedup
+from stardeck.llm import exact_dedup, simhash, vector_dedup
 from stardeck.llm.components import connected_components, lowest_labels
 
 
@@ -110,3 +113,30 @@ def test_very_many_copies_of_a_vector(spark):
     assert got == {(0, 200_001): 200_002}
     rest = found.where("vec_id between 2 and 999 or vec_id is null").collect()
     assert len(rest) == 311 and all(row.n_links == 0 and row.component == row.vec_id for row in rest)
+
+
+def test_equal_texts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FAN_IN", 2)
+    shapes = ["one two", "one  two", "one\t\r\n two", " one two", "one two ", "one\u00a0two", "One two", "", None, " ", "\n\n", "\x0b\x0c"]
+    rows = [(i * 37 % 1009, shapes[i % len(shapes)] if i % 3 else f"text {i // 9}") for i in range(1000)]
+    table = spark.createDataFrame([(*row, 5, "x") for row in rows], "doc_id long, text string, size int, keep string").repartition(13)
+    got = {row.doc_id: tuple(row)[1:] for row in exact_dedup.equal_texts(table).collect()}
+    groups: dict[str, list[int]] = {}
+    for key, text in rows:
+        groups.setdefault(re.sub("[\\x20\\x09-\\x0D]+", " ", text or ""), []).append(key)
+    want = {
+        key: (hashlib.sha256(text.encode()).hexdigest(), min(keys), len(keys), key == min(keys))
+        for text, keys in groups.items()
+        for key in keys
+    }
+    assert got == want
+
+
+def test_one_row_of_equal_texts_is_kept(odd_documents):
+    found = exact_dedup.equal_texts(odd_documents)
+    assert found.count() == odd_documents.count()
+    groups = found.groupBy("digest").agg(F.sum(F.col("kept").cast("int")).alias("kept"), F.min("keep").alias("keep"), F.count("*").alias("n"), F.max("size").alias("size"))
+    rows = groups.collect()
+    assert all(row.kept == 1 and row.n == row.size for row in rows)
+    assert sorted(row.keep or 0 for row in rows) == [0, 1, 3, 5, 6]
+    assert exact_dedup.equal_texts(odd_documents.limit(0)).count() == 0
