@@ -6,9 +6,9 @@ digests. Conditional aggregates spread the children of a parent into one column
 per slot: the columns together are what the parent hashes, and all but a
 child's own column are its siblings.
 
-The levels are written on the way up. On the way down, every node takes over
-the siblings along its parent's way to the root, so a document can be checked
-without the others, and no step gathers a language in one place.
+The levels are written on the way up and again on the way down, when every node
+takes over the siblings along its parent's way to the root. So a document can be
+checked without the others, and no step gathers a language in one place.
 """
 
 from __future__ import annotations
@@ -90,13 +90,13 @@ def under(above: DataFrame, nodes: DataFrame, carried: list[str]) -> DataFrame:
     return found.select(*nodes.columns, path.alias("path"), *carried)
 
 
-def down(roots: DataFrame, levels: list[DataFrame], nodes: DataFrame, carried: list[str]) -> DataFrame:
+def down(roots: DataFrame, levels: list[DataFrame], nodes: DataFrame, carried: list[str], folder: str) -> DataFrame:
     """``nodes`` with their paths, from ``roots``, which has a row per tree."""
     if not levels:
         return nodes.join(roots, "tree")
     above = levels[-1].join(roots, "tree")
-    for level in levels[-2::-1]:
-        above = under(above, level, carried)
+    for at in range(len(levels) - 1, 0, -1):
+        above = save(under(above, levels[at - 1], carried), f"{folder}/{at}")
     return under(above, nodes, carried)
 
 
@@ -136,9 +136,9 @@ def manifest(docs: DataFrame, received: str | None = None) -> DataFrame:
     upper = levels_above(subroots, f"{folder}/upper")
     no_path = F.array().cast("array<struct<left:string,right:string>>")
     root = (upper[-1] if upper else subroots).select("tree", F.col("digest").alias("root"), no_path.alias("path"))
-    roots = down(root, upper, subroots, ["root"])
+    roots = down(root, upper, subroots, ["root"], f"{folder}/upper-paths")
     roots = roots.select(F.col("of").alias("tree"), F.col("digest").alias("subroot"), "root", "path")
-    found = down(roots, levels, leaves, ["subroot", "root"])
+    found = down(roots, levels, leaves, ["subroot", "root"], f"{folder}/paths")
     found = found.withColumns({"proof_sha256": F.sha2(siblings(F.col("path")), 256), "folded_root": root_of(F.col("received"), F.col("path"))})
     return found.select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
