@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.llm.document_batches import prepare_for_documents
-from stardeck.llm.page_blocks import Block, page_blocks
+from stardeck.llm.page_blocks import Block, Path, page_blocks
 from stardeck.llm.page_layouts import ARTICLE, OTHER, layout
 from stardeck.session import read_table
 
@@ -44,14 +44,27 @@ def slot(name: str, size: int) -> int:
     return crc32(name.encode()) % size
 
 
-@lru_cache(maxsize=20_000)
-def path_vector(path: tuple[str, ...]) -> np.ndarray:
+def last_places(path: Path) -> tuple[np.ndarray, int]:
+    """Where in the path the last name of each slot stands, far below 0 if nowhere, and the path's length."""
+    unread = []
+    while path is not None and path.read is None:
+        unread.append(path)
+        path = path.outer
+    last, length = path.read if path else (np.full(PATH_SIZE, -np.inf, dtype=np.float32), 0)
+    for path in reversed(unread):
+        if path.own:
+            last = last.copy()
+            for name in path.own:
+                last[slot(name, PATH_SIZE)] = length
+                length += 1
+        path.read = last, length
+    return last, length
+
+
+def path_vector(path: Path) -> np.ndarray:
     """Hashed names; those near the text count more."""
-    vector = np.zeros(PATH_SIZE, dtype=np.float32)
-    for depth, name in enumerate(reversed(path)):
-        place = slot(name, PATH_SIZE)
-        vector[place] = max(vector[place], 1 / (1 + 0.1 * depth))
-    return vector
+    last, length = last_places(path)
+    return 1 / (1 + 0.1 * (length - 1 - last))
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:

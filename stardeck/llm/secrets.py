@@ -145,7 +145,7 @@ def peak_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Column:
     the one that leaves.
     """
     weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
-    places = F.transform(F.sequence(F.lit(1), F.length(string)), lambda i: F.position(F.substring(string, i, F.lit(1)), F.lit(alphabet)))
+    places = F.transform(F.split(string, ""), lambda character: F.position(character, F.lit(alphabet)))
     start = F.struct(
         F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("lowest")
     )

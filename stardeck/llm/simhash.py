@@ -170,6 +170,16 @@ def link_prints(classes: DataFrame, distance: int) -> DataFrame:
     return shards.repartition("shard").sortWithinPartitions("shard", "node").mapInArrow(search, "a long, b long")
 
 
+def print_components(prints: DataFrame, distance: int) -> DataFrame:
+    """``print`` and ``component`` of every different fingerprint.
+
+    ``prints`` has a ``node`` per row, and a component is named by its smallest one.
+    """
+    classes = prints.groupBy("print").agg(F.min("node").alias("node"))
+    found = connected_components(link_prints(classes.where("node is not null"), distance))
+    return classes.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -182,23 +192,27 @@ def near_duplicates(
     unless no other row has it; repeated rows are returned as often as given.
     Other columns are not read. An empty table gives an empty result.
     """
-    prints = docs.select(F.col(key).cast("long").alias("key"), fingerprint(F.col(text), words).alias("print"))
+    prints = docs.select(F.col(key).cast("long").alias("node"), fingerprint(F.col(text), words).alias("print"))
     prints = save(prints, run_dir(docs.sparkSession, "fingerprints"))
-    classes = prints.groupBy("print").agg(F.min("key").alias("node"))
-    found = connected_components(link_prints(classes.where("node is not null"), distance))
-    classes = classes.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
-    return prints.join(classes, "print").select(F.col("key").alias(key), "print", "component")
+    found = prints.join(print_components(prints, distance), "print")
+    return found.select(F.col("node").alias(key), "print", "component")
 
 
 def one_of_each(docs: DataFrame, words: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows that stay when near-duplicates go: of each component, the one with the smallest key.
+    """The rows that stay when near-duplicates go: one of each component, with its smallest key.
 
-    Repeated rows of a key become one. Rows without a key cannot name a
-    component and all stay. Columns are those of ``docs``.
+    Rows are told apart by a number of their own and not by the key, so different
+    texts with the same key, or without one, all stay. Columns are those of
+    ``docs``, in which ``__row`` and ``__print`` must not occur.
     """
-    found = near_duplicates(docs.where(F.col(key).isNotNull()), words, distance, key, text)
-    stays = found.where(F.col(key) == F.col("component")).select(key).distinct()
-    return docs.join(stays, key, "left_semi").dropDuplicates([key]).union(docs.where(F.col(key).isNull()))
+    folder = run_dir(docs.sparkSession, "one-of-each")
+    numbered = docs.withColumns({"__row": F.monotonically_increasing_id(), "__print": fingerprint(F.col(text), words)})
+    numbered = save(numbered, f"{folder}/documents")
+    components = print_components(numbered.select(F.col("__row").alias("node"), F.col("__print").alias("print")), distance)
+    first = F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("__row").alias("row"))).alias("first")
+    firsts = numbered.groupBy(F.col("__print").alias("print")).agg(first).join(components, "print")
+    stays = firsts.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias("__row"))
+    return numbered.join(stays, "__row", "left_semi").select(*docs.columns)
 
 
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:

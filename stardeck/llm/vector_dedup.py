@@ -21,6 +21,7 @@ throughout.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -141,14 +142,17 @@ class Forest:
         return region, cells
 
 
-def unit(vectors: list) -> tuple[np.ndarray, np.ndarray]:
+def unit(vectors: list, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of length one in double precision, and which rows have a direction.
 
     Rows that are NULL, zero, or hold NULL or non-finite components have none,
-    nor have rows shorter or longer than the first sound one.
+    nor have rows with more or fewer than ``width`` components (if not given: as
+    many as most rows have).
     """
     rows = [None if v is None or None in v else np.asarray(v, dtype=np.float64) for v in vectors]
-    width = next((len(v) for v in rows if v is not None and len(v)), 1)
+    if width is None:
+        lengths = Counter(len(v) for v in rows if v is not None and len(v))
+        width = max(lengths, key=lambda n: (lengths[n], -n), default=1)
     whole = np.array([v if v is not None and len(v) == width else np.zeros(width) for v in rows]).reshape(-1, width)
     whole[~np.isfinite(whole).all(axis=1)] = 0.0
     peak = np.abs(whole).max(axis=1, initial=0.0)
@@ -257,7 +261,7 @@ def placed(rows: DataFrame, forest: Forest) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(i, BLOCK) for whole in batches for i in range(0, whole.num_rows, BLOCK)):
-            vectors, sound = unit(batch["vector"].to_pylist())
+            vectors, sound = unit(batch["vector"].to_pylist(), forest.centres.shape[1])
             ids, vectors = batch["id"].to_numpy()[sound], vectors[sound]
             region, cells = forest.cells_of(vectors)
             packed = pa.array([v.tobytes() for v in vectors], pa.binary())
@@ -293,8 +297,8 @@ def similar_vectors(table: DataFrame, similarity: float = 0.9, key: str = "vec_i
     """``key``, ``n_links`` and ``component`` of every row.
 
     Two rows link if the cosine of their vectors is at least ``similarity``.
-    Rows without a direction (NULL, zero, or with NULL or non-finite
-    components) link with nothing and are their own component. Keys are taken
+    Rows without a direction (NULL, zero, with NULL or non-finite components, or
+    of another length than most) link with nothing and are their own component. Keys are taken
     to be unique; a row without a key is returned without links. An empty table
     gives an empty result.
     """

@@ -61,10 +61,27 @@ def test_odd_documents_have_components(odd_documents):
     assert component == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3, 6: 6}
     stays = simhash.one_of_each(odd_documents)
     assert stays.columns == odd_documents.columns
-    assert sorted(row.doc_id or 0 for row in stays.collect()) == [0, 0, 1, 3, 6]
+    # Of the two rows without a key, one has no text, like row 3.
+    assert sorted(row.doc_id or 0 for row in stays.collect()) == [0, 1, 3, 6]
     assert simhash.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_key_all_stay(spark):
+    rng = np.random.default_rng(12)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 10_000, 80)) for _ in range(6)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (7, texts[4]), (5, texts[4]), (None, texts[4]), (2, texts[5])]
+    stays = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert sorted((row.text, row.doc_id or 0) for row in stays.collect()) == sorted(zip(texts, [1, 1, 0, 0, 5, 2]))
+
+
+def test_vectors_of_other_lengths_link_with_nothing(spark):
+    rng = np.random.default_rng(13)
+    vectors = [[1.0, 2.0, 3.0]] * 3 + np.repeat(rng.normal(size=(40, 32)), 2, axis=0).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>").coalesce(1)
+    found = {row.vec_id: row.n_links for row in vector_dedup.similar_vectors(rows).collect()}
+    assert [found[i] for i in range(3, len(vectors))] == [1] * 80 and found[0] == found[1] == found[2] == 0
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(6)
     sparse = rng.normal(size=(1500, 24))

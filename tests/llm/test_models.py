@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -76,9 +78,25 @@ def test_article_is_extracted(spark):
 def test_blocks_of_broken_markup():
     blocks = page_blocks("a<br>b <i>c</i>&nbsp;d<ul><li>x<li class='k'>y</ul><!-- p --><style>p{}</style><p>1 < 2<p>z")
     assert [block.text for block in blocks] == ["a b c d", "x", "y", "1 < 2", "z"]
-    assert blocks[2].path == ("ul", "li", ".k")
+    assert blocks[2].path.names() == ("ul", "li", ".k")
 
 
 def test_text_after_an_empty_svg_stays():
     page = "<p>a<svg class='icon'/> b</p><svg><text>drawn</text></svg><article>c</article>"
     assert [block.text for block in page_blocks(page)] == ["a b", "c"]
+
+
+def test_broken_and_deep_pages_take_linear_time():
+    """A megabyte each; with a search that starts again at every tag they would take minutes."""
+    start = time.monotonic()
+    for part in ("<a ", '<a ">" ', '<a =">" ', "<!", "<script ", "<svg ", "</x", "<a = "):
+        page_blocks(f"<p>kept</p>{part * (1_000_000 // len(part))}")
+    nested = page_blocks("<div class='x'>text" * 20_000 + "</p>" * 20_000)
+    assert len(nested) == 20_000 and len(nested[9].path.names()) == 20
+    assert html_text.block_vectors(nested).shape[0] == 20_000
+    assert time.monotonic() - start < 20
+
+
+def test_markup_that_never_ends():
+    assert [block.text for block in page_blocks('<p title="a > b">x</p>y <b')] == ["x", "y"]
+    assert [block.text for block in page_blocks('<p class="a"">x</p>')] == ["x"]
