@@ -132,6 +132,29 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def fold_changes(changes: DataFrame, keys: Sequence[str], version: str = "_version") -> DataFrame:
+    """One change per key that does to any table what all versions do one after the other.
+
+    An update sets the key's row and a delete removes it, whatever came before. A
+    plain insert counts only where the row is absent: after a delete it sets
+    the row, and a run of inserts with nothing before it stays an insert of the
+    first one. A key's list is as long as the number of versions at most.
+    """
+    cols = [c for c in changes.columns if c not in (*CHANGE_COLUMNS, version)]
+    acting = changes.where(~((F.col("action") == DELETE) & F.col("is_update")))
+    act = F.struct(version, *CHANGE_COLUMNS, F.struct(*cols).alias("image"))
+    per_key = acting.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.array_sort(F.collect_set(act)).alias("acts"))
+
+    def then(done: Column, act: Column) -> Column:
+        revived = F.struct(act[version].alias(version), F.lit(INSERT).alias("action"), F.lit(True).alias("is_update"), act["image"].alias("image"))
+        decisive = act["is_update"] | (act["action"] == DELETE)
+        return F.when(decisive, act).when(done["action"] == DELETE, revived).otherwise(done)
+
+    rest = F.slice("acts", 2, F.size("acts"))
+    folded = per_key.select(F.aggregate(rest, F.get("acts", F.lit(0)), then).alias("c"))
+    return folded.select("c.action", "c.is_update", "c.image.*")
+
+
 def backlog(changes: DataFrame, version: str = "_version") -> DataFrame:
     """Per version: plain inserts, plain deletes, update pairs and all change rows."""
     return changes.groupBy(F.col(version).alias("version")).agg(

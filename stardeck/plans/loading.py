@@ -165,17 +165,14 @@ def land_staging_as_csv(spark: SparkSession, root: str) -> DataFrame:
 def write_staging(spark: SparkSession, lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Load all seven datasets from ``lines`` into fresh staging folders.
 
-    Each dataset's lines are parsed once and written with their reasons; the
-    staging table and the rejects (``<folder>/rejects/<dataset>``) are both
-    split from that written table. The seven loads are independent and run
-    concurrently. Returns the staging frames read back from the files.
+    Each dataset is parsed once, and one write sorts its lines into loaded and
+    rejected ones. The seven loads are independent and run concurrently. Returns
+    the staging frames read back from the files.
     """
 
     def load_one(ds: landed.LandedDataset) -> DataFrame:
-        parsed = save(landed.parse_lines(lines, ds), f"{folder}/parsed/{ds.name}")
-        result = landed.split_parsed(parsed, ds)
-        save(result.rejected, f"{folder}/rejects/{ds.name}")
-        return save(result.loaded.select(*ds.columns), f"{folder}/{ds.table}")
+        judged = landed.with_skipped_files(landed.parse_lines(lines, ds), ds).withColumn("rejected", F.col("reason").isNotNull())
+        return save(judged, f"{folder}/{ds.table}", partition_by="rejected").where("not rejected").select(*ds.columns)
 
     loaded = run_concurrently({ds.table: (lambda ds=ds: load_one(ds)) for ds in tickets.DATASETS})
     return {ds.table: loaded[ds.table] for ds in tickets.DATASETS}

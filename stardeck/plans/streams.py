@@ -18,6 +18,7 @@ from stardeck.operators.tables import with_defaults
 from stardeck.plans import user_history as U
 from stardeck.session import prepare, read_table, run_dir, save
 from stardeck.streaming import append, changes, ingest
+from stardeck.streaming.arrivals import FILES_PER_BATCH
 from stardeck.streaming.batches import ensure_folder, run_available
 
 SALES_DDL = (
@@ -32,23 +33,15 @@ CHANGE_DDL = f"action string, is_update boolean, {USER_DDL}, _version bigint"
 
 
 def stream_ingest_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Land ticket files in two waves and ingest them with a restart between.
-
-    The first wave holds the files of the earlier half of the landing dates.
-    """
-    prepare(spark)
-    lines = read_table(spark, root, "ticket_lines")
+    """Ingest the landed ticket files in path order, with a restart after the first batch."""
+    lines = read_table(prepare(spark), root, "ticket_lines")
     base = run_dir(spark, "ingest")
-    landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
-    day = F.regexp_extract("file_path", r"/([0-9]{8})/", 1).try_cast("int")
-    cut = lines.select(day.alias("d")).agg(F.percentile_approx("d", 0.5)).first()[0]
-    ingest.prepare_outputs(spark, out)
-    first_wave = F.coalesce(day <= F.lit(cut), F.lit(False))
-    ingest.land_lines(lines.where(first_wave), landing)
-    run_available(ingest.start_ingest(spark, landing, out, checkpoint))
-    ingest.land_lines(lines.where(~first_wave), landing)
-    run_available(ingest.start_ingest(spark, landing, out, checkpoint))
-    return ingest.ingest_counts(spark, out)
+    files = save(lines.select(F.col("file_path").alias("path")).distinct(), f"{base}/files")
+    # At least two batches, so that there is something left to do after the restart.
+    half = max(1, -(-files.count() // 2))
+    for batches in (1, None):
+        ingest.ingest_files(spark, lines, files, f"{base}/staging", min(half, FILES_PER_BATCH), batches)
+    return ingest.ingest_counts(spark, f"{base}/staging")
 
 
 def stream_stamped_append(spark: SparkSession, root: str) -> DataFrame:
@@ -96,11 +89,12 @@ def logs2_to_logs3(df: DataFrame) -> DataFrame:
 
 
 def stream_multi_hop(spark: SparkSession, root: str) -> DataFrame:
-    """Carry task log rows through logs, logs2 and logs3, running every hop twice."""
+    """Carry task log rows through logs, logs2 and logs3 in two runs, each with rows new to it."""
     prepare(spark)
     base = run_dir(spark, "multi-hop")
-    save(task_log_rows(read_table(spark, root, "run_history"), f"{base}/work"), f"{base}/logs")
-    for _ in range(2):
+    logs = save(task_log_rows(read_table(spark, root, "run_history"), f"{base}/work"), f"{base}/numbered")
+    for half in (0, 1):
+        append.land_rows(logs.where(F.col("id") % 2 == half), f"{base}/logs")
         run_available(
             append.start_hop(spark, f"{base}/logs", "id bigint, updated_time timestamp_ntz", logs_to_logs2, f"{base}/logs2", f"{base}/cp2")
         )

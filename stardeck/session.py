@@ -63,13 +63,20 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def save(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def save(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder and return a frame reading it back.
 
+    With ``partition_by``, each value of that column gets a subfolder, so one write
+    sorts the rows out and a later filter on the column reads its part only.
+
     Writing cuts the lineage, so a lost executor recomputes from the written
     files, and later steps never read and overwrite the same files.
     """
-    df.write.mode("errorifexists").format(fmt).save(path)
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer.partitionBy(partition_by).save(path)
+        return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
+    writer.save(path)
     return df.sparkSession.read.format(fmt).load(path)
 
 

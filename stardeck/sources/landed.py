@@ -182,26 +182,26 @@ class LoadResult:
     rejected: DataFrame
 
 
-def split_parsed(parsed: DataFrame, ds: LandedDataset) -> LoadResult:
-    """Loaded rows and rejected lines from the output of :func:`parse_lines`."""
-    good = parsed.where(F.col("reason").isNull())
-    bad = parsed.where(F.col("reason").isNotNull())
-    keep = ["file_path", "line_no", *ds.columns]
-    reject_cols = [F.lit(ds.name).alias("dataset"), "file_path", "line_no", "line", "reason"]
+def with_skipped_files(parsed: DataFrame, ds: LandedDataset) -> DataFrame:
+    """``parsed`` with a reason for the good lines of files that are left out whole."""
     if not ds.skip_file_on_error:
-        return LoadResult(good.select(*keep), bad.select(*reject_cols))
-    bad_files = bad.groupBy(F.col("file_path").alias("_bad_file")).agg(F.count(F.lit(1)).alias("_bad_lines"))
-    loaded = salted_join(good, bad_files, "file_path", "_bad_file", "left_anti").select(*keep)
-    skipped = salted_join(good, bad_files, "file_path", "_bad_file", "left_semi").withColumn(
-        "reason", F.lit(FILE_SKIPPED)
-    )
-    rejected = bad.select(*reject_cols).unionByName(skipped.select(*reject_cols))
-    return LoadResult(loaded, rejected)
+        return parsed
+    bad_files = parsed.where(F.col("reason").isNotNull()).groupBy(F.col("file_path").alias("_bad_file")).agg(F.count(F.lit(1)).alias("_bad_lines"))
+    joined = salted_join(parsed, bad_files, "file_path", "_bad_file", "left")
+    skipped = F.when(F.col("_bad_file").isNotNull(), F.lit(FILE_SKIPPED))
+    return joined.withColumn("reason", F.coalesce("reason", skipped)).drop("_bad_file", "_bad_lines")
+
+
+def split_judged(judged: DataFrame, ds: LandedDataset) -> LoadResult:
+    """Loaded rows and rejected lines from the output of :func:`with_skipped_files`."""
+    loaded = judged.where(F.col("reason").isNull()).select("file_path", "line_no", *ds.columns)
+    rejected = judged.where(F.col("reason").isNotNull())
+    return LoadResult(loaded, rejected.select(F.lit(ds.name).alias("dataset"), "file_path", "line_no", "line", "reason"))
 
 
 def load(lines: DataFrame, ds: LandedDataset) -> LoadResult:
     """Load one dataset with its error mode: skip bad rows, or whole files."""
-    return split_parsed(parse_lines(lines, ds), ds)
+    return split_judged(with_skipped_files(parse_lines(lines, ds), ds), ds)
 
 
 def not_yet_loaded(lines: DataFrame, loaded_files: DataFrame | None, force: bool = False) -> DataFrame:

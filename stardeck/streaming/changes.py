@@ -1,19 +1,20 @@
 """Apply a feed of change batches to a maintained table, each batch once.
 
 The feed is a folder of Parquet files of change rows (``action``,
-``is_update``, the table's columns and ``_version``). Each micro-batch applies
-the versions it holds in order to the table state left by the previous batch.
-The apply rules act on each key alone and ignore the old image of an update,
-so a version split over several micro-batches (even with the two halves of an
-update apart) gives the same result as applying it whole. Table states are written per batch id, and a batch only reads states
-of earlier batch ids, so a batch delivered again after a restart rewrites the
-same state.
+``is_update``, the table's columns and ``_version``). Each micro-batch folds the
+versions it holds into one change per key, and writes the table once. The apply
+rules act on each key alone and ignore the old image of an update, so a version
+split over several micro-batches (even with the two halves of an update apart)
+gives the same result as applying it whole. Table states are written per batch
+id, and a batch only reads states of earlier batch ids, so a batch delivered
+again after a restart rewrites the same state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,33 +42,33 @@ def latest_state(spark: SparkSession, states: str, ddl: str, before: int) -> Dat
     return spark.read.schema(ddl).parquet(batch_path(f"{states}/table", last))
 
 
+def write_state(table: DataFrame, states: str, batch_id: int) -> None:
+    """Write the table state that a batch leaves, then note that it is whole."""
+    write_batch(table, f"{states}/table", batch_id)
+    write_batch(table.sparkSession.createDataFrame([(1,)], STATE_LEDGER_DDL), f"{states}/ledger", batch_id)
+
+
 def seed_state(target: DataFrame, states: str) -> None:
     """Write the starting table state as batch -1."""
-    write_batch(target, f"{states}/table", -1)
-    write_batch(target.sparkSession.createDataFrame([(1,)], STATE_LEDGER_DDL), f"{states}/ledger", -1)
+    write_state(target, states, -1)
+
+
+def has_state(spark: SparkSession, states: str) -> bool:
+    """Whether a state was ever written."""
+    try:
+        return not read_batches(spark, f"{states}/ledger", STATE_LEDGER_DDL).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
 
 
 def _apply_batch(states: str, keys: Sequence[str], ddl: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            versions = [r[0] for r in batch.select("_version").distinct().orderBy("_version").collect()]
-            if not versions:
-                return
-            current = latest_state(spark, states, ddl, before=batch_id)
-            for version in versions[:-1]:
-                rows = batch.where(F.col("_version") == version).drop("_version")
-                # Each intermediate state is written before the next version
-                # reads it, so the plan does not grow with the versions.
-                step = f"{states}/steps/{batch_id}/{version}"
-                cdc.apply_changes(current, rows, keys).write.mode("overwrite").parquet(step)
-                current = spark.read.schema(ddl).parquet(step)
-            rows = batch.where(F.col("_version") == versions[-1]).drop("_version")
-            write_batch(cdc.apply_changes(current, rows, keys), f"{states}/table", batch_id)
-            write_batch(spark.createDataFrame([(1,)], STATE_LEDGER_DDL), f"{states}/ledger", batch_id)
-        finally:
-            batch.unpersist()
+        if batch.isEmpty():
+            return
+        current = latest_state(batch.sparkSession, states, ddl, before=batch_id)
+        write_state(cdc.apply_changes(current, cdc.fold_changes(batch, keys), keys), states, batch_id)
 
     return handle
 

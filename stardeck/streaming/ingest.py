@@ -1,11 +1,9 @@
 """Continuous load of landed ticket files into the seven staging tables.
 
-The landing folder receives Parquet files of ``(file_path, line_no, line)``
-rows, each landed file whole inside one Parquet file. The file source keeps
-the list of processed files in the checkpoint, so each file is loaded once
-even across restarts. Every micro-batch is parsed by the rules of each
-dataset, including skipping whole bad events files, and appended to the
-staging tables and to a rejects table.
+Files are taken in path order, each once and whole, also across restarts. Every
+batch is parsed by the rules of each dataset, including skipping whole bad
+events files. One write per dataset sorts a batch's lines into the staging table
+and the rejects.
 """
 
 from __future__ import annotations
@@ -14,86 +12,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.plans import tickets
-from stardeck.sources import landed
 from stardeck.session import run_concurrently
-from stardeck.streaming.batches import ensure_folder, read_batches, write_batch
-
-LINES_DDL = "file_path string, line_no bigint, line string"
-REJECTS_DDL = "dataset string, file_path string, line_no bigint, line string, reason string"
-
-
-def land_lines(lines: DataFrame, landing: str) -> None:
-    """Append landed lines to the landing folder, each source file whole in one output file."""
-    lines.repartition("file_path").write.mode("append").parquet(landing)
-
-
-def _load_batch(out: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            results = {ds.name: landed.load(batch, ds) for ds in tickets.DATASETS}
-            rejected = None
-            for result in results.values():
-                rejected = result.rejected if rejected is None else rejected.unionByName(result.rejected)
-            writes = {
-                ds.name: (lambda ds=ds: write_batch(results[ds.name].loaded, f"{out}/staging/{ds.table}", batch_id))
-                for ds in tickets.DATASETS
-            }
-            writes["rejects"] = lambda: write_batch(rejected, f"{out}/rejects", batch_id)
-            run_concurrently(writes)
-        finally:
-            batch.unpersist()
-
-    return handle
-
-
-def prepare_outputs(spark: SparkSession, out: str) -> None:
-    """Create the staging and rejects folders so they can be read before any batch."""
-    folders = {
-        ds.table: (lambda ds=ds: ensure_folder(spark, f"{out}/staging/{ds.table}", f"file_path string, line_no bigint, {ds.ddl()}"))
-        for ds in tickets.DATASETS
-    }
-    folders["rejects"] = lambda: ensure_folder(spark, f"{out}/rejects", REJECTS_DDL)
-    run_concurrently(folders)
-
-
-def start_ingest(
-    spark: SparkSession,
-    landing: str,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str = "1 minute",
-):
-    """Start the ingest stream; returns the running ``StreamingQuery``."""
-    reader = spark.readStream.schema(LINES_DDL)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(landing).writeStream.foreachBatch(_load_batch(out)).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+from stardeck.sources import landed
+from stardeck.streaming.arrivals import FILES_PER_BATCH, load_arrivals
+from stardeck.streaming.batches import batch_path, read_batches
+
+
+def judged_ddl(ds: landed.LandedDataset) -> str:
+    return f"file_path string, line_no bigint, line string, {ds.ddl()}, reason string, rejected boolean"
+
+
+def lines_of(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """The lines of the files at ``paths``, which are sorted. The range of paths reaches the scan."""
+    named = lines.sparkSession.createDataFrame([(path,) for path in paths], "file_path string")
+    # A batch names a bounded number of files.
+    return lines.where(F.col("file_path").between(paths[0], paths[-1])).join(F.broadcast(named), "file_path", "left_semi")
+
+
+def ingest_files(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, out: str, files_per_batch: int = FILES_PER_BATCH, batches: int | None = None
+) -> None:
+    """Load the files of ``files.path`` that are new to the staging tables under ``out``.
+
+    ``lines`` holds ``(file_path, line_no, line)`` of all landed files. Stops after
+    ``batches`` batches, if given; the next call goes on from there.
+    """
+
+    def load(paths: list[str], batch: int) -> None:
+        arrived = lines_of(lines, paths)
+
+        def load_one(ds: landed.LandedDataset) -> None:
+            judged = landed.with_skipped_files(landed.parse_lines(arrived, ds), ds).withColumn("rejected", F.col("reason").isNotNull())
+            judged.write.mode("overwrite").partitionBy("rejected").parquet(batch_path(f"{out}/{ds.table}", batch))
+
+        run_concurrently({ds.name: (lambda ds=ds: load_one(ds)) for ds in tickets.DATASETS})
+
+    load_arrivals(spark, lambda: files, load, f"{out}/arrivals", f"{out}/checkpoint", files_per_batch, batches)
 
 
 def staged(spark: SparkSession, out: str, ds: landed.LandedDataset) -> DataFrame:
     """Rows the stream appended to one staging table."""
-    return read_batches(spark, f"{out}/staging/{ds.table}", f"file_path string, line_no bigint, {ds.ddl()}").drop("batch")
+    rows = read_batches(spark, f"{out}/{ds.table}", judged_ddl(ds))
+    return rows.where("not rejected").select("file_path", "line_no", *ds.columns)
 
 
 def ingest_counts(spark: SparkSession, out: str) -> DataFrame:
     """Per dataset: rows written to its staging table and data lines rejected."""
     result = None
     for ds in tickets.DATASETS:
-        loaded = staged(spark, out, ds).agg(F.count(F.lit(1)).alias("loaded"))
-        rejected = (
-            read_batches(spark, f"{out}/rejects", REJECTS_DDL)
-            .where(F.col("dataset") == ds.name)
-            .agg(F.count(F.lit(1)).alias("rejected"))
-        )
-        row = loaded.select(F.lit(ds.name).alias("dataset"), "loaded").join(
-            rejected.select(F.lit(ds.name).alias("dataset"), "rejected"), "dataset"
+        counts = read_batches(spark, f"{out}/{ds.table}", judged_ddl(ds)).agg(
+            F.count_if(~F.col("rejected")).alias("loaded"), F.count_if("rejected").alias("rejected")
         )
+        row = counts.select(F.lit(ds.name).alias("dataset"), "*")
         result = row if result is None else result.unionByName(row)
     return result
