@@ -143,25 +143,31 @@ def land_staging_as_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven staging tables as gzip delimited files and check they load back.
 
     Each table goes to its own folder; sales is tab-delimited, the rest use
-    ``|``. The files are read back as lines and run through the matching
-    loader; the result counts the data rows written per table.
+    ``|``. The files are read back, with line breaks inside their fields, and run
+    through the matching loader, which writes what it loads. The result counts the
+    data rows written per table.
     """
     prepare(spark)
     base = run_dir(spark, "landed-csv")
 
-    def land(ds: landed.LandedDataset) -> None:
+    def land(ds: landed.LandedDataset) -> DataFrame:
         delimited.write_delimited(read_table(spark, root, ds.table), f"{base}/{ds.name}", ds.delimiter)
+        return judge_lines(delimited.read_lines(spark, f"{base}/{ds.name}", ds), ds, f"{base}/loaded/{ds.table}")
 
-    run_concurrently({ds.name: (lambda ds=ds: land(ds)) for ds in tickets.DATASETS})
+    judged = run_concurrently({ds.name: (lambda ds=ds: land(ds)) for ds in tickets.DATASETS})
     out = None
     for ds in tickets.DATASETS:
-        lines = delimited.read_lines(spark, f"{base}/{ds.name}", ds, landed_as=f"{ds.prefix}{ds.name}/")
-        written = lines.where(F.col("line_no") > 1).agg(F.count(F.lit(1)).alias("rows_written"))
-        row = written.select(F.lit(ds.table).alias("table_name"), "rows_written")
+        row = judged[ds.name].agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(ds.table).alias("table_name"), "rows_written")
         out = row if out is None else out.unionByName(row)
     return out
 
 
+def judge_lines(lines: DataFrame, ds: landed.LandedDataset, folder: str) -> DataFrame:
+    """Parse the lines of a dataset once and write them, sorted out into loaded and ``rejected`` ones."""
+    judged = landed.with_skipped_files(landed.parse_lines(lines, ds), ds).withColumn("rejected", F.col("reason").isNotNull())
+    return save(judged, folder, partition_by="rejected")
+
+
 def write_staging(spark: SparkSession, lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Load all seven datasets from ``lines`` into fresh staging folders.
 
@@ -171,8 +177,7 @@ def write_staging(spark: SparkSession, lines: DataFrame, folder: str) -> dict[st
     """
 
     def load_one(ds: landed.LandedDataset) -> DataFrame:
-        judged = landed.with_skipped_files(landed.parse_lines(lines, ds), ds).withColumn("rejected", F.col("reason").isNotNull())
-        return save(judged, f"{folder}/{ds.table}", partition_by="rejected").where("not rejected").select(*ds.columns)
+        return judge_lines(lines, ds, f"{folder}/{ds.table}").where("not rejected").select(*ds.columns)
 
     loaded = run_concurrently({ds.table: (lambda ds=ds: load_one(ds)) for ds in tickets.DATASETS})
     return {ds.table: loaded[ds.table] for ds in tickets.DATASETS}

@@ -9,13 +9,13 @@ duplicate and orphan ids, and declared-constraint violations.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.operators import audit
-from stardeck.functions.keys import ETL_ACTOR, surrogate_key
+from stardeck.functions.keys import ETL_ACTOR, landing_day, surrogate_key
 from stardeck.operators.skew import salted_join
 from stardeck.operators.star import StarTable, key_table, load_star_table
 from stardeck.plans import tickets
@@ -49,8 +49,9 @@ def build_star(
     as_of: dt.date,
     folder: str,
     targets: Mapping[str, DataFrame] | None = None,
+    only: Sequence[StarTable] = tickets.STAR_TABLES,
 ) -> dict[str, DataFrame]:
-    """Upsert staging into the seven targets in order and write each one.
+    """Upsert staging into the seven targets (or ``only`` some) in order and write each one.
 
     Facts resolve keys against the targets written before them: events use
     the venue, category and date dimensions; listings use users, events and
@@ -65,10 +66,10 @@ def build_star(
         return save(table, f"{folder}/{spec.name}")
 
     # Dimensions depend on nothing and load concurrently; facts follow in order.
-    out.update(run_concurrently({spec.name: (lambda spec=spec: load_one(spec)) for spec in tickets.DIMENSIONS}))
-    for spec in tickets.DIMENSIONS:
+    out.update(run_concurrently({spec.name: (lambda spec=spec: load_one(spec)) for spec in tickets.DIMENSIONS if spec in only}))
+    for spec in (table for table in tickets.DIMENSIONS if table in only):
         parents[spec.staging] = parent_keys_from_target(spec, out[spec.name])
-    for spec in tickets.FACTS:
+    for spec in (table for table in tickets.FACTS if table in only):
         out[spec.name] = load_one(spec)
         parents[spec.staging] = parent_keys_from_target(spec, out[spec.name])
     return out
@@ -250,10 +251,6 @@ def _orphan_keys_sql() -> str:
 FACT_ORPHAN_KEYS_SQL = _orphan_keys_sql()
 
 
-def _landing_day() -> F.Column:
-    return F.try_to_date(F.regexp_extract("file_path", r"/([0-9]{8})/", 1), "yyyyMMdd")
-
-
 def last_merged(staged: DataFrame, spec: StarTable) -> DataFrame:
     """The staged row that last merged into each id's target row, with its first and last night."""
     cols = [c for c in spec.staging_columns if c != spec.natural_id]
@@ -290,7 +287,7 @@ def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """
     def stage(spec: StarTable) -> DataFrame:
         ds = tickets.DATASET_BY_TABLE[spec.staging]
-        rows = landed.load(lines, ds).loaded.withColumn("night", _landing_day())
+        rows = landed.load(lines, ds).loaded.withColumn("night", landing_day())
         return save(rows, f"{folder}/staging/{ds.table}")
 
     staged = run_concurrently({spec.name: (lambda spec=spec: stage(spec)) for spec in tickets.STAR_TABLES})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stardeck.sources.landed import LandedDataset
+from stardeck.sources.records import read_records
 
 
 def render(col: Column, dtype: T.DataType) -> Column:
@@ -46,21 +47,13 @@ def write_delimited(df: DataFrame, folder: str, delimiter: str) -> None:
     )
 
 
-def read_lines(spark: SparkSession, folder: str, ds: LandedDataset, landed_as: str) -> DataFrame:
-    """The lines of delimited files under ``folder`` as ``(file_path, line_no, line)``.
+def read_lines(spark: SparkSession, folder: str, ds: LandedDataset) -> DataFrame:
+    """The records of the gzip files in ``folder`` as lines of files landed for a dataset.
 
-    ``file_path`` is renamed under ``landed_as`` so the dataset's loader
-    selects it. The text source has no line numbers, so the header line is
-    recognised by its text (the column names joined by the delimiter) and
-    numbered 1; every other line gets 2 or more.
+    Returns ``(file_path, line_no, line)``, where a line is a whole record, line
+    breaks inside its fields included.
     """
-    header = ds.delimiter.join(ds.columns)
-    raw = spark.read.text(folder).select(
-        F.col("_metadata.file_path").alias("_src"), F.col("value").alias("line")
-    )
-    name = F.regexp_extract(F.col("_src"), r"([^/]+)$", 1)
-    return raw.select(
-        F.concat(F.lit(landed_as), name).alias("file_path"),
-        F.when(F.col("line") == header, F.lit(1)).otherwise(F.lit(2)).cast("bigint").alias("line_no"),
-        "line",
-    )
+    name = folder.rstrip("/").rpartition("/")[2]
+    records = read_records(spark, folder, name, ds.delimiter)
+    path = F.concat(F.lit(ds.prefix), "file_path", F.lit(".gz"))
+    return records.select(path.alias("file_path"), F.col("record_no").alias("line_no"), F.col("record").alias("line"))

@@ -77,9 +77,12 @@ def test_multi_hop_copies_each_row_once(spark, sf001):
 def test_csv_round_trip(spark, sf001, tmp_path):
     for ds in tickets.DATASETS:
         table = spark.read.parquet(os.path.join(sf001, f"{ds.table}.parquet"))
+        if ds is tickets.VENUE:
+            # Made up for the test: line breaks, quotes and delimiters inside a name.
+            table = table.withColumn("venuename", F.concat(F.substring("venuename", 1, 50), F.lit('\n|"x"\r\n"')))
         folder = str(tmp_path / ds.name)
         delimited.write_delimited(table, folder, ds.delimiter)
-        lines = delimited.read_lines(spark, folder, ds, landed_as=f"{ds.prefix}x/")
+        lines = delimited.read_lines(spark, folder, ds)
         back = landed.load(lines, ds).loaded.select(*ds.columns)
         keep = table
         for f in ds.fields:

@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from stardeck.functions.keys import landing_day
 from stardeck.operators.star import load_star_table
-from stardeck.plans import star_schema, tickets
+from stardeck.plans import nightly, star_schema, tickets
 from stardeck.sources import landed
 
 from .conftest import rows_of
@@ -39,3 +40,22 @@ def test_nightly_refresh_equals_replay(spark, sf0001, tmp_path):
     for spec in tickets.STAR_TABLES:
         assert rows_of(fast[spec.name].collect()) == rows_of(targets[spec.name].collect()), spec.name
     assert isinstance(nights[0], dt.date)
+
+
+def test_a_night_reads_only_new_rows_and_equals_the_full_rebuild(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf0001, "ticket_lines.parquet"))
+    nights = sorted(r[0] for r in lines.select(landing_day()).distinct().collect() if r[0])[-3:]
+    lines = lines.where(landing_day() >= F.lit(nights[0]))
+    store = str(tmp_path / "store")
+    for night in nights:
+        nightly.stage_night(lines.where(landing_day() == F.lit(night)), store, night)
+        read = nightly.merge_night(spark, store, night)
+        staged = {spec.name: landed.load(lines.where(landing_day() == F.lit(night)), tickets.DATASET_BY_TABLE[spec.staging]).loaded.count() for spec in tickets.STAR_TABLES}
+        assert read == staged and sum(read.values()) > 0
+    assert not any(nightly.merge_night(spark, store, nights[-1]).values())
+    whole = star_schema.refresh_star_nightly(lines, str(tmp_path / "whole"))
+    for spec in tickets.STAR_TABLES:
+        if nightly.merged_until(spark, store, spec):
+            assert rows_of(nightly.target(spark, store, spec).collect()) == rows_of(whole[spec.name].collect()), spec.name
+        else:
+            assert whole[spec.name].isEmpty()
