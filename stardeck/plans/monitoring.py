@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.functions.time import parse_instant
+from stardeck.operators.running import with_running_sum
 from stardeck.session import prepare, read_table, run_dir
 
 UTC = dt.timezone.utc
@@ -284,6 +285,34 @@ def task_failure_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Failed runs of every task and alert, grouped from the first failure to the next success.
+
+    An outage and the success that ends it have the same number of successes
+    before them. That number is summed up day by day, as one task may hold a
+    quarter of all runs.
+    """
+    runs = read_table(prepare(spark), root, "run_history")
+    failed = F.col("state").isin("FAILED", "CONDITION_FAILED", "ACTION_FAILED")
+    succeeded = F.col("state").isin("SUCCEEDED", "TRIGGERED", "CONDITION_FALSE")
+    runs = runs.where(failed | succeeded).select(
+        "kind", "name", "query_id", "scheduled_time", "error_message", failed.alias("failed"),
+        succeeded.cast("long").alias("success"), F.to_date("scheduled_time").alias("day"),
+    )
+    runs = with_running_sum(runs, "success", ["kind", "name"], "day", ["scheduled_time", "query_id"])
+    first = F.min(F.when(F.col("failed"), F.struct("scheduled_time", "query_id", "error_message"))).alias("first")
+    outages = runs.groupBy("kind", "name", (F.col("success_sum") - F.col("success")).alias("before")).agg(
+        first,
+        F.max(F.when(F.col("failed"), F.col("scheduled_time"))).alias("last_failure_at"),
+        F.max(F.when(~F.col("failed"), F.col("scheduled_time"))).alias("recovered_at"),
+        F.count_if("failed").alias("failures"),
+    )
+    return outages.where("failures > 0").select(
+        "first.query_id", "kind", "name", F.col("first.scheduled_time").alias("started_at"), "last_failure_at", "recovered_at",
+        "failures", F.col("first.error_message").alias("first_error"),
+    )
+
+
 def latest_run_per_task(spark: SparkSession, root: str) -> DataFrame:
     """Each task's and alert's latest run (ties: largest query_id)."""
     run = F.struct("kind", "query_id", "state", "scheduled_time", "completed_time")
@@ -424,3 +453,19 @@ SELECT alert_name, '{OUTBOX_CHANNEL}' AS channel, '{OUTBOX_RECIPIENT}' AS recipi
   check_time AS fired_at
 FROM fired WHERE check_time <= TIMESTAMP '2026-06-30 12:00:00'
 """
+
+RUN_OUTAGES_SQL = """
+WITH runs AS (
+  SELECT *, state IN ('FAILED', 'CONDITION_FAILED', 'ACTION_FAILED') AS failed FROM run_history
+  WHERE state IN ('FAILED', 'CONDITION_FAILED', 'ACTION_FAILED', 'SUCCEEDED', 'TRIGGERED', 'CONDITION_FALSE')
+), placed AS (
+  SELECT *, count(*) FILTER (WHERE NOT failed) OVER w AS successes,
+    min(scheduled_time) FILTER (WHERE NOT failed) OVER (
+      PARTITION BY kind, name ORDER BY scheduled_time, query_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS recovery
+  FROM runs WINDOW w AS (PARTITION BY kind, name ORDER BY scheduled_time, query_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT arg_min(query_id, (scheduled_time, query_id)) AS query_id, kind, name, min(scheduled_time) AS started_at,
+  max(scheduled_time) AS last_failure_at, min(recovery) AS recovered_at, count(*) AS failures,
+  first(error_message ORDER BY scheduled_time, query_id) AS first_error
+FROM placed WHERE failed GROUP BY kind, name, successes
+"""

@@ -10,9 +10,10 @@ brought together and parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stardeck.operators.running import with_running_sum
 from stardeck.session import run_dir, save
 from stardeck.sources.documents import elements, strict_json, top_level_type
 from stardeck.sources.records import metadata_path, path_below
@@ -26,13 +27,9 @@ def nesting(text: Column) -> Column:
     return F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
 
 
-def with_running_sum(parts: DataFrame, column: str) -> DataFrame:
-    """``parts`` with ``<column>_sum``: the sum over the file up to and including each part."""
-    file = Window.partitionBy("file_path").orderBy("range")
-    before = parts.groupBy("file_path", "range").agg(F.sum(column).alias("total"))
-    before = before.select("file_path", "range", (F.sum("total").over(file) - F.col("total")).alias("before"))
-    own = F.sum(column).over(Window.partitionBy("file_path", "range").orderBy("place"))
-    return parts.join(before, ["file_path", "range"]).withColumn(f"{column}_sum", F.col("before") + own).drop("before")
+def in_file(parts: DataFrame, column: str) -> DataFrame:
+    """``parts`` with the running sum of a column over the file."""
+    return with_running_sum(parts, column, ["file_path"], "range", ["place"])
 
 
 def read_parts(spark: SparkSession, location: str, folder: str, name_pattern: str) -> DataFrame:
@@ -58,14 +55,14 @@ def read_parts(spark: SparkSession, location: str, folder: str, name_pattern: st
         (F.sum(F.octet_length("text") + 1) == F.max("file_size")).alias("brace_at_end"),
     )
     parts = parts.join(files, "file_path").withColumn("is_last", position == F.col("last"))
-    parts = with_running_sum(parts.withColumn("brace", ~F.col("is_last") | F.col("brace_at_end")), "quotes")
+    parts = in_file(parts.withColumn("brace", ~F.col("is_last") | F.col("brace_at_end")), "quotes")
     ends_outside = F.col("quotes_sum") % 2 == 0
     starts_inside = (F.col("quotes_sum") - F.col("quotes")) % 2 == 1
     depth = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
     closes = F.col("brace") & ends_outside
-    parts = with_running_sum(parts.withColumns({"closes": closes, "depth": depth - closes.cast("int")}), "depth")
+    parts = in_file(parts.withColumns({"closes": closes, "depth": depth - closes.cast("int")}), "depth")
     ends = F.col("is_array") & F.col("closes") & (F.col("depth_sum") == 1)
-    parts = with_running_sum(parts.withColumn("ends", F.coalesce(ends, F.lit(False)).cast("int")), "ends")
+    parts = in_file(parts.withColumn("ends", F.coalesce(ends, F.lit(False)).cast("int")), "ends")
     return parts.withColumn("element", F.col("ends_sum") - F.col("ends"))
 
 
