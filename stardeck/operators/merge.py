@@ -13,7 +13,9 @@ Parquet tables have no MERGE, so the next table state is computed as a frame:
 Target columns are referenced as ``t.<name>`` and source columns as
 ``s.<name>``. The source is on the side of each join that can be broadcast, and
 as its size is known from its files, a day's changes are joined to a table of
-years without a shuffle of the table. A target row matched by two source rows
+years without a shuffle of the table. A source too large for that is shuffled to
+the target if the target is stored in buckets of the key (``save_bucketed``), and the
+merged rows lie in the same buckets again. A target row matched by two source rows
 would be duplicated, so callers pass one source row per key (see
 :func:`one_row_per_key`).
 """

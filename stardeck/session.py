@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -80,6 +81,17 @@ def save(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | Non
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def save_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` to a new folder as a catalog table whose rows lie in ``buckets`` by ``key``.
+
+    A join on the key then reads the table as it lies and shuffles the other side
+    only. The table is named after the folder, whose last part must be unique.
+    """
+    name = re.sub(r"\W", "_", path.rstrip("/").rpartition("/")[2])
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def run_concurrently(tasks: dict[str, Callable[[], T]], threads: int = 8) -> dict[str, T]:
     """Run independent Spark actions from a small thread pool and return their results.
 

@@ -11,6 +11,7 @@ from stardeck.operators import cdc, scd
 from stardeck.operators.merge import WhenMatched, WhenNotMatched, merge, one_row_per_key
 from stardeck.operators.sequence import assign_ids
 from stardeck.operators.star import StarTable, Lookup, key_table, load_star_table
+from stardeck.session import run_dir, save_bucketed
 
 from .conftest import rows_of
 
@@ -292,3 +293,22 @@ def test_changes_of_all_extracts_come_from_one_pass(spark):
         (2, 3, "INSERT", False, "D"),
         (2, 4, "DELETE", False, "E"),
     ]
+
+
+def test_merge_into_buckets_shuffles_the_source_only(spark, tmp_path):
+    target = spark.range(4000).select(F.col("id").alias("k"), F.lit("old").alias("v")).repartition(8, "k")
+    target = save_bucketed(target, run_dir(spark, "bucketed"), "k", 8)
+    source = spark.range(3500, 4500).select(F.col("id").alias("k"), F.lit("new").alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        inserted = {"k": F.col("s.k"), "v": F.col("s.v")}
+        merged = merge(target, source, ["k"], [WhenMatched(update={"v": F.col("s.v")})], [WhenNotMatched(insert=inserted)])
+        # The three joins shuffle the source and what was matched of it, never the target.
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Bucketed: true") == 2 and plan.count("Exchange hashpartitioning") == 3
+        again = save_bucketed(merged, run_dir(spark, "bucketed"), "k", 8)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(again.inputFiles()) <= 16
+    assert {row.v: row["count"] for row in again.groupBy("v").count().collect()} == {"old": 3500, "new": 1000}
