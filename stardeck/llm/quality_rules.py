@@ -7,10 +7,11 @@ covariance determinant estimate gives centre and scatter of the transformed
 counts, and documents at a large Mahalanobis distance are rejected. Text length
 is not among the features, so long documents are not outliers.
 
-The estimate starts from medians and repeats concentration steps: keep the
-share of rows nearest to the centre, and take mean and covariance of those.
-Each step is two grouped aggregations, so a large source is reduced before the
-shuffle and no group is gathered anywhere. No Python runs on the executors.
+The estimate starts from medians and from the plain covariance, and repeats
+concentration steps until no determinant falls: keep the share of rows nearest to
+the centre, and take mean and covariance of those. Each step is two grouped
+aggregations, so a large source is reduced before the shuffle and no group is
+gathered anywhere. No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stardeck.llm.secrets import let
+from stardeck.operators.skew import salted_join
 from stardeck.session import prepare, read_table, run_dir, save
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,7 +42,8 @@ FEATURES = {
 TOGETHER = {(2, 3): 0.5}
 
 KEPT_SHARE = 0.75
-STEPS = 3
+# A determinant that falls by less than this share has settled.
+SETTLED = 0.001
 # Squared distances of normal rows follow a chi-square distribution with a degree
 # of freedom per feature. Its median, and the distance that one in 10,000 exceeds:
 MEDIAN = 3.357
@@ -96,11 +99,13 @@ def _cell(i: int, j: int) -> str:
 
 
 def inverted(scatter: DataFrame, keep: list[str], size: int) -> DataFrame:
-    """Replace the covariance columns of each row by those of the inverse.
+    """Replace the covariance columns of each row by those of the inverse, and add its determinant as ``volume``.
 
-    Sweeps one pivot after the other over the upper triangle.
+    Sweeps one pivot after the other over the upper triangle; their product is
+    the determinant.
     """
     cells = [(i, j) for i in range(size) for j in range(i, size)]
+    scatter = scatter.withColumn("volume", F.lit(1.0))
     for k in range(size):
         pivot = F.col(_cell(k, k))
         swept = {}
@@ -112,8 +117,9 @@ def inverted(scatter: DataFrame, keep: list[str], size: int) -> DataFrame:
                 swept[_cell(i, j)] = value / pivot
             else:
                 swept[_cell(i, j)] = value - F.col(_cell(i, k)) * F.col(_cell(j, k)) / pivot
-        scatter = scatter.select(*keep, *(value.alias(name) for name, value in swept.items()))
-    return scatter.select(*keep, *((-F.col(_cell(i, j))).alias(_cell(i, j)) for i, j in cells))
+        volume = (F.col("volume") * pivot).alias("volume")
+        scatter = scatter.select(*keep, volume, *(value.alias(name) for name, value in swept.items()))
+    return scatter.select(*keep, "volume", *((-F.col(_cell(i, j))).alias(_cell(i, j)) for i, j in cells))
 
 
 def squared_distance(size: int) -> Column:
@@ -123,40 +129,63 @@ def squared_distance(size: int) -> Column:
     return sum(terms[1:], terms[0])
 
 
+def with_model(rows: DataFrame, model: DataFrame, groups: list[str]) -> DataFrame:
+    """``rows`` with the columns of their group's models. A source with very many rows is spread over tasks."""
+    model = model.withColumn("__of", F.struct(*groups)).drop(*groups)
+    return salted_join(rows.withColumn("__group", F.struct(*groups)), model, "__group", "__of", "inner").drop("__group", "__of")
+
+
 def robust_distances(rows: DataFrame, groups: list[str], floors: list[float], together: dict[tuple[int, int], float]) -> DataFrame:
     """``rows`` with ``distance``: squared, and scaled so that its group's median is ``MEDIAN`` at most.
 
     ``rows`` has features x0, x1, ... and group columns without NULLs. ``floors``
     are the least standard deviations, and ``together`` the correlations that go
     with them. A group of one row has distance 0.
+
+    The estimate of each group starts from its medians and from its plain
+    covariance. Every step keeps the share ``KEPT_SHARE`` of rows nearest to the
+    centre and takes their covariance. The steps end when no determinant falls any
+    more, and the estimate with the smallest one counts.
     """
     size = len(floors)
     least = lambda i, j: floors[i] * floors[j] * (1.0 if i == j else together.get((i, j), 0.0))
     cells = [(i, j) for i in range(size) for j in range(i, size)]
     centres = [f"m{i}" for i in range(size)]
+    scatter = [_cell(i, j) for i, j in cells]
+    kinds = [*groups, "start"]
+    estimate = (
+        *(F.avg(f"x{i}").alias(f"m{i}") for i in range(size)),
+        *((F.covar_pop(f"x{i}", f"x{j}") + least(i, j)).alias(_cell(i, j)) for i, j in cells),
+    )
     medians = rows.groupBy(*groups).agg(*(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)))
-    spread = rows.join(medians, groups).groupBy(*groups, *centres)
+    spread = with_model(rows, medians, groups).groupBy(*groups, *centres)
     spread = spread.agg(*(F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5).alias(f"d{i}") for i in range(size)))
     # The first scatter: squared median deviations (times 1.4826, as for a normal) on the diagonal.
-    model = spread.select(
+    middle = spread.select(
         *groups,
+        F.lit(0).alias("start"),
         *centres,
         *((F.pow(1.4826 * F.col(f"d{i}"), 2) + least(i, j) if i == j else F.lit(least(i, j))).alias(_cell(i, j)) for i, j in cells),
     )
-    for _ in range(STEPS):
-        model = save(inverted(model, [*groups, *centres], size), run_dir(rows.sparkSession, "scatter"))
-        near = rows.join(model, groups).withColumn("distance", squared_distance(size))
-        limit = near.groupBy(*groups).agg(F.percentile_approx("distance", KEPT_SHARE).alias("limit"))
-        kept = near.join(limit, groups).where("distance <= limit").groupBy(*groups)
-        model = kept.agg(
-            *(F.avg(f"x{i}").alias(f"m{i}") for i in range(size)),
-            *((F.covar_pop(f"x{i}", f"x{j}") + least(i, j)).alias(_cell(i, j)) for i, j in cells),
-        )
-    model = save(inverted(model, [*groups, *centres], size), run_dir(rows.sparkSession, "scatter"))
-    found = rows.join(model, groups).withColumn("distance", squared_distance(size))
+    model = middle.union(rows.groupBy(*groups).agg(*estimate).select(*groups, F.lit(1), *centres, *scatter))
+    model = save(inverted(model, [*kinds, *centres], size), run_dir(rows.sparkSession, "scatter"))
+    best = None
+    while True:
+        near = with_model(rows, model, groups).withColumn("distance", squared_distance(size))
+        limit = near.groupBy(*kinds).agg(F.percentile_approx("distance", KEPT_SHARE).alias("limit"))
+        kept = with_model(near, limit, kinds).where("distance <= limit")
+        model = save(inverted(kept.groupBy(*kinds).agg(*estimate), [*kinds, *centres], size), run_dir(rows.sparkSession, "scatter"))
+        if best is not None:
+            smallest = best.groupBy(*kinds).agg(F.min("volume").alias("smallest"))
+            if model.join(smallest, kinds).where(F.col("volume") < (1 - SETTLED) * F.col("smallest")).isEmpty():
+                break
+        best = model if best is None else best.union(model)
+    best = best.groupBy(*groups).agg(F.min(F.struct("volume", *centres, *scatter)).alias("best")).select(*groups, "best.*")
+    found = with_model(rows, best, groups).withColumn("distance", squared_distance(size))
+    found = save(found.select(*rows.columns, "distance"), run_dir(rows.sparkSession, "distances"))
     middle = found.groupBy(*groups).agg(F.percentile_approx("distance", 0.5).alias("middle"))
     scaled = F.col("distance") * MEDIAN / F.greatest("middle", F.lit(MEDIAN))
-    return found.join(middle, groups).select(*rows.columns, scaled.alias("distance"))
+    return with_model(found, middle, groups).select(*rows.columns, scaled.alias("distance"))
 
 
 def judge(
