@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stardeck.operators.skew import heavy_keys, salted_join
-from stardeck.plans import buyers, erasure
+from stardeck.plans import accounts, buyers, erasure
 
 from .conftest import rows_of
 
@@ -49,3 +49,14 @@ def test_only_heavy_keys_are_repeated(spark):
     plain = big.join(small, big["k"] == small["key"], "left")
     assert rows_of(salted_join(big, small, "k", "key", "left", heavy=heavy["k"]).collect()) == rows_of(plain.collect())
     assert heavy_keys(big.limit(0), ["k"]) == {"k": {}}
+
+
+def test_accounts_are_linked_over_several_steps(spark):
+    # Accounts made up for the test.
+    rows = [
+        (5, " A@x.org ", "(555) 010-0001"), (3, "a@X.org", None), (9, "b@x.org", "+1 555 010 0001"), (9, "c@x.org", "12"), (2, "C@x.org", ""),
+        (7, "É@x.org", None), (8, "é@x.org", None), (1, None, None), (6, " ", "12"), (4, "  ", "12"), (None, "a@x.org", None),
+    ]
+    found = accounts.link_accounts(spark.createDataFrame(rows, "userid long, email string, phone string"))
+    alone = {(n, n, 1) for n in (1, 4, 6, 7, 8)}
+    assert rows_of(found.collect()) == rows_of([*alone, *((n, 2, 4) for n in (2, 3, 5, 9))])
