@@ -84,29 +84,27 @@ def load_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset: selected files, data lines read, rows loaded, lines rejected,
     files skipped whole, and whether loaded plus rejected equals lines read.
 
-    The three counts come from the selected lines, the loaded rows and the
-    rejects independently, so a loader that dropped or duplicated lines shows
-    up as unbalanced.
+    The lines read are counted apart from what became of them, so a loader that
+    dropped or duplicated lines shows up as unbalanced. Every line is parsed once.
     """
     lines = ticket_lines(spark, root)
     out = None
     for ds in tickets.DATASETS:
-        result = landed.load(lines, ds)
+        judged = landed.with_skipped_files(landed.parse_lines(lines, ds), ds)
         read = (
             landed.select_files(lines, ds)
             .where(F.col("line_no") > 1)
             .agg(F.countDistinct("file_path").alias("files"), F.count(F.lit(1)).alias("lines_read"))
         )
-        loaded = result.loaded.agg(F.count(F.lit(1)).alias("loaded"))
-        rejected = result.rejected.agg(
-            F.count(F.lit(1)).alias("rejected"),
+        sorted_out = judged.agg(
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"),
+            F.count("reason").alias("rejected"),
             F.countDistinct(F.when(F.col("reason") == landed.FILE_SKIPPED, F.col("file_path"))).alias("files_skipped"),
         )
         tag = F.lit(ds.name).alias("dataset")
         row = (
             read.select(tag, "*")
-            .join(loaded.select(tag, "*"), "dataset")
-            .join(rejected.select(tag, "*"), "dataset")
+            .join(sorted_out.select(tag, "*"), "dataset")
             .withColumn("balanced", F.col("loaded") + F.col("rejected") == F.col("lines_read"))
         )
         out = row if out is None else out.unionByName(row)

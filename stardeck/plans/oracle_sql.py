@@ -19,17 +19,3 @@ def one_per_key(table: str, key: str, columns: Sequence[str]) -> str:
         f"(SELECT {cols} FROM (SELECT {cols}, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS __rn "
         f"FROM {table}) WHERE __rn = 1)"
     )
-
-
-SALES_COLUMNS = (
-    "listid",
-    "sellerid",
-    "buyerid",
-    "eventid",
-    "dateid",
-    "qtysold",
-    "pricepaid",
-    "commission",
-    "saletime",
-)
-UNIQUE_SALES = one_per_key("sales_stg", "salesid", SALES_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stardeck.operators.merge import one_row_per_key
 from stardeck.operators.skew import salted_join
-from stardeck.plans.oracle_sql import UNIQUE_SALES, one_per_key
+from stardeck.plans.oracle_sql import one_per_key
 from stardeck.session import prepare, read_table
 
 TOP_EVENTS = 10
@@ -25,15 +25,16 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def unique_sales(sales: DataFrame) -> DataFrame:
-    return one_row_per_key(sales, ["salesid"])
+def unique_sales(sales: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``salesid`` with the given columns alone, so no others are read or shuffled."""
+    return one_row_per_key(sales.select("salesid", *columns), ["salesid"])
 
 
 def sales_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Tickets, revenue and commission per category and sale month."""
     sales, events, cats = _tables(spark, root, "sales_stg", "events_stg", "category_stg")
     per_event = (
-        unique_sales(sales)
+        unique_sales(sales, "eventid", "saletime", "qtysold", "pricepaid", "commission")
         .groupBy(
             "eventid",
             F.year("saletime").alias("year"),
@@ -60,7 +61,7 @@ def sales_by_category_month(spark: SparkSession, root: str) -> DataFrame:
 def top_events_by_revenue(spark: SparkSession, root: str, n: int = TOP_EVENTS) -> DataFrame:
     """The ``n`` events with the highest revenue (ties: smaller eventid)."""
     sales, events = _tables(spark, root, "sales_stg", "events_stg")
-    per_event = unique_sales(sales).groupBy("eventid").agg(
+    per_event = unique_sales(sales, "eventid", "qtysold", "pricepaid").groupBy("eventid").agg(
         F.coalesce(F.sum("pricepaid"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
         F.sum("qtysold").alias("tickets"),
     )
@@ -75,7 +76,7 @@ def top_events_by_revenue(spark: SparkSession, root: str, n: int = TOP_EVENTS) -
 def seller_commission_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: sales, tickets, revenue, commission and distinct buyers."""
     (sales,) = _tables(spark, root, "sales_stg")
-    return unique_sales(sales).groupBy("sellerid").agg(
+    return unique_sales(sales, "sellerid", "buyerid", "qtysold", "pricepaid", "commission").groupBy("sellerid").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("qtysold").alias("tickets"),
         F.sum("pricepaid").cast("decimal(18,2)").alias("revenue"),
@@ -87,7 +88,7 @@ def seller_commission_summary(spark: SparkSession, root: str) -> DataFrame:
 def listing_sell_through(spark: SparkSession, root: str) -> DataFrame:
     """Tickets listed against tickets sold for every listing."""
     listings, sales = _tables(spark, root, "listings_stg", "sales_stg")
-    sold = unique_sales(sales).groupBy("listid").agg(F.sum("qtysold").alias("sold"))
+    sold = unique_sales(sales, "listid", "qtysold").groupBy("listid").agg(F.sum("qtysold").alias("sold"))
     lst = one_row_per_key(listings.select("listid", "eventid", "numtickets"), ["listid"])
     joined = lst.join(sold, "listid", "left")
     sold_col = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
@@ -104,7 +105,7 @@ def listing_sell_through(spark: SparkSession, root: str) -> DataFrame:
 def event_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     """Tickets sold per event against its venue's seats."""
     sales, events, venues = _tables(spark, root, "sales_stg", "events_stg", "venue_stg")
-    sold = unique_sales(sales).groupBy("eventid").agg(F.sum("qtysold").alias("sold"))
+    sold = unique_sales(sales, "eventid", "qtysold").groupBy("eventid").agg(F.sum("qtysold").alias("sold"))
     ev = one_row_per_key(events.select("eventid", "venueid"), ["eventid"])
     ven = one_row_per_key(venues.select("venueid", "venueseats"), ["venueid"])
     joined = ev.join(sold, "eventid", "left").join(ven, "venueid", "left")
@@ -123,7 +124,7 @@ def event_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales per event and day, including the championship's hot event."""
     (sales,) = _tables(spark, root, "sales_stg")
     return (
-        unique_sales(sales)
+        unique_sales(sales, "eventid", "saletime", "qtysold", "pricepaid")
         .where(F.col("saletime").isNotNull())
         .groupBy("eventid", F.to_date("saletime").alias("day"))
         .agg(
@@ -156,7 +157,7 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     ev = one_row_per_key(events.select("eventid", "catid"), ["eventid"])
     cat = one_row_per_key(cats.select("catid", "catgroup"), ["catid"])
     event_group = ev.join(cat, "catid", "left").select("eventid", "catgroup")
-    priced = unique_sales(sales).where(F.col("pricepaid").isNotNull()).select("eventid", "pricepaid")
+    priced = unique_sales(sales, "eventid", "pricepaid").where(F.col("pricepaid").isNotNull()).select("eventid", "pricepaid")
     # Prices cannot be pre-aggregated before the join, so the hot event is salted.
     labelled = salted_join(priced, event_group.withColumnRenamed("eventid", "_eventid"), "eventid", "_eventid", "left")
     return (
@@ -175,7 +176,7 @@ SALES_BY_CATEGORY_MONTH_SQL = f"""
 SELECT c.catgroup, c.catname, CAST(year(s.saletime) AS INTEGER) AS year, CAST(month(s.saletime) AS INTEGER) AS month,
   count(*) AS sales, CAST(sum(s.qtysold) AS BIGINT) AS tickets,
   CAST(sum(s.pricepaid) AS DECIMAL(18,2)) AS revenue, CAST(sum(s.commission) AS DECIMAL(18,2)) AS commission
-FROM {UNIQUE_SALES} s
+FROM {one_per_key("sales_stg", "salesid", ["eventid", "saletime", "qtysold", "pricepaid", "commission"])} s
 LEFT JOIN {one_per_key("events_stg", "eventid", ["catid"])} e USING (eventid)
 LEFT JOIN {one_per_key("category_stg", "catid", ["catgroup", "catname"])} c ON c.catid = e.catid
 GROUP BY 1, 2, 3, 4
@@ -184,7 +185,7 @@ GROUP BY 1, 2, 3, 4
 TOP_EVENTS_BY_REVENUE_SQL = f"""
 WITH per_event AS (
   SELECT eventid, CAST(coalesce(sum(pricepaid), 0) AS DECIMAL(18,2)) AS revenue, CAST(sum(qtysold) AS BIGINT) AS tickets
-  FROM {UNIQUE_SALES} GROUP BY eventid ORDER BY revenue DESC, eventid LIMIT 10)
+  FROM {one_per_key("sales_stg", "salesid", ["eventid", "qtysold", "pricepaid"])} GROUP BY eventid ORDER BY revenue DESC, eventid LIMIT 10)
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, eventid) AS INTEGER) AS rank, p.eventid, e.eventname, p.revenue, p.tickets
 FROM per_event p LEFT JOIN {one_per_key("events_stg", "eventid", ["eventname"])} e USING (eventid)
 """
@@ -193,11 +194,11 @@ SELLER_COMMISSION_SUMMARY_SQL = f"""
 SELECT sellerid, count(*) AS sales, CAST(sum(qtysold) AS BIGINT) AS tickets,
   CAST(sum(pricepaid) AS DECIMAL(18,2)) AS revenue, CAST(sum(commission) AS DECIMAL(18,2)) AS commission,
   count(DISTINCT buyerid) AS buyers
-FROM {UNIQUE_SALES} GROUP BY sellerid
+FROM {one_per_key("sales_stg", "salesid", ["sellerid", "buyerid", "qtysold", "pricepaid", "commission"])} GROUP BY sellerid
 """
 
 LISTING_SELL_THROUGH_SQL = f"""
-WITH sold AS (SELECT listid, sum(qtysold) AS sold FROM {UNIQUE_SALES} GROUP BY listid)
+WITH sold AS (SELECT listid, sum(qtysold) AS sold FROM {one_per_key("sales_stg", "salesid", ["listid", "qtysold"])} GROUP BY listid)
 SELECT l.listid, l.eventid, l.numtickets AS listed, CAST(coalesce(s.sold, 0) AS BIGINT) AS sold,
   CASE WHEN l.numtickets = 0 THEN NULL ELSE CAST(coalesce(s.sold, 0) AS DOUBLE) / l.numtickets END AS share,
   coalesce(s.sold, 0) > l.numtickets AS oversold
@@ -205,7 +206,7 @@ FROM {one_per_key("listings_stg", "listid", ["eventid", "numtickets"])} l LEFT J
 """
 
 EVENT_FILL_RATE_SQL = f"""
-WITH sold AS (SELECT eventid, sum(qtysold) AS sold FROM {UNIQUE_SALES} GROUP BY eventid)
+WITH sold AS (SELECT eventid, sum(qtysold) AS sold FROM {one_per_key("sales_stg", "salesid", ["eventid", "qtysold"])} GROUP BY eventid)
 SELECT e.eventid, e.venueid, CAST(coalesce(s.sold, 0) AS BIGINT) AS sold, v.venueseats AS seats,
   CASE WHEN v.venueseats IS NULL OR v.venueseats = 0 THEN NULL
        ELSE CAST(coalesce(s.sold, 0) AS DOUBLE) / v.venueseats END AS fill
@@ -217,7 +218,7 @@ LEFT JOIN {one_per_key("venue_stg", "venueid", ["venueseats"])} v ON v.venueid =
 EVENT_DAILY_SALES_SQL = f"""
 SELECT eventid, CAST(saletime AS DATE) AS day, count(*) AS sales, CAST(sum(qtysold) AS BIGINT) AS tickets,
   CAST(sum(pricepaid) AS DECIMAL(18,2)) AS revenue, max(saletime) AS last_sale
-FROM {UNIQUE_SALES} WHERE saletime IS NOT NULL GROUP BY 1, 2
+FROM {one_per_key("sales_stg", "salesid", ["eventid", "saletime", "qtysold", "pricepaid"])} WHERE saletime IS NOT NULL GROUP BY 1, 2
 """
 
 VENUE_EVENTS_LATERAL_SQL = """

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stardeck.functions import text as T
 from stardeck.operators.skew import salted_join
+from stardeck.session import run_dir, save
 
 LANDING_ROOT = "stage/tickets/"
 LOADABLE_SUFFIX = ".csv.gz"
@@ -183,9 +184,14 @@ class LoadResult:
 
 
 def with_skipped_files(parsed: DataFrame, ds: LandedDataset) -> DataFrame:
-    """``parsed`` with a reason for the good lines of files that are left out whole."""
+    """``parsed`` with a reason for the good lines of files that are left out whole.
+
+    The parsed lines are written first, as they are read twice: to find the bad
+    files, and to leave them out.
+    """
     if not ds.skip_file_on_error:
         return parsed
+    parsed = save(parsed, run_dir(parsed.sparkSession, "parsed"))
     bad_files = parsed.where(F.col("reason").isNotNull()).groupBy(F.col("file_path").alias("_bad_file")).agg(F.count(F.lit(1)).alias("_bad_lines"))
     joined = salted_join(parsed, bad_files, "file_path", "_bad_file", "left")
     skipped = F.when(F.col("_bad_file").isNotNull(), F.lit(FILE_SKIPPED))

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stardeck.operators.skew import heavy_keys, salted_join
-from stardeck.plans import accounts, buyers, erasure
+from stardeck.plans import accounts, buyers, erasure, sales_reports
 
 from .conftest import rows_of
 
@@ -60,3 +60,9 @@ def test_accounts_are_linked_over_several_steps(spark):
     found = accounts.link_accounts(spark.createDataFrame(rows, "userid long, email string, phone string"))
     alone = {(n, n, 1) for n in (1, 4, 6, 7, 8)}
     assert rows_of(found.collect()) == rows_of([*alone, *((n, 2, 4) for n in (2, 3, 5, 9))])
+
+
+def test_sales_reports_read_only_their_columns(spark, sf0001):
+    plan = sales_reports.event_fill_rate(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "sales_stg" in line and "ReadSchema" in line]
+    assert scans == ["struct<salesid:bigint,eventid:bigint,qtysold:bigint>"]
