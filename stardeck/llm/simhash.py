@@ -13,12 +13,16 @@ The trees are not broadcast, as their size grows with the corpus; the shuffle
 brings the fingerprints of a shard together, and the trees of all shards in a
 task are grown and searched side by side as arrays. A task passes on one link
 per fingerprint, to the smallest member of its component, never all pairs.
+
+A large group of near-copies puts very many fingerprints into one shard. Such a
+shard is cut into parts of bounded size, each with trees of its own, and every
+two parts meet in a task that searches the trees of one for the other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +37,10 @@ from stardeck.session import read_table, run_dir, save
 BITS = 64
 SEED = 42
 
-# Searches that run side by side; bounds the memory of one step.
+# Places in trees that are visited side by side; bounds the memory of one step.
 SEARCHES = 1 << 15
+# Fingerprints that are searched at a time; a shard with more is cut into parts.
+PART_ROWS = 1 << 14
 
 
 def text_fingerprint(text: str | None, words: int) -> int:
@@ -104,23 +110,26 @@ def grow_trees(prints: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, np.nd
     return parent, edge
 
 
-def close_pairs(prints: np.ndarray, shard: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(prints: np.ndarray, shard: np.ndarray, distance: int, grown: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of a shard that differ in at most ``distance`` bits, in blocks.
 
     ``shard`` is sorted. Each row searches the tree as it stood when the row
-    came, so a pair is found once.
+    came, so a pair is found once. With ``grown``, all rows are of one shard, and
+    the rows from there on search a tree of those before.
     """
-    parent, edge = grow_trees(prints, shard)
+    parent, edge = grow_trees(prints[:grown], shard[:grown])
     keys = parent * (BITS + 1) + edge
     child = np.argsort(keys, kind="stable")
     keys = keys[child]
     roots = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]])
     root = np.repeat(roots, np.diff(np.r_[roots, len(shard)]))
-    for start in range(0, len(prints), SEARCHES):
-        row = np.arange(start, min(start + SEARCHES, len(prints)))
-        node = root[row]
+    waiting = [(np.arange(grown or 0, len(prints)), root[grown or 0 :])]
+    while waiting:
+        row, node = waiting.pop()
         row, node = row[node < row], node[node < row]
-        while len(row):
+        if len(row) > SEARCHES:
+            waiting += [(row[i : i + SEARCHES], node[i : i + SEARCHES]) for i in range(0, len(row), SEARCHES)]
+        elif len(row):
             apart = bits_apart(prints[row], prints[node])
             near = apart <= distance
             if near.any():
@@ -128,18 +137,17 @@ def close_pairs(prints: np.ndarray, shard: np.ndarray, distance: int) -> Iterato
             low = np.searchsorted(keys, node * (BITS + 1) + np.maximum(apart - distance, 0))
             high = np.searchsorted(keys, node * (BITS + 1) + np.minimum(apart + distance, BITS), side="right")
             count = high - low
-            row = np.repeat(row, count)
-            node = child[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-            row, node = row[node < row], node[node < row]
+            below = child[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            waiting.append((np.repeat(row, count), below))
 
 
-def shard_links(shard: np.ndarray, prints: np.ndarray, node: np.ndarray, distance: int) -> pa.RecordBatch:
-    """One link per fingerprint that has a close one in its shard."""
+def shard_links(shard: np.ndarray, prints: np.ndarray, node: np.ndarray, distance: int, grown: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """One link per fingerprint that has a close one in its shard; ``grown`` as in :func:`close_pairs`."""
     labels = np.arange(len(prints))
-    for left, right in close_pairs(prints, shard, distance):
+    for left, right in close_pairs(prints.view(np.uint64), shard, distance, grown):
         labels = lowest_labels(labels, left, right)
     linked = labels != np.arange(len(prints))
-    return pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[labels[linked]])], ["a", "b"])
+    return node[linked], node[labels[linked]]
 
 
 def link_prints(classes: DataFrame, distance: int) -> DataFrame:
@@ -149,25 +157,46 @@ def link_prints(classes: DataFrame, distance: int) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            # Rows come sorted by shard: search what is complete, keep the last shard.
-            shard = batch["shard"].to_numpy()
-            cut = int(np.searchsorted(shard, shard[-1])) if len(shard) else 0
-            if cut or (held and len(shard) and held[-1]["shard"][-1].as_py() != shard[0]):
-                yield whole([*held, batch.slice(0, cut)])
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield whole(held)
-
-    def whole(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(parts)
-        shard, prints, node = (table[name].to_numpy() for name in ("shard", "print", "node"))
-        return shard_links(shard, prints.view(np.uint64), node, distance)
+        """Links inside shards and parts, and the rows of shards in parts with their ``part``."""
+        held, large, part = pa.table({name: pa.array([], pa.int64()) for name in ("shard", "print", "node")}), None, 0
+        pieces = (whole.slice(i, PART_ROWS) for whole in batches for i in range(0, whole.num_rows, PART_ROWS))
+        for batch in chain(pieces, [None]):
+            if batch is not None:
+                held = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(held.schema)])
+                if held.num_rows < PART_ROWS:
+                    continue
+            elif not held.num_rows:
+                return
+            # Rows come sorted by shard. The last shard waits for the rest of its rows, unless it fills a part.
+            shard, prints, node = (held[name].to_numpy() for name in ("shard", "print", "node"))
+            end = int(np.searchsorted(shard, shard[-1])) if batch is not None else len(shard)
+            if not end:
+                large, part, end = shard[0], part + 1 if shard[0] == large else 0, len(shard)
+            elif shard[0] == large:
+                part += 1
+            a, b = shard_links(shard[:end], prints[:end], node[:end], distance)
+            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b), "shard": pa.nulls(len(a), pa.int64()), "part": pa.nulls(len(a), pa.int32()), "print": pa.nulls(len(a), pa.int64())})
+            rows = np.flatnonzero(shard[:end] == large) if large is not None else []
+            if len(rows):
+                yield pa.record_batch({"a": pa.array(node[rows]), "b": pa.nulls(len(rows), pa.int64()), "shard": pa.array(shard[rows]), "part": pa.array(np.full(len(rows), part, dtype=np.int32)), "print": pa.array(prints[rows])})
+            held = held.slice(end)
+
+    def search_parts(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        grown = int(np.searchsorted(group["part"].to_numpy(), key[2].as_py()))
+        a, b = shard_links(*(group[name].to_numpy() for name in ("shard", "print", "a")), distance, grown)
+        return pa.table({"a": a, "b": b})
 
     shards = classes.select(F.explode(block_keys(F.col("print"), distance)).alias("shard"), "print", "node")
-    return shards.repartition("shard").sortWithinPartitions("shard", "node").mapInArrow(search, "a long, b long")
+    ordered = shards.repartition("shard").sortWithinPartitions("shard", "node")
+    found = save(ordered.mapInArrow(search, "a long, b long, shard long, part int, print long"), run_dir(classes.sparkSession, "print-links"))
+    rows = found.where("shard is not null")
+    last = rows.groupBy("shard").agg(F.max("part").alias("last")).where("last > 0")
+    other = F.explode(F.expr("filter(sequence(0, last), x -> x != part)"))
+    pairs = rows.join(last, "shard").select("shard", "part", "print", "a", other.alias("other"))
+    pairs = pairs.withColumns({"one": F.least("part", "other"), "two": F.greatest("part", "other")})
+    across = pairs.groupBy("shard", "one", "two").applyInArrow(search_parts, "a long, b long")
+    return found.where("shard is null").select("a", "b").union(across)
 
 
 def print_components(prints: DataFrame, distance: int) -> DataFrame:

@@ -36,6 +36,20 @@ def test_trees_find_every_close_pair():
     assert found == {(a, b) for a, b in want.tolist() if a < b}
 
 
+def test_large_shards_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PART_ROWS", 300)
+    rng = np.random.default_rng(3)
+    flips = lambda n, most: np.array([sum(1 << int(bit) for bit in rng.choice(20, rng.integers(0, most), replace=False)) for _ in range(n)], dtype=np.uint64)
+    # One wide group whose members agree on 44 bits, two narrow ones, and strangers.
+    centres = rng.integers(0, 1 << 63, 3, dtype=np.uint64)
+    prints = np.unique(np.concatenate([centres[0] ^ flips(2500, 12), centres[1] ^ flips(60, 3), centres[2] ^ flips(60, 3), rng.integers(0, 1 << 63, 400, dtype=np.uint64)]))
+    rng.shuffle(prints)
+    rows = spark.createDataFrame(list(enumerate(prints.view(np.int64).tolist())), "node long, print long")
+    got = {row.print: row.component for row in simhash.print_components(rows, 3).collect()}
+    want = brute_components(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3)
+    assert [got[p] for p in prints.view(np.int64).tolist()] == want.tolist()
+
+
 def test_documents_link_by_few_bits(spark):
     rng = np.random.default_rng(4)
     words = [f"w{i}" for i in range(500)]
