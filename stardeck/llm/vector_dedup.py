@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from stardeck.llm.components import connected_components, lowest_labels
 from stardeck.operators.skew import salted_join
@@ -39,7 +40,7 @@ from stardeck.session import prepare, read_table, run_dir, save
 SAMPLE_ROWS = 20_000
 LEAST_SAMPLE = 8
 LEAF_ROWS = 400
-TREES = 8
+TREES = 6
 # Half the width, along a split's direction, within which rows go both ways, as
 # a share of the distance between vectors that just link.
 SPILL = 0.04
@@ -142,8 +143,8 @@ class Forest:
         return region, cells
 
 
-def unit(vectors: list, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of length one in double precision, and which rows have a direction.
+def as_rows(vectors: list, width: int | None = None) -> np.ndarray:
+    """Vectors as the rows of an array in double precision, with zeros for those without a direction.
 
     Rows that are NULL, zero, or hold NULL or non-finite components have none,
     nor have rows with more or fewer than ``width`` components (if not given: as
@@ -155,10 +156,15 @@ def unit(vectors: list, width: int | None = None) -> tuple[np.ndarray, np.ndarra
         width = max(lengths, key=lambda n: (lengths[n], -n), default=1)
     whole = np.array([v if v is not None and len(v) == width else np.zeros(width) for v in rows]).reshape(-1, width)
     whole[~np.isfinite(whole).all(axis=1)] = 0.0
-    peak = np.abs(whole).max(axis=1, initial=0.0)
-    whole = whole / np.where(peak > 0, peak, 1.0)[:, None]
-    length = np.linalg.norm(whole, axis=1)
-    return whole / np.where(length > 0, length, 1.0)[:, None], length > 0
+    return whole
+
+
+def unit(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of length one, and which rows have a direction."""
+    peak = np.abs(rows).max(axis=1, initial=0.0)
+    rows = rows / np.where(peak > 0, peak, 1.0)[:, None]
+    length = np.linalg.norm(rows, axis=1)
+    return rows / np.where(length > 0, length, 1.0)[:, None], length > 0
 
 
 def dense_regions(sample: np.ndarray, around: float, inside: float, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -256,19 +262,24 @@ def part_links(ids: np.ndarray, copies: np.ndarray, rows: np.ndarray, sides: lis
     return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(count[found]), pa.array(ids[labels[found]])], ["id", "n", "low"])
 
 
-def placed(rows: DataFrame, forest: Forest) -> DataFrame:
-    """One row per vector: ``id``, ``copies``, ``unit`` (packed), its ``region`` or -1, and its ``cells``."""
+def placed(rows: DataFrame, forest: Forest, kind: str) -> DataFrame:
+    """One row per vector: ``id``, ``copies``, ``packed``, its ``region`` or -1, and its ``cells``.
+
+    Components are packed as numbers of ``kind``, that of the table, as every
+    vector travels once per cell.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(i, BLOCK) for whole in batches for i in range(0, whole.num_rows, BLOCK)):
-            vectors, sound = unit(batch["vector"].to_pylist(), forest.centres.shape[1])
-            ids, vectors = batch["id"].to_numpy()[sound], vectors[sound]
-            region, cells = forest.cells_of(vectors)
-            packed = pa.array([v.tobytes() for v in vectors], pa.binary())
+            vectors = as_rows(batch["vector"].to_pylist(), forest.centres.shape[1])
+            directions, sound = unit(vectors)
+            ids = batch["id"].to_numpy()[sound]
+            region, cells = forest.cells_of(directions[sound])
+            packed = pa.array([v.tobytes() for v in vectors[sound].astype(kind)], pa.binary())
             columns = [pa.array(ids), batch["copies"].filter(pa.array(sound)), packed, pa.array(region, pa.int32()), pa.array(cells, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "unit", "region", "cells"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "packed", "region", "cells"])
 
-    return rows.mapInArrow(place, "id long, copies long, unit binary, region int, cells array<int>")
+    return rows.mapInArrow(place, "id long, copies long, packed binary, region int, cells array<int>")
 
 
 def in_parts(spread: DataFrame, forest: Forest) -> DataFrame:
@@ -290,7 +301,7 @@ def in_parts(spread: DataFrame, forest: Forest) -> DataFrame:
         "to": F.col("members") + F.when(F.col("visits"), 0).otherwise(F.col("visitors")) - 1,
     })
     rows = rows.where("from <= to").withColumn("other", F.explode(F.sequence("from", "to")))
-    return rows.select("cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "id", "copies", "unit", "cells")
+    return rows.select("cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "id", "copies", "packed", "cells")
 
 
 def similar_vectors(table: DataFrame, similarity: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -307,17 +318,19 @@ def similar_vectors(table: DataFrame, similarity: float = 0.9, key: str = "vec_i
     different = rows.where("id is not null and vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     different = save(different, run_dir(spark, "vectors"))
     chosen = different.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector")
-    sample, sound = unit([row["vector"] for row in chosen.collect()])
+    sample, sound = unit(as_rows([row["vector"] for row in chosen.collect()]))
     links = spark.createDataFrame([], "id long, n long, low long")
     if sound.any():
         forest = fit_forest(sample[sound], different.count(), similarity)
-        spread = save(placed(different, forest), run_dir(spark, "cells"))
+        kind = "float32" if different.schema["vector"].dataType.elementType == FloatType() else "float64"
+        spread = save(placed(different, forest, kind), run_dir(spark, "cells"))
         leaves = forest.leaves
 
         def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             cell, one, two = (k.as_py() for k in key)
             group = group.sort_by("id")
-            vectors = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(group.num_rows, -1)
+            packed = np.frombuffer(b"".join(group["packed"].to_pylist()), dtype=kind)
+            vectors, _ = unit(packed.reshape(group.num_rows, -1).astype(np.float64))
             sides = [np.flatnonzero(group["part"].to_numpy() == part) for part in sorted({one, two})]
             cells = group["cells"].to_pylist() if cell < leaves else None
             return pa.Table.from_batches([part_links(group["id"].to_numpy(), group["copies"].to_numpy(), vectors, sides, similarity, cell, cells)])

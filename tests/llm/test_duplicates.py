@@ -105,7 +105,7 @@ def test_vectors_link_by_cosine(spark):
     odd = [None, [0.0] * 24, [None] + [1.0] * 23, [float("nan")] + [1.0] * 23, [float("inf")] + [1.0] * 23, [], [2e200] * 24, [1e-200] * 24]
     rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors + odd)], "vec_id long, embedding array<double>, n long")
     got = {row.vec_id: row for row in vector_dedup.similar_vectors(rows).collect()}
-    unit, sound = vector_dedup.unit(vectors + odd)
+    unit, sound = vector_dedup.unit(vector_dedup.as_rows(vectors + odd))
     close = (unit @ unit.T >= 0.9) & sound[:, None] & sound[None, :]
     np.fill_diagonal(close, False)
     assert len(got) == len(unit)
@@ -115,16 +115,38 @@ def test_vectors_link_by_cosine(spark):
     assert vector_dedup.similar_vectors(rows.where(F.col("vec_id") < 0)).count() == 0
 
 
+def test_a_forest_for_a_million_vectors_keeps_weak_links():
+    rng = np.random.default_rng(10)
+    forest = vector_dedup.fit_forest(vector_dedup.unit(rng.normal(size=(vector_dedup.SAMPLE_ROWS, 64)))[0], 1_000_000, 0.9)
+    one, _ = vector_dedup.unit(rng.normal(size=(1500, 64)))
+    aside = rng.normal(size=one.shape)
+    aside, _ = vector_dedup.unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    cosine = rng.uniform(0.9, 0.92, size=(len(one), 1))
+    other = cosine * one + np.sqrt(1 - cosine**2) * aside
+    cells = [list(map(set, forest.cells_of(rows)[1])) for rows in (one, other)]
+    assert np.mean([bool(a & b) for a, b in zip(*cells)]) > 0.97
+
+
+def test_single_precision_vectors_link_alike(spark):
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(300, 16)).astype(np.float32)
+    vectors[150:] = vectors[:150] + np.float32(0.2) * rng.normal(size=(150, 16)).astype(np.float32)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    got = {row.vec_id: row.n_links for row in vector_dedup.similar_vectors(rows).collect()}
+    unit, _ = vector_dedup.unit(vectors.astype(np.float64))
+    assert [got[i] for i in range(300)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_dense_vectors_keep_all_links(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "PART_ROWS", 700, raising=False)
     rng = np.random.default_rng(8)
-    around = lambda n, degrees: np.tan(np.radians(degrees)) * vector_dedup.unit(list(rng.normal(size=(n, 64))))[0]
-    centre = vector_dedup.unit([rng.normal(size=64)])[0]
+    around = lambda n, degrees: np.tan(np.radians(degrees)) * vector_dedup.unit(rng.normal(size=(n, 64)))[0]
+    centre = vector_dedup.unit(rng.normal(size=(1, 64)))[0]
     # Most pairs of the wide group just link; the narrow one lies inside it.
     vectors = np.concatenate([centre + around(2500, 17), centre + around(300, 8), rng.normal(size=(1200, 64))])
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
     got = {row.vec_id: row for row in vector_dedup.similar_vectors(rows).collect()}
-    unit, _ = vector_dedup.unit(list(vectors))
+    unit, _ = vector_dedup.unit(vectors)
     close = unit @ unit.T >= 0.9
     np.fill_diagonal(close, False)
     assert [got[i].n_links for i in range(len(unit))] == close.sum(axis=1).tolist()
