@@ -173,7 +173,8 @@ def dense_regions(sample: np.ndarray, around: float, inside: float, least: int)
     A centre is the mean of the rows within cosine ``around`` of one of them;
     rows with the most such neighbours come first.
     """
-    sizes = np.concatenate([(sample[i : i + BLOCK] @ sample.T >= around).sum(axis=1) for i in range(0, len(sample), BLOCK)] or [[]])
+    step = BLOCK // 8
+    sizes = np.concatenate([(sample[i : i + step] @ sample.T >= around).sum(axis=1) for i in range(0, len(sample), step)] or [[]])
     centres, free = [], np.ones(len(sample), dtype=bool)
     for row in np.argsort(-sizes, kind="stable"):
         if sizes[row] < least:
