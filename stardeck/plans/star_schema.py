@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stardeck.operators import audit
 from stardeck.functions.keys import ETL_ACTOR, landing_day, surrogate_key
-from stardeck.operators.skew import salted_join
+from stardeck.operators.skew import heavy_keys, salted_join
 from stardeck.operators.star import StarTable, key_table, load_star_table
 from stardeck.plans import tickets
 from stardeck.plans.loading import ticket_lines, write_staging
@@ -266,6 +266,11 @@ def last_merged(staged: DataFrame, spec: StarTable) -> DataFrame:
     )
 
 
+def heavy_foreign_ids(staged: DataFrame, spec: StarTable) -> dict[str, dict[int, int]]:
+    """Per foreign id column, the ids that lookups must spread over several tasks."""
+    return heavy_keys(staged, sorted({lk.fk for lk in spec.lookups})) if spec.lookups else {}
+
+
 def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """The star schema after loading each night's landed files and merging them.
 
@@ -283,7 +288,8 @@ def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
       before the night that last merged the fact row (dimensions and earlier
       facts merge before it on the same night).
 
-    One aggregation per table and one salted join per lookup; nothing is looped.
+    One aggregation per table and one join per lookup, salted for the ids with a
+    large share of the rows; nothing is looped.
     """
     def stage(spec: StarTable) -> DataFrame:
         ds = tickets.DATASET_BY_TABLE[spec.staging]
@@ -301,11 +307,12 @@ def refresh_star_nightly(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     def build(spec: StarTable) -> DataFrame:
         rows = last_merged(staged[spec.name], spec)
+        heavy = heavy_foreign_ids(staged[spec.name], spec)
         for lk in spec.lookups:
             parent = first_night[lk.parent].withColumnsRenamed(
                 {"__pid": f"__{lk.key}_pid", "__parent_night": f"__{lk.key}_night"}
             )
-            rows = salted_join(rows, parent, lk.fk, f"__{lk.key}_pid", "left").withColumn(
+            rows = salted_join(rows, parent, lk.fk, f"__{lk.key}_pid", "left", heavy=heavy[lk.fk]).withColumn(
                 lk.key,
                 F.when(F.col(f"__{lk.key}_night") <= F.col("last_night"), surrogate_key(F.col(lk.fk))),
             )
