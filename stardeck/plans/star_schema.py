@@ -362,13 +362,17 @@ def nightly_star_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_keys(
-    fact: DataFrame, spec: StarTable, merged: DataFrame, parents: Mapping[str, DataFrame]
+    fact: DataFrame,
+    spec: StarTable,
+    merged: DataFrame,
+    parents: Mapping[str, DataFrame],
+    heavy: Mapping[str, Mapping[int, int]] | None = None,
 ) -> DataFrame:
     """``fact`` with its NULL lookup keys filled where the parent row exists by now.
 
     ``merged`` holds, per natural id, the staged row that last merged into the
     fact. Only fact rows with a NULL key take part in the lookups; keys already
-    set stay as they are.
+    set stay as they are. ``heavy`` is what :func:`heavy_foreign_ids` found in staging.
     """
     unresolved = F.lit(False)
     for key in spec.lookup_keys:
@@ -380,7 +384,7 @@ def repair_keys(
         # Only ids still to be looked up, so that rows with a key do not meet in the join.
         rows = rows.withColumn("__wanted", F.when(F.col(lk.key).isNull(), F.col(f"__{lk.key}")))
         rows = (
-            salted_join(rows, parent, "__wanted", "__parent", "left")
+            salted_join(rows, parent, "__wanted", "__parent", "left", heavy=(heavy or {}).get(lk.fk))
             .withColumn(lk.key, F.coalesce(lk.key, "__found"))
             .drop("__wanted", "__parent", "__found")
         )
@@ -407,8 +411,9 @@ def fact_key_repair(spark: SparkSession, root: str) -> DataFrame:
     parents = {spec.staging: parent_keys_from_target(spec, star[spec.name]) for spec in tickets.STAR_TABLES}
 
     def repair(spec: StarTable) -> DataFrame:
-        merged = last_merged(spark.read.parquet(f"{folder}/staging/{spec.staging}"), spec)
-        return save(repair_keys(star[spec.name], spec, merged, parents), f"{folder}/repaired/{spec.name}")
+        staged = spark.read.parquet(f"{folder}/staging/{spec.staging}")
+        repaired = repair_keys(star[spec.name], spec, last_merged(staged, spec), parents, heavy_foreign_ids(staged, spec))
+        return save(repaired, f"{folder}/repaired/{spec.name}")
 
     repaired = run_concurrently({spec.name: (lambda spec=spec: repair(spec)) for spec in tickets.FACTS})
     report = None

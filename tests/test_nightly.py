@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from stardeck.functions.keys import landing_day
+from stardeck.operators.skew import salted_join
 from stardeck.operators.star import load_star_table
 from stardeck.plans import nightly, star_schema, tickets
 from stardeck.sources import landed
@@ -59,3 +60,15 @@ def test_a_night_reads_only_new_rows_and_equals_the_full_rebuild(spark, sf0001,
             assert rows_of(nightly.target(spark, store, spec).collect()) == rows_of(whole[spec.name].collect()), spec.name
         else:
             assert whole[spec.name].isEmpty()
+
+
+def test_parents_are_repeated_for_heavy_ids_only(spark, sf0001, tmp_path, monkeypatch):
+    given = []
+
+    def join(*args, heavy=None, **kwargs):
+        given.append(heavy)
+        return salted_join(*args, heavy=heavy, **kwargs)
+
+    monkeypatch.setattr(star_schema, "salted_join", join)
+    star_schema.fact_key_repair(spark, sf0001).collect()
+    assert given == [{}] * 22
