@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stardeck.session import run_concurrently, run_dir, save, work_dir
+from stardeck.session import prepare, run_concurrently, run_dir, save, work_dir
 
 
 def test_run_dirs_are_fresh_and_under_the_checkpoint_folder(spark):
@@ -33,3 +33,11 @@ def test_register_tables_for_sql(spark, sf001):
     register_tables(spark, sf001, STAGING_TABLES)
     n = spark.sql("SELECT count(*) AS n FROM sales_stg s JOIN events_stg e USING (eventid)").first().n
     assert n > 0
+
+
+def test_a_small_file_of_many_ids_is_not_broadcast_for_its_size_on_disk(spark, tmp_path):
+    prepare(spark)
+    spark.range(2_000_000).selectExpr("id % 1000000 AS id").coalesce(1).write.parquet(str(tmp_path / "ids"))
+    ids = spark.read.parquet(str(tmp_path / "ids"))
+    size = ids._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(size)) >= 2_000_000 * 8
