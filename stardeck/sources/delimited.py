@@ -5,7 +5,8 @@ is fixed by this module rather than by writer defaults: NULL is an empty
 field, an empty string is ``""``, text holding the delimiter, a quote or a
 line break is enclosed in double quotes with quotes doubled, booleans are
 ``true``/``false`` and timestamps ``yyyy-MM-dd HH:mm:ss`` with a fraction only
-when there is one. Every task writes its own file, each with a header line.
+when there is one. Every task writes files of its own, each with a header line. As one task
+must read a gzip file whole, a file holds a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from stardeck.sources.landed import LandedDataset
 from stardeck.sources.records import read_records
 
 
+ROWS_PER_FILE = 500_000
+
+
 def render(col: Column, dtype: T.DataType) -> Column:
     """Text of a value as written to a delimited file."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -43,6 +47,7 @@ def write_delimited(df: DataFrame, folder: str, delimiter: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("compression", "gzip")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(folder)
     )
 

@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from stardeck.sources import delimited
 from stardeck.plans import tickets
 from stardeck.plans.loading import load_new_sales_files, record_loaded_files
 from stardeck.sources import landed
@@ -209,3 +210,10 @@ def test_list_files_and_query_in_place(spark, tmp_path):
     listed = list_files(spark, folder, "*.json")
     assert listed.count() >= 1 and set(listed.columns) == {"path", "length", "modificationTime"}
     assert query_files(spark, folder, "json").count() == 5
+
+
+def test_a_large_table_is_written_as_several_gzip_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 10)
+    delimited.write_delimited(spark.range(35).coalesce(1), str(tmp_path / "t"), "|")
+    assert len(list((tmp_path / "t").glob("*.csv.gz"))) == 4
+    assert spark.read.option("header", True).csv(str(tmp_path / "t")).count() == 35
