@@ -146,9 +146,13 @@ def venue_events_lateral(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_buyers_per_event(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct buyers per event, estimated with HyperLogLog++ (1% standard error)."""
+    """Distinct buyers per event, estimated with HyperLogLog sketches (0.8% standard error).
+
+    A sketch holds the few buyers of a small event as they are and grows with them,
+    so many small events take little memory.
+    """
     (sales,) = _tables(spark, root, "sales_stg")
-    return sales.groupBy("eventid").agg(F.approx_count_distinct("buyerid", 0.01).alias("buyers"))
+    return sales.groupBy("eventid").agg(F.hll_sketch_estimate(F.hll_sketch_agg("buyerid", F.lit(14))).alias("buyers"))
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -66,3 +66,23 @@ def test_sales_reports_read_only_their_columns(spark, sf0001):
     plan = sales_reports.event_fill_rate(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     scans = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "sales_stg" in line and "ReadSchema" in line]
     assert scans == ["struct<salesid:bigint,eventid:bigint,qtysold:bigint>"]
+
+
+def test_events_bought_together_is_the_same_when_every_event_is_heavy(spark, sf0001, monkeypatch):
+    whole = rows_of(buyers.events_bought_together(spark, sf0001).collect())
+    monkeypatch.setattr(buyers, "BASKETS_PER_TASK", 20)
+    monkeypatch.setattr(buyers, "PAIRS_PER_TASK", 500)
+    assert rows_of(buyers.events_bought_together(spark, sf0001).collect()) == whole and whole
+
+
+def test_no_row_per_pair_of_events_is_shuffled(spark, sf0001):
+    plan = buyers.events_bought_together(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_many_small_events_are_counted_in_growing_sketches(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id % 1000 AS eventid", "id AS buyerid")
+    rows.write.parquet(str(tmp_path / "sales_stg.parquet"))
+    found = sales_reports.approx_distinct_buyers_per_event(spark, str(tmp_path))
+    assert {row.buyers for row in found.collect()} == {3} and found.count() == 1000
+    assert "hll_sketch_agg" in found._jdf.queryExecution().optimizedPlan().toString()
