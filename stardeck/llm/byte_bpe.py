@@ -8,6 +8,9 @@ long the pre-token is, and joined pairs are skipped when they surface instead
 of being searched for. A pre-token of n bytes takes about n log n steps, where
 rescanning all pairs after each merge takes n squared.
 
+Most pre-tokens are words of a few bytes. They are merged side by side, as rows of
+one table: each step joins the first pair of lowest rank in every word at once.
+
 NULL and empty texts encode to no ids. Ids come packed as little-endian
 unsigned 32-bit integers in a binary column.
 """
@@ -17,10 +20,12 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +45,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 
+# Bytes of the longest words that are merged side by side.
+LONGEST_WORD = 40
+
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file: one base64 token and its rank per line."""
@@ -132,16 +140,85 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class WordMerger:
+    """Merge many short pre-tokens at once."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        # No token has this rank; it also stands before and after each word.
+        self.none = none = max(ranks.values()) + 1
+        self.byte_ids = np.array([ranks.get(bytes([i]), none) for i in range(256)], dtype=np.int64)
+        joined = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    joined[left * (none + 1) + right] = rank
+        # The last entry is above all pairs, so that each search ends at an entry.
+        self.pairs = np.array([*sorted(joined), (none + 1) ** 2], dtype=np.int64)
+        self.ranks = np.array([*map(joined.__getitem__, self.pairs[:-1].tolist()), none], dtype=np.int64)
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair of ids joins to."""
+        wanted = left * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.ranks[at], self.none)
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of each word."""
+        if not words:
+            return []
+        none, sizes = self.none, np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        width = int(sizes.max()) + 2
+        column = np.arange(width)
+        inside = (column > 0) & (column <= sizes[:, None])
+        ids = np.full(inside.shape, none)
+        ids[inside] = self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        rank = np.full(inside.shape, none)
+        rank[:, :-1] = self.rank_of(ids[:, :-1], ids[:, 1:])
+        # Parts form linked lists; joined parts and the places around a word have no id.
+        flat_ids, flat_rank = ids.ravel(), rank.ravel()
+        after, before = np.arange(1, ids.size + 1), np.arange(-1, ids.size - 1)
+        rows = np.arange(len(words))
+        while rows.size:
+            at = rows * width + rank[rows].argmin(axis=1)
+            found = flat_rank[at] < none
+            rows, at = rows[found], at[found]
+            right = after[at]
+            end = after[right]
+            after[at], before[end] = end, at
+            flat_ids[at], flat_ids[right], flat_rank[right] = flat_rank[at], none, none
+            flat_rank[at] = self.rank_of(flat_ids[at], flat_ids[end])
+            left = before[at]
+            flat_rank[left] = self.rank_of(flat_ids[left], flat_ids[at])
+        kept = ids < none
+        packed = ids[kept].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> TextEncoder:
     """Function from texts to their packed ids."""
     split = regex.compile(pattern).findall
-
-    def merge(token: str) -> bytes:
-        ids = merge_bytes(token.encode(), ranks)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    merge_words = WordMerger(ranks)
+
+    def merge(tokens: list[str]) -> Iterator[bytes]:
+        pieces = [token.encode() for token in tokens]
+        words = iter(merge_words([piece for piece in pieces if len(piece) <= LONGEST_WORD]))
+        for piece in pieces:
+            if len(piece) <= LONGEST_WORD:
+                yield next(words)
+            else:
+                ids = merge_bytes(piece, ranks)
+                yield struct.pack(f"<{len(ids)}I", *ids)
 
     known = KnownWords(merge)
-    return TextEncoder(lambda text: b"".join(map(known.__getitem__, split(text))))
+
+    def encode(texts: list[str]) -> Iterator[bytes]:
+        tokens = list(map(split, texts))
+        ids = iter(known.of(list(chain.from_iterable(tokens))))
+        return (b"".join(islice(ids, len(some))) for some in tokens)
+
+    return TextEncoder(encode)
 
 
 @lru_cache(maxsize=1)
@@ -150,16 +227,27 @@ def shared_encoder(rank_data: bytes) -> TextEncoder:
     return text_encoder(parse_ranks(rank_data))
 
 
-def text_decoder(ranks: dict[bytes, int]):
+def text_decoder(ranks: dict[bytes, int]) -> Callable[[bytes | None], bytes]:
     """Function from packed ids to the bytes they stand for."""
     token = {rank: piece for piece, rank in ranks.items()}
+    tokens = pa.array(map(token.get, range(max(token) + 1)), pa.large_binary())
 
     def decode(ids: bytes | None) -> bytes:
-        return b"".join(map(token.__getitem__, struct.unpack(f"<{len(ids) // 4}I", ids))) if ids else b""
+        if not ids:
+            return b""
+        found = tokens.take(pa.array(np.frombuffer(ids, dtype="<u4")))
+        _, edges, data = found.buffers()
+        return data[: np.frombuffer(edges, dtype=np.int64)[len(found)]].to_pybytes()
 
     return decode
 
 
+@lru_cache(maxsize=1)
+def shared_decoder(rank_data: bytes) -> Callable[[bytes | None], bytes]:
+    """The decoder of this Python worker."""
+    return text_decoder(parse_ranks(rank_data))
+
+
 def read_rank_file(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -182,7 +270,7 @@ def decode(ids: Column, rank_data: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = text_decoder(parse_ranks(rank_data))
+        one = shared_decoder(rank_data)
         for packed in batches:
             yield pa.array([one(x) for x in packed.to_pylist()], pa.binary())
 

@@ -3,12 +3,14 @@
 Byte-level tokenizers split a text before they merge anything, and they always
 split before a single space or line break between two visible characters. Texts
 are therefore cut there, each different piece of a batch is looked up once, and
-the ids of all pieces are put together as arrays.
+the ids of all pieces are put together as arrays. Pieces that are new go to the
+tokenizer in groups, as it takes many short strings at once much faster than one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +25,48 @@ CAPACITY = 500_000
 # Characters that are encoded together; bounds the memory of the arrays.
 CHARACTERS = 4_000_000
 
+# Characters of new pieces that a tokenizer gets at once.
+NEW_CHARACTERS = 100_000
+
+
+def in_groups(texts: Iterable[str], characters: int = NEW_CHARACTERS) -> Iterator[list[str]]:
+    """Texts in order, in lists of about so many characters; a longer text ends its list."""
+    group: list[str] = []
+    size = 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= characters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
 
 class KnownWords(dict):
-    """``words[piece]`` encodes a piece the first time and remembers the result.
+    """``of(pieces)`` encodes pieces the first time and remembers the results.
 
-    It is emptied when ``capacity`` entries are reached, which bounds its
-    memory; frequent words come back at once.
+    ``encode`` takes a list of pieces. The memory is emptied when ``capacity``
+    entries are reached, which bounds it; frequent words come back at once.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], capacity: int = CAPACITY):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = CAPACITY):
         super().__init__()
         self.encode, self.capacity = encode, capacity
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
-        if len(piece) <= LONGEST_KEPT:
-            if len(self) >= self.capacity:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def of(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of each piece."""
+        found = list(map(self.get, pieces))
+        new = dict.fromkeys(piece for piece, ids in zip(pieces, found) if ids is None)
+        if not new:
+            return found
+        for group in in_groups(new):
+            new.update(zip(group, self.encode(group)))
+        if len(self) + len(new) > self.capacity:
+            self.clear()
+        kept = ((piece, ids) for piece, ids in new.items() if len(piece) <= LONGEST_KEPT)
+        self.update(islice(kept, self.capacity))
+        return [new[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
 
 
 def evenly_spaced(text: str) -> bool:
@@ -54,13 +79,13 @@ def evenly_spaced(text: str) -> bool:
 class TextEncoder:
     """Turn texts into packed ids (little-endian, 32 bits each).
 
-    ``encode`` gives the packed ids of any string; it is called for pieces of a
-    text that a tokenizer would split off anyway.
+    ``encode`` gives the packed ids of each string of a list; it is called for whole
+    texts and for pieces of a text that a tokenizer would split off anyway.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], capacity: int = CAPACITY):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = CAPACITY):
         self.encode = encode
-        self.pieces = KnownWords(lambda piece: encode(piece if piece[0] == "\n" else " " + piece), capacity)
+        self.pieces = KnownWords(lambda new: encode([piece if piece[0] == "\n" else " " + piece for piece in new]), capacity)
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Packed ids of each text, in order; none for NULL and empty texts."""
@@ -77,14 +102,16 @@ class TextEncoder:
     def _encoded(self, texts: list[str]) -> Iterator[bytes]:
         even = [evenly_spaced(text) for text in texts]
         joined = self._joined([text for text, plain in zip(texts, even) if plain]) if any(even) else iter(())
+        uneven = in_groups(text for text, plain in zip(texts, even) if text and not plain)
+        others = chain.from_iterable(map(self.encode, uneven))
         for text, plain in zip(texts, even):
-            yield next(joined) if plain else self.encode(text) if text else b""
+            yield next(joined) if plain else next(others) if text else b""
 
     def _joined(self, texts: list[str]) -> Iterator[bytes]:
         # A line break goes with the word after it, and one is put before each text.
         lists = pc.split_pattern(pa.array([f"\n{text}".replace("\n", " \n")[1:] for text in texts], pa.large_string()), " ")
         words = lists.flatten().dictionary_encode()
-        known = list(map(self.pieces.__getitem__, words.dictionary.to_pylist()))
+        known = self.pieces.of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids = np.frombuffer(b"".join(known), dtype="<u4")
         sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
         starts, codes = np.cumsum(sizes) - sizes, words.indices.to_numpy()

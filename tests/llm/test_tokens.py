@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stardeck.llm import byte_bpe, packing
+from stardeck.llm.word_cache import TextEncoder
 
 PIECES = ["a", "b", "aa", " ", "  ", "\n", "'s", "'", "\x1c", "\x85", "é", "1", "!", "the", "\t", "ing", "　", " x", " y", "\nz", "<|endoftext|>"]
 
@@ -39,6 +40,28 @@ def test_ids_equal_the_library_and_decode_to_the_text(rank_data):
         assert decode(ids) == text.encode()
 
 
+def test_words_merged_side_by_side_equal_words_merged_alone(rank_data):
+    ranks = byte_bpe.parse_ranks(rank_data)
+    pick = random.Random(8)
+    words = ["".join(pick.choices("aeinrst é'1!", k=pick.randrange(1, 30))).encode() for _ in range(2000)] + [b"\xff", b" "]
+    merged = byte_bpe.WordMerger(ranks)(words)
+    assert [unpacked(ids) for ids in merged] == [byte_bpe.merge_bytes(word, ranks) for word in words]
+    assert byte_bpe.WordMerger(ranks)([]) == []
+
+
+def test_new_words_are_encoded_together_and_known_ones_not_again():
+    asked = []
+
+    def encode(pieces):
+        asked.append(pieces)
+        return [struct.pack("<II", 0, len(piece)) if piece[0] == "\n" else struct.pack("<I", len(piece)) for piece in pieces]
+
+    encoder = TextEncoder(encode)
+    assert [unpacked(ids) for ids in encoder(["one four one", "four seven"])] == [[4, 5, 4], [5, 6]]
+    assert [unpacked(ids) for ids in encoder(["one seven four"])] == [[4, 6, 5]]
+    assert asked == [["\none", " four", " one", "\nfour", " seven"]]
+
+
 def test_rank_queue_pops_by_rank_then_position():
     queue, pick = byte_bpe.RankQueue(), random.Random(1)
     pushed = [(pick.randrange(70_000), pick.randrange(50)) for _ in range(500)]
