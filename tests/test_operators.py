@@ -165,6 +165,16 @@ def test_fact_orphans_get_null_keys_and_audit_columns(spark):
     assert second[2].updated_date is None
 
 
+def test_keys_are_computed_after_rows_have_been_sent_between_tasks(spark):
+    spec = StarTable("f", "f_stg", "fid", "f_key", ("f_key", "d_key", "fid", "amount"), (Lookup("d_key", "did", "d_stg"),))
+    parents = {"d_stg": key_table(spark.createDataFrame([(10,)], "did bigint"), "did").select("id")}
+    stg = spark.createDataFrame([(1, 10, 5), (2, 99, 6)], "fid bigint, did bigint, amount bigint")
+    first = load_star_table(None, stg, spec, dt.date(2026, 7, 1), parents, buckets=3)
+    plan = first._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert "RepartitionByExpression" in plan and plan.rindex("sha2(") < plan.index("RepartitionByExpression")
+
+
 def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     from stardeck.operators.skew import salted_join
 
