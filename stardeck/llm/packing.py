@@ -45,12 +45,10 @@ def shared_encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of this Python worker, which keeps its known words between tasks."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    # Spark runs a worker per core, so more threads in each would only compete.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
     def encode(texts: list[str]) -> Iterator[bytes]:
-        for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids = encoding.ids
+        for text in texts:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
             yield struct.pack(f"<{len(ids)}I", *ids)
 
     return TextEncoder(encode)
