@@ -19,9 +19,11 @@ import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +37,37 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 
+# Short words that the tokenizer gets as one text; longer texts take it more time per word.
+PIECES_PER_CALL = 100
+
 # Ranks of a length that go to a run of equal sequences, whose first is
 # ``sequence``; ``offset`` is where the first piece of the length starts.
 PLACE_SCHEMA = "length long, rank_from long, rank_to long, sequence long, sequences long, offset long"
 
 
+def piece_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Encode pieces that have a space or line break at their start and nowhere else.
+
+    A call of the tokenizer costs about as much as a word, so many pieces go to it
+    as one text. It splits that text before each piece, so a token that starts
+    with a space or line break is the first one of a piece.
+    """
+    vocabulary = tokenizer.get_vocab()
+    first = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    # Byte-level vocabularies write a space as Ġ and a line break as Ċ.
+    first[[i for token, i in vocabulary.items() if token.startswith(("Ġ", "Ċ"))]] = True
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        texts = ("".join(pieces[i : i + PIECES_PER_CALL]) for i in range(0, len(pieces), PIECES_PER_CALL))
+        found = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(found), dtype="<u4")
+        edges = [*(4 * np.flatnonzero(first[ids])).tolist(), 4 * len(ids)]
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip(edges, edges[1:])]
+
+    return encode
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of this Python worker, which keeps its known words between tasks."""
@@ -51,7 +79,7 @@ def shared_encoder(tokenizer_json: str) -> TextEncoder:
             ids = tokenizer.encode(text, add_special_tokens=False).ids
             yield struct.pack(f"<{len(ids)}I", *ids)
 
-    return TextEncoder(encode)
+    return TextEncoder(encode, encode_pieces=piece_encoder(tokenizer))
 
 
 def cut(ids: bytes, longest: int) -> list[tuple[int, int, int, int]]:

@@ -80,12 +80,20 @@ class TextEncoder:
     """Turn texts into packed ids (little-endian, 32 bits each).
 
     ``encode`` gives the packed ids of each string of a list; it is called for whole
-    texts and for pieces of a text that a tokenizer would split off anyway.
+    texts and for pieces of a text that a tokenizer would split off anyway. Such a
+    piece has a space or line break at its start and nowhere else; ``encode_pieces``
+    can be a faster way for them.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = CAPACITY):
+    def __init__(
+        self,
+        encode: Callable[[list[str]], Iterable[bytes]],
+        capacity: int = CAPACITY,
+        encode_pieces: Callable[[list[str]], Iterable[bytes]] | None = None,
+    ):
         self.encode = encode
-        self.pieces = KnownWords(lambda new: encode([piece if piece[0] == "\n" else " " + piece for piece in new]), capacity)
+        of_pieces = encode_pieces or encode
+        self.pieces = KnownWords(lambda new: of_pieces([piece if piece[0] == "\n" else " " + piece for piece in new]), capacity)
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Packed ids of each text, in order; none for NULL and empty texts."""

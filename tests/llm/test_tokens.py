@@ -93,6 +93,26 @@ def test_plans_place_every_item_once(capacity):
         assert sum(n for _, n in layouts) <= 1.25 * bound + 2
 
 
+def test_new_words_go_to_the_tokenizer_many_at_once():
+    tokenizer = Tokenizer.from_str(packing.read_tokenizer())
+    tokenizer.encode_special_tokens = True
+    calls = []
+
+    class Counted:
+        get_vocab = tokenizer.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    pick = random.Random(3)
+    letters = [piece for piece in PIECES if not any(map(str.isspace, piece))]
+    pieces = [pick.choice(" \n") + "".join(pick.choices(letters, k=pick.randrange(1, 12))) for _ in range(2000)]
+    found = packing.piece_encoder(Counted())(pieces)
+    assert [unpacked(ids) for ids in found] == [tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+    assert len(calls) == 2000 // packing.PIECES_PER_CALL
+
+
 def test_documents_are_packed_whole(odd_documents):
     data = packing.read_tokenizer()
     tokenizer = Tokenizer.from_str(data)
